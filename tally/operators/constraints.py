@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.functions.timecols import ts_literal
 from tally.sources.tables import EVENT_TARGET, TargetColumn
 
 # Coordinates of the target are decimal(16,8): at most 8 integer digits.
@@ -87,7 +88,7 @@ def conform_schema(df: DataFrame, spec: Sequence[TargetColumn] = EVENT_TARGET) -
     Decimals that do not fit become NULL rather than failing the job; valid
     rows always fit, so on validated input nothing changes value.
     """
-    return df.select(*[F.try_cast(F.col(c.name), c.dtype).alias(c.name) for c in spec])
+    return df.select(*[F.col(c.name).try_cast(c.dtype).alias(c.name) for c in spec])
 
 
 def valid_conformed(df: DataFrame, spec: Sequence[TargetColumn] = EVENT_TARGET) -> DataFrame:
@@ -115,7 +116,7 @@ def apply_defaults(df: DataFrame, load_time, spec: Sequence[TargetColumn] = EVEN
             fills[name] = F.lit(0)
     for name in DEFAULT_LOAD_TIME_COLUMNS:
         if name not in present:
-            fills[name] = F.lit(load_time).cast("timestamp_ntz")
+            fills[name] = ts_literal(load_time)
     return conform_schema(df.withColumns(fills) if fills else df, spec)
 
 
