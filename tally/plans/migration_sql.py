@@ -1,3 +1,233 @@
-"""SQL cross-checks of the migration queries."""
+"""SQL statements of what the migration queries return, for cross-checking in DuckDB.
 
-MIGRATION_SQL: dict[str, str] = {}
+Statements read ``eventos`` and ``progvehiculos`` registered as views. The
+migrated target is stated as the rows a calendar-wide backfill must hold:
+every valid source row arriving inside the calendar, with its month and day.
+Queries whose result carries clock values or approximate counts have no
+statement here.
+"""
+
+from __future__ import annotations
+
+from tally.operators.partitioning import CALENDAR_END, CALENDAR_START
+from tally.sources.tables import EVENT_COLUMNS, EVENT_TARGET
+
+_LO = f"TIMESTAMP '{CALENDAR_START.isoformat()} 00:00:00'"
+_HI = f"TIMESTAMP '{CALENDAR_END.isoformat()} 00:00:00'"
+
+ROUTABLE = f"(fecha_insercion >= {_LO} AND fecha_insercion < {_HI})"
+
+
+def _valid() -> str:
+    terms = []
+    for c in EVENT_TARGET:
+        if not c.nullable:
+            terms.append(f"{c.name} IS NOT NULL")
+    for c in EVENT_TARGET:
+        if c.max_chars is not None:
+            terms.append(f"coalesce(length({c.name}) <= {c.max_chars}, true)")
+    for name in ("xpos", "ypos"):
+        terms.append(f"coalesce(abs({name}) < 100000000, true)")
+    return "(" + " AND ".join(terms) + ")"
+
+
+VALID = _valid()
+ALL_COLUMNS = ", ".join(EVENT_COLUMNS)
+TARGET_COLUMNS = ", ".join(
+    f"CAST({c} AS DECIMAL(16,8)) AS {c}" if c in ("xpos", "ypos") else c for c in EVENT_COLUMNS
+)
+PARTITION_COLUMNS = (
+    "CAST(date_trunc('month', fecha_insercion) AS DATE) AS mes, CAST(fecha_insercion AS DATE) AS dia"
+)
+
+TARGET_ROWS = f"SELECT {TARGET_COLUMNS}, {PARTITION_COLUMNS} FROM eventos WHERE {VALID} AND {ROUTABLE}"
+
+
+def _monthly(source: str) -> str:
+    return f"""
+SELECT strftime(date_trunc('month', fecha_insercion), '%Y-%m') AS mes,
+       CAST(date_trunc('month', fecha_insercion) AS TIMESTAMP) AS fecha_inicio,
+       CAST(date_trunc('month', fecha_insercion) + INTERVAL 1 MONTH AS TIMESTAMP) AS fecha_fin,
+       count(*) AS cantidad
+FROM ({source}) s WHERE fecha_insercion IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+EVENT_TOTAL_COUNT_SQL = "SELECT count(*) AS cantidad FROM eventos"
+
+MONTHLY_EVENT_COUNTS_SQL = _monthly("SELECT fecha_insercion FROM eventos")
+
+TARGET_MONTHLY_COUNTS_SQL = _monthly(TARGET_ROWS)
+
+EVENT_DAILY_COUNTS_SQL = """
+SELECT CAST(fecha_insercion AS DATE) AS dia, count(*) AS cantidad
+FROM eventos WHERE fecha_insercion IS NOT NULL GROUP BY 1"""
+
+LATE_ARRIVING_EVENTS_SQL = """
+SELECT strftime(fecha_insercion, '%Y-%m') AS mes_llegada, strftime(fecha, '%Y-%m') AS mes_evento,
+       count(*) AS cantidad, CAST(max(date_sub('hour', fecha, fecha_insercion)) AS BIGINT) AS retraso_max_horas
+FROM eventos
+WHERE fecha IS NOT NULL AND fecha_insercion IS NOT NULL
+  AND strftime(fecha_insercion, '%Y-%m') <> strftime(fecha, '%Y-%m')
+GROUP BY 1, 2"""
+
+DUPLICATE_EVENT_ROWS_SQL = f"""
+SELECT idevento, idvehiculo, fecha_insercion, count(*) AS copias
+FROM eventos GROUP BY {ALL_COLUMNS} HAVING count(*) >= 2"""
+
+EVENT_ID_REPEATS_SQL = f"""
+WITH variants AS (
+    SELECT {ALL_COLUMNS}, count(*) AS n FROM eventos WHERE idevento IS NOT NULL GROUP BY {ALL_COLUMNS}
+)
+SELECT idevento, CAST(sum(n) AS BIGINT) AS filas, count(*) AS distintas
+FROM variants GROUP BY idevento HAVING sum(n) >= 2"""
+
+UNROUTABLE_EVENTS_SQL = f"SELECT {ALL_COLUMNS} FROM eventos WHERE NOT coalesce({ROUTABLE}, false)"
+
+ROUTE_EVENTS_TO_MONTHS_SQL = f"""
+SELECT idevento, idvehiculo, fecha, fecha_insercion,
+       CASE WHEN {ROUTABLE} THEN 'eventos_' || strftime(fecha_insercion, '%Y_%m') END AS particion,
+       CASE WHEN {ROUTABLE} THEN CAST(date_trunc('month', fecha_insercion) AS DATE) END AS mes,
+       CASE WHEN {ROUTABLE} THEN CAST(fecha_insercion AS DATE) END AS dia
+FROM eventos"""
+
+
+def _violations() -> str:
+    parts = []
+    ident = "idevento, idvehiculo, fecha_insercion"
+    for c in EVENT_TARGET:
+        if not c.nullable:
+            parts.append(
+                f"SELECT {ident}, 'not_null:{c.name}' AS regla, CAST(NULL AS VARCHAR) AS valor "
+                f"FROM eventos WHERE {c.name} IS NULL"
+            )
+    for c in EVENT_TARGET:
+        if c.max_chars is not None:
+            parts.append(
+                f"SELECT {ident}, 'length:{c.name}', {c.name} FROM eventos "
+                f"WHERE length({c.name}) > {c.max_chars}"
+            )
+    for name in ("xpos", "ypos"):
+        parts.append(
+            f"SELECT {ident}, 'overflow:{name}', CAST({name} AS VARCHAR) FROM eventos "
+            f"WHERE abs({name}) >= 100000000"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+EVENT_CONSTRAINT_VIOLATIONS_SQL = _violations()
+
+CONFORM_EVENT_SCHEMA_SQL = f"SELECT {TARGET_COLUMNS} FROM eventos WHERE {VALID}"
+
+ORPHAN_PREDICATE = (
+    "(e.idprogramacion IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM progvehiculos p WHERE p.idprogramacion = e.idprogramacion))"
+)
+
+EVENT_SCHEDULE_ORPHANS_SQL = f"""
+SELECT e.idevento, e.idvehiculo, e.fecha_insercion, e.idprogramacion
+FROM eventos e WHERE {ORPHAN_PREDICATE}"""
+
+EVENT_BACKFILL_SQL = TARGET_ROWS
+
+EVENT_RANGE_READ_SQL = f"""
+SELECT * FROM ({TARGET_ROWS}) t
+WHERE fecha_insercion >= TIMESTAMP '2025-02-01 00:00:00' AND fecha_insercion < TIMESTAMP '2025-03-01 00:00:00'"""
+
+PARTITION_LAYOUT_CHECK_SQL = f"""
+SELECT idevento, fecha_insercion, mes, dia FROM ({TARGET_ROWS}) t
+WHERE fecha_insercion IS NULL OR NOT {ROUTABLE}
+   OR mes IS DISTINCT FROM CAST(date_trunc('month', fecha_insercion) AS DATE)
+   OR dia IS DISTINCT FROM CAST(fecha_insercion AS DATE)"""
+
+RECONCILE_MONTHLY_COUNTS_SQL = f"""
+WITH s AS ({MONTHLY_EVENT_COUNTS_SQL}), t AS ({TARGET_MONTHLY_COUNTS_SQL})
+SELECT coalesce(s.mes, t.mes) AS mes, coalesce(s.cantidad, 0) AS origen, coalesce(t.cantidad, 0) AS destino,
+       coalesce(s.cantidad, 0) - coalesce(t.cantidad, 0) AS diferencia
+FROM s FULL OUTER JOIN t ON s.mes = t.mes"""
+
+MIGRATION_ROW_DIFF_SQL = f"""
+WITH src AS (SELECT {ALL_COLUMNS}, count(*) AS n FROM eventos GROUP BY ALL),
+dst AS (
+    SELECT {ALL_COLUMNS}, count(*) AS n
+    FROM (SELECT {ALL_COLUMNS} FROM eventos WHERE {VALID} AND {ROUTABLE}) x GROUP BY ALL
+)
+SELECT {", ".join(f"coalesce(src.{c}, dst.{c}) AS {c}" for c in EVENT_COLUMNS)},
+       coalesce(src.n, 0) AS en_origen, coalesce(dst.n, 0) AS en_destino
+FROM src FULL OUTER JOIN dst ON {" AND ".join(f"src.{c} IS NOT DISTINCT FROM dst.{c}" for c in EVENT_COLUMNS)}
+WHERE coalesce(src.n, 0) <> coalesce(dst.n, 0)"""
+
+CUT_OVER_TABLES_SQL = f"""
+WITH r AS ({RECONCILE_MONTHLY_COUNTS_SQL}),
+bad AS (SELECT count(*) AS n FROM r WHERE diferencia <> 0)
+SELECT bad.n = 0 AS hecho,
+       CASE WHEN bad.n = 0 THEN (SELECT count(*) FROM ({TARGET_ROWS}) t) ELSE (SELECT count(*) FROM eventos) END
+           AS filas_vivo,
+       CASE WHEN bad.n = 0 THEN (SELECT count(*) FROM eventos) END AS filas_respaldo,
+       bad.n AS meses_distintos
+FROM bad"""
+
+CUT_OVER_RESTART_SQL = f"""
+SELECT true AS hecho, count(*) AS filas_vivo, count(*) AS filas_respaldo, CAST(0 AS BIGINT) AS meses_distintos
+FROM eventos WHERE {VALID} AND {ROUTABLE}"""
+
+
+def _rule_rows() -> str:
+    parts = [f"SELECT regla AS clave FROM ({EVENT_CONSTRAINT_VIOLATIONS_SQL}) v"]
+    parts.append(f"SELECT 'orphan:idprogramacion' FROM eventos e WHERE {ORPHAN_PREDICATE}")
+    parts.append(f"SELECT 'unroutable' FROM eventos WHERE NOT coalesce({ROUTABLE}, false)")
+    return "\nUNION ALL\n".join(parts)
+
+
+VEHICLE_EVENT_MIGRATION_SQL = f"""
+WITH rules AS ({_rule_rows()}),
+per_rule AS (SELECT clave, count(*) AS origen FROM rules GROUP BY clave),
+months AS ({MONTHLY_EVENT_COUNTS_SQL})
+SELECT 'validacion' AS etapa, clave, origen, CAST(NULL AS BIGINT) AS destino,
+       CAST(NULL AS BIGINT) AS diferencia, false AS hecho
+FROM per_rule
+UNION ALL
+SELECT 'conciliacion', mes, cantidad, cantidad, CAST(0 AS BIGINT), true
+FROM months WHERE NOT EXISTS (SELECT 1 FROM per_rule)"""
+
+EVENT_MIGRATION_WITH_QUARANTINE_SQL = f"""
+WITH flagged AS (
+    SELECT strftime(fecha_insercion, '%Y-%m') AS mes,
+           ({VALID} AND coalesce({ROUTABLE}, false) AND NOT {ORPHAN_PREDICATE}) AS ok
+    FROM eventos e
+),
+calendar AS (
+    SELECT strftime(m, '%Y-%m') AS mes
+    FROM generate_series({_LO}, {_HI} - INTERVAL 1 MONTH, INTERVAL 1 MONTH) g(m)
+),
+months AS (SELECT mes FROM calendar UNION SELECT mes FROM flagged)
+SELECT m.mes, count(f.mes IS NOT NULL OR (m.mes IS NULL AND f.ok IS NOT NULL) OR NULL) AS origen,
+       count(CASE WHEN f.ok THEN 1 END) AS cargadas, count(CASE WHEN NOT f.ok THEN 1 END) AS apartadas
+FROM months m LEFT JOIN flagged f ON f.mes IS NOT DISTINCT FROM m.mes
+GROUP BY m.mes"""
+
+MIGRATION_SQL: dict[str, str] = {
+    "event_total_count": EVENT_TOTAL_COUNT_SQL,
+    "monthly_event_counts": MONTHLY_EVENT_COUNTS_SQL,
+    "event_daily_counts": EVENT_DAILY_COUNTS_SQL,
+    "late_arriving_events": LATE_ARRIVING_EVENTS_SQL,
+    "duplicate_event_rows": DUPLICATE_EVENT_ROWS_SQL,
+    "event_id_repeats": EVENT_ID_REPEATS_SQL,
+    "unroutable_events": UNROUTABLE_EVENTS_SQL,
+    "route_events_to_months": ROUTE_EVENTS_TO_MONTHS_SQL,
+    "event_constraint_violations": EVENT_CONSTRAINT_VIOLATIONS_SQL,
+    "conform_event_schema": CONFORM_EVENT_SCHEMA_SQL,
+    "event_schedule_orphans": EVENT_SCHEDULE_ORPHANS_SQL,
+    "event_backfill": EVENT_BACKFILL_SQL,
+    "event_backfill_restart": EVENT_BACKFILL_SQL,
+    "event_catch_up_stream": EVENT_BACKFILL_SQL,
+    "event_range_read": EVENT_RANGE_READ_SQL,
+    "partition_layout_check": PARTITION_LAYOUT_CHECK_SQL,
+    "target_monthly_counts": TARGET_MONTHLY_COUNTS_SQL,
+    "event_arrival_counts_stream": MONTHLY_EVENT_COUNTS_SQL,
+    "reconcile_monthly_counts": RECONCILE_MONTHLY_COUNTS_SQL,
+    "migration_row_diff": MIGRATION_ROW_DIFF_SQL,
+    "cut_over_tables": CUT_OVER_TABLES_SQL,
+    "cut_over_restart": CUT_OVER_RESTART_SQL,
+    "vehicle_event_migration": VEHICLE_EVENT_MIGRATION_SQL,
+    "event_migration_with_quarantine": EVENT_MIGRATION_WITH_QUARANTINE_SQL,
+}
