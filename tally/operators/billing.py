@@ -698,3 +698,45 @@ def billing_cells(
         .unionByName(credit_line_cells)
         .unionByName(header_cells)
     )
+
+
+def order_sensitivity(plan: DataFrame, folded: DataFrame) -> DataFrame:
+    """How much of each adjusted property's result depends on the order of its adjust rows.
+
+    The original job walked its rows sorted only by action, so among one
+    property's adjust rows any order could come first, and the credit line kept
+    whatever the last row wrote. Per property this reports the value written
+    under this library's fixed order next to every value the last row could
+    have left (``round(d, 2)`` of each adjust row, NULL counted as a value).
+    ``orden_importa`` is true when another order could leave a different
+    credit-line value, or a different rounding-line amount because a NULL
+    delta restarts it. One grouped aggregate over the plan with map-side
+    partial results, joined to the one-row-per-property fold.
+    """
+    r = round_half_away(F.col("nuevo_valod_ajuste"), 2)
+    per_prop = (
+        plan.where(F.col("accion_realizar") == F.lit(ADJUST))
+        .groupBy("cod_pred")
+        .agg(
+            F.countDistinct(r).alias("_distinct"),
+            F.max(F.col("nuevo_valod_ajuste").isNull().cast("int")).alias("_has_null"),
+            F.min(r).alias("vad_conc_77_min"),
+            F.max(r).alias("vad_conc_77_max"),
+        )
+    )
+    has_null = F.col("_has_null") == 1
+    candidates = F.col("_distinct") + has_null.cast("bigint")
+    return folded.join(per_prop, "cod_pred", "left").select(
+        "cod_pred",
+        "nro_seq",
+        "n_pasos",
+        "vad_conc_77",
+        candidates.cast("bigint").alias("candidatos_77"),
+        wide(F.col("vad_conc_77_min")).alias("vad_conc_77_min"),
+        wide(F.col("vad_conc_77_max")).alias("vad_conc_77_max"),
+        has_null.alias("puede_ser_nulo"),
+        (
+            (candidates > 1)
+            | (has_null & (F.col("_distinct") > 0) & F.coalesce(F.col("tiene_ajuste"), F.lit(False)))
+        ).alias("orden_importa"),
+    )

@@ -142,6 +142,12 @@ def _folded(p: BillingPlan) -> DataFrame:
     return ops.fold_adjustments(ops.fold_steps(p.detail, state), state)
 
 
+def adjustment_reference_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per adjusted property, which written values depend on the unfixed row order of the original job."""
+    p = _plan(spark, root)
+    return ops.order_sensitivity(p.detail, _folded(p))
+
+
 def adjusted_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """The invoice line table after the adjustment, written as a new table and read back."""
     p = _plan(spark, root)
@@ -309,7 +315,7 @@ def billing_rounding_adjustment(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{attempt}/celdas")
 
 
-def billing_rounding_adjustment_lenient(spark: SparkSession, root: str) -> DataFrame:
+def billing_rounding_adjustment_skip(spark: SparkSession, root: str) -> DataFrame:
     """The whole billing job with rows lacking an action left out; returns the cells written."""
     out = new_work_dir(spark, "billing_rounding_adjustment")
     attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out, on_no_action="skip")

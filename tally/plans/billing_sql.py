@@ -216,7 +216,7 @@ SELECT 'factura_cab', 'total', NULL, cod_pred, cod_peri, nro_seq, NULL,
        CAST(old_total AS DECIMAL(38,6)), CAST(total AS DECIMAL(38,6))
 FROM new_headers WHERE matched"""
 
-BILLING_CELLS_LENIENT_SQL = f"{ALL_CTES} {CELLS_SELECT}"
+BILLING_CELLS_SKIP_SQL = f"{ALL_CTES} {CELLS_SELECT}"
 
 BILLING_ROUNDING_ADJUSTMENT_SQL = f"""{ALL_CTES}
 SELECT * FROM ({CELLS_SELECT}) cells
@@ -317,6 +317,21 @@ FROM factura_det l WHERE NOT {_INV_NULL}
                   WHERE h.cod_pred = l.cod_pred AND h.cod_peri = l.cod_peri AND h.nro_seq = l.nro_seq)
 GROUP BY 3"""
 
+ADJUSTMENT_REFERENCE_ORDER_SQL = f"""{ALL_CTES},
+per_prop AS (
+    SELECT cod_pred, count(DISTINCT round(nuevo_valod_ajuste, 2)) AS n_distinct,
+           bool_or(nuevo_valod_ajuste IS NULL) AS has_null,
+           CAST(min(round(nuevo_valod_ajuste, 2)) AS DECIMAL(38,6)) AS lo,
+           CAST(max(round(nuevo_valod_ajuste, 2)) AS DECIMAL(38,6)) AS hi
+    FROM plan WHERE accion_realizar = '{ADJUST}' GROUP BY cod_pred
+)
+SELECT f.cod_pred, f.nro_seq, f.n_pasos, f.vad_conc_77,
+       CAST(p.n_distinct + CASE WHEN p.has_null THEN 1 ELSE 0 END AS BIGINT) AS candidatos_77,
+       p.lo AS vad_conc_77_min, p.hi AS vad_conc_77_max, p.has_null AS puede_ser_nulo,
+       (p.n_distinct + CASE WHEN p.has_null THEN 1 ELSE 0 END > 1)
+       OR (p.has_null AND p.n_distinct > 0 AND f.tiene_ajuste) AS orden_importa
+FROM folded f LEFT JOIN per_prop p ON p.cod_pred = f.cod_pred"""
+
 BILLING_SQL: dict[str, str] = {
     "pending_credit": PENDING_CREDIT_SQL,
     "invoice_rounding_gap": INVOICE_ROUNDING_GAP_SQL,
@@ -331,7 +346,8 @@ BILLING_SQL: dict[str, str] = {
     "invoice_control_totals": INVOICE_CONTROL_TOTALS_SQL,
     "adjustment_audit": ADJUSTMENT_AUDIT_SQL,
     "billing_rounding_adjustment": BILLING_ROUNDING_ADJUSTMENT_SQL,
-    "billing_adjustment_restart": BILLING_ROUNDING_ADJUSTMENT_SQL,
+    "billing_rounding_adjustment_skip": BILLING_CELLS_SKIP_SQL,
+    "adjustment_reference_order": ADJUSTMENT_REFERENCE_ORDER_SQL,
     "billing_run_summary": BILLING_RUN_SUMMARY_SQL,
     "adjustment_anomaly_flags": ADJUSTMENT_ANOMALY_FLAGS_SQL,
     "cohort_check": COHORT_CHECK_SQL,

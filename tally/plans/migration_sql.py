@@ -166,11 +166,6 @@ SELECT bad.n = 0 AS hecho,
        bad.n AS meses_distintos
 FROM bad"""
 
-CUT_OVER_RESTART_SQL = f"""
-SELECT true AS hecho, count(*) AS filas_vivo, count(*) AS filas_respaldo, CAST(0 AS BIGINT) AS meses_distintos
-FROM eventos WHERE {VALID} AND {ROUTABLE}"""
-
-
 def _rule_rows() -> str:
     parts = [f"SELECT regla AS clave FROM ({EVENT_CONSTRAINT_VIOLATIONS_SQL}) v"]
     parts.append(f"SELECT 'orphan:idprogramacion' FROM eventos e WHERE {ORPHAN_PREDICATE}")
@@ -218,7 +213,6 @@ MIGRATION_SQL: dict[str, str] = {
     "conform_event_schema": CONFORM_EVENT_SCHEMA_SQL,
     "event_schedule_orphans": EVENT_SCHEDULE_ORPHANS_SQL,
     "event_backfill": EVENT_BACKFILL_SQL,
-    "event_backfill_restart": EVENT_BACKFILL_SQL,
     "event_catch_up_stream": EVENT_BACKFILL_SQL,
     "event_range_read": EVENT_RANGE_READ_SQL,
     "partition_layout_check": PARTITION_LAYOUT_CHECK_SQL,
@@ -227,7 +221,6 @@ MIGRATION_SQL: dict[str, str] = {
     "reconcile_monthly_counts": RECONCILE_MONTHLY_COUNTS_SQL,
     "migration_row_diff": MIGRATION_ROW_DIFF_SQL,
     "cut_over_tables": CUT_OVER_TABLES_SQL,
-    "cut_over_restart": CUT_OVER_RESTART_SQL,
     "vehicle_event_migration": VEHICLE_EVENT_MIGRATION_SQL,
     "event_migration_with_quarantine": EVENT_MIGRATION_WITH_QUARANTINE_SQL,
 }
