@@ -28,6 +28,7 @@ from tally.functions.decimals import (
     truncate_toward_zero,
     wide,
 )
+from tally.operators.running import POSITION, running_totals
 from tally.operators.updates import MATCHED, keyed_update
 from tally.sources.tables import MONEY
 
@@ -88,7 +89,7 @@ def active_headers(headers: DataFrame, period: int, status: str = ACTIVE_STATUS)
     return headers.where((F.col("cod_peri") == F.lit(period)) & (F.col("estado") == F.lit(status)))
 
 
-def invoice_rounding_gap(
+def rounding_gap_lines(
     headers: DataFrame,
     lines: DataFrame,
     cohort: DataFrame,
@@ -96,12 +97,11 @@ def invoice_rounding_gap(
     status: str = ACTIVE_STATUS,
     concept: int = CREDIT_LINE_CONCEPT,
 ) -> DataFrame:
-    """Credit lines of cohort properties with an active period invoice.
+    """Credit lines of cohort properties with an active period invoice, and their gap.
 
     Each active header is paired with every credit line of the same property
     and period, whatever its invoice sequence, so two active headers give each
-    line twice. ``decimale_ajustar`` is the gap to the nearest whole amount;
-    ``valor_total`` sums the line amounts per property, sequence and concept.
+    line twice. ``decimale_ajustar`` is the gap to the nearest whole amount.
     """
     active = (
         active_headers(headers, period, status)
@@ -112,8 +112,6 @@ def invoice_rounding_gap(
         (F.col("cod_peri") == F.lit(period)) & (F.col("cod_conc") == F.lit(concept))
     )
     pairs = active.join(credit_lines, ["cod_pred", "cod_peri"], "inner")
-    by_line = Window.partitionBy("cod_pred", "nro_seq", "cod_conc")
-    line_sum = F.col("total_concp") + F.col("vsf_conc") + F.col("vad_conc")
     return pairs.select(
         "cod_pred",
         "nro_seq",
@@ -122,13 +120,46 @@ def invoice_rounding_gap(
         "total_concp",
         "vsf_conc",
         "vad_conc",
-        wide(F.sum(line_sum).over(by_line)).alias("valor_total"),
         wide(round_half_away(F.col("total_concp"), 0) - F.col("total_concp")).alias(
             "decimale_ajustar"
         ),
     )
 
 
+LINE_TOTAL_KEY = ("cod_pred", "nro_seq", "cod_conc")
+
+
+def invoice_rounding_gap(
+    headers: DataFrame,
+    lines: DataFrame,
+    cohort: DataFrame,
+    period: int,
+    status: str = ACTIVE_STATUS,
+    concept: int = CREDIT_LINE_CONCEPT,
+) -> DataFrame:
+    """:func:`rounding_gap_lines` with ``valor_total``, the line sum per property, sequence and concept.
+
+    ``valor_total`` adds ``total_concp + vsf_conc + vad_conc`` over every
+    result row with the same key; a row with a NULL term adds nothing. It is
+    a grouped sum joined back rather than a window over the key, so a key
+    holding a large share of the rows is summed map-side and its rows are
+    spread by the join instead of landing in one task.
+    """
+    gaps = rounding_gap_lines(headers, lines, cohort, period, status, concept)
+    line_sum = F.col("total_concp") + F.col("vsf_conc") + F.col("vad_conc")
+    sums = gaps.groupBy(*LINE_TOTAL_KEY).agg(wide(F.sum(line_sum)).alias("valor_total"))
+    g, t = gaps.alias("g"), sums.alias("t")
+    same_key = [F.col(f"g.{k}").eqNullSafe(F.col(f"t.{k}")) for k in LINE_TOTAL_KEY]
+    cond = same_key[0]
+    for c in same_key[1:]:
+        cond = cond & c
+    return g.join(t, cond, "left").select(
+        *[F.col(f"g.{c}") for c in ("cod_pred", "nro_seq", "cod_conc", "descripcion", "total_concp", "vsf_conc", "vad_conc")],
+        F.col("t.valor_total"),
+        F.col("g.decimale_ajustar"),
+    )
+
+
 def _is_adjust(pend: Column, applied: Column) -> Column:
     return (pend == F.lit(0)) & applied.isNotNull()
 
@@ -346,11 +377,19 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
         t[i] = round(t[i-1] + d[i], 2)
 
     with NULL propagating. Once a value sits on whole cents, adding ``d`` and
-    rounding equals adding ``round(d, 2)``, except for an exact half-cent tie
-    whose sum changes sign. So each step is a running sum of rounded deltas
-    over an ordered window (restarting after a NULL delta for ``a``), computed
-    without gathering a property's rows anywhere. Properties where a tie does
-    change sign are re-run by an exact sequential pass over sorted rows.
+    rounding equals adding ``r = round(d, 2)``, except for an exact half-cent
+    tie whose sum changes sign. So with ``S[i]`` the running sum of ``r`` and
+    ``s`` the first row after the last NULL delta (the segment start)::
+
+        t[i] = round(t0 + d[1], 2) + S[i] - r[1]        (NULL once any d is NULL)
+        a[i] = round(base + d[s], 2) + S[i] - S[s]      (base = coalesce(a0, 2) before
+                                                         the first NULL, else 2)
+
+    ``S`` and the positions come from :func:`running_totals`, which spreads a
+    property with very many rows over several tasks; segment starts and
+    per-property values are grouped aggregates joined back. Properties where a
+    tie does change sign are re-run by an exact sequential pass over their
+    sorted rows, streamed with constant memory.
     """
     rows = plan.where(F.col("accion_realizar") == F.lit(ADJUST)).select(
         "cod_pred",
@@ -361,69 +400,75 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
     steps = rows.join(state.select("cod_pred", "total", "ajuste_actual"), "cod_pred", "left")
 
     order = [F.asc_nulls_first(c) for c in _STEP_ORDER]
-    by_prop = Window.partitionBy("cod_pred")
-    ordered = by_prop.orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-
     d = F.col("d")
-    r = round_half_away(d, 2)
-    steps = steps.select(
-        "*",
-        F.row_number().over(ordered).cast("int").alias("paso"),
-        F.count(F.lit(1)).over(by_prop).cast("int").alias("n_pasos"),
-        F.max(d.isNull().cast("int")).over(running).alias("_null_upto"),
-        F.coalesce(F.sum(d.isNull().cast("int")).over(earlier), F.lit(0)).alias("_seg"),
-        F.first(d).over(running).alias("_d1"),
-        F.first(r).over(running).alias("_r1"),
-        F.sum(r).over(running).alias("_sum_r"),
-    )
-    t = F.when(
-        (F.col("_null_upto") == 1) | F.col("total").isNull(), F.lit(None)
-    ).otherwise(round_half_away(F.col("total") + F.col("_d1"), 2) + F.col("_sum_r") - F.col("_r1"))
-
-    seg_order = Window.partitionBy("cod_pred", "_seg").orderBy(*order)
-    seg_running = seg_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = F.when(
-        F.col("_seg") == 0, F.coalesce(F.col("ajuste_actual"), F.lit(MISSING_ROUNDING_DEFAULT))
-    ).otherwise(F.lit(MISSING_ROUNDING_DEFAULT))
-    a = F.when(d.isNull(), F.lit(None)).otherwise(
-        round_half_away(base + F.first(d).over(seg_running), 2)
-        + F.sum(r).over(seg_running)
-        - F.first(r).over(seg_running)
-    )
-    steps = steps.select(
-        "*",
-        wide(t).alias("t"),
-        wide(a).alias("a"),
-        (F.row_number().over(seg_order) == 1).alias("_seg_first"),
+    is_null = d.isNull().cast("int")
+    r = wide(round_half_away(d, 2))
+    pre = running_totals(steps, "cod_pred", order, {"_S": r, "_NI": is_null})
+    pre = pre.withColumns({"paso": F.col(POSITION).cast("int"), "_seg": F.col("_NI") - is_null})
+
+    segments = pre.groupBy("cod_pred", "_seg").agg(
+        F.min("paso").alias("_s_pos"),
+        F.min_by("d", "paso").alias("_s_d"),
+        F.min_by("_S", "paso").alias("_s_S"),
     )
-    a_prev = F.when(F.col("paso") == 1, F.col("ajuste_actual")).otherwise(
-        F.lag("a").over(ordered)
+    props = pre.groupBy("cod_pred").agg(
+        F.count(F.lit(1)).cast("int").alias("n_pasos"),
+        F.min_by("d", "paso").alias("_d1"),
     )
-    t_prev = F.when(F.col("paso") == 1, F.col("total")).otherwise(F.lag("t").over(ordered))
-    steps = steps.select("*", wide(a_prev).alias("a_prev"), wide(t_prev).alias("t_prev"))
+    j = pre.join(segments, ["cod_pred", "_seg"], "left").join(props, "cod_pred", "left")
 
-    tie = is_half_cent_tie(d)
-    t_wrong = (
-        (F.col("paso") > 1)
-        & tie
-        & F.col("t_prev").isNotNull()
-        & ((F.col("t_prev") + d > 0) != (d > 0))
-    )
-    a_wrong = (
-        ~F.col("_seg_first")
-        & tie
-        & F.col("a_prev").isNotNull()
-        & ((F.col("a_prev") + d > 0) != (d > 0))
+    # Every branch is cast to the working type so that no CASE narrows the scale.
+    paso, S, seg = F.col("paso"), wide(F.col("_S")), F.col("_seg")
+    null_money = F.lit(None).cast(WIDE_MONEY)
+    r_here = F.coalesce(r, F.lit(0).cast(WIDE_MONEY))
+    t_head = wide(round_half_away(F.col("total") + F.col("_d1"), 2))
+    r1 = wide(round_half_away(F.col("_d1"), 2))
+    t = F.when((F.col("_NI") >= 1) | F.col("total").isNull(), null_money).otherwise(
+        wide(t_head + S - r1)
+    )
+    t_prev = (
+        F.when(paso == 1, wide(F.col("total")))
+        .when((seg >= 1) | F.col("total").isNull(), null_money)
+        .otherwise(wide(t_head + S - r_here - r1))
+    )
+    base = F.when(seg == 0, F.coalesce(F.col("ajuste_actual"), F.lit(MISSING_ROUNDING_DEFAULT))).otherwise(
+        F.lit(MISSING_ROUNDING_DEFAULT)
+    )
+    a_head = wide(round_half_away(base + F.col("_s_d"), 2))
+    s_S = wide(F.col("_s_S"))
+    a = F.when(d.isNull(), null_money).otherwise(wide(a_head + S - s_S))
+    a_prev = (
+        F.when(paso == 1, wide(F.col("ajuste_actual")))
+        .when(paso == F.col("_s_pos"), null_money)
+        .otherwise(wide(a_head + S - r_here - s_S))
+    )
+    steps = j.select(
+        "cod_pred",
+        "cod_sfav",
+        "linea_seq",
+        "d",
+        "paso",
+        "n_pasos",
+        "total",
+        "ajuste_actual",
+        (paso == F.col("_s_pos")).alias("_seg_first"),
+        wide(a_prev).alias("a_prev"),
+        wide(a).alias("a"),
+        wide(t_prev).alias("t_prev"),
+        wide(t).alias("t"),
     )
-    steps = steps.withColumn(
-        "_redo",
-        F.max(F.coalesce(t_wrong | a_wrong, F.lit(False)).cast("int")).over(by_prop) == 1,
+
+    tie = is_half_cent_tie(d)
+    t_wrong = (paso > 1) & tie & F.col("t_prev").isNotNull() & ((F.col("t_prev") + d > 0) != (d > 0))
+    a_wrong = ~F.col("_seg_first") & tie & F.col("a_prev").isNotNull() & ((F.col("a_prev") + d > 0) != (d > 0))
+    wrong = F.coalesce(t_wrong | a_wrong, F.lit(False))
+    redo_props = (
+        steps.where(wrong).select("cod_pred").distinct().withColumn("_redo", F.lit(True))
     )
+    steps = steps.join(redo_props, "cod_pred", "left")
 
     cols = FOLD_STEP_SCHEMA.names
-    exact = steps.where(~F.col("_redo")).select(*cols)
+    exact = steps.where(F.col("_redo").isNull()).select(*cols)
     redo = (
         steps.where(F.col("_redo"))
         .select("cod_pred", "cod_sfav", "linea_seq", "d", "total", "ajuste_actual", "n_pasos")

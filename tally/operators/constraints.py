@@ -132,12 +132,19 @@ def assign_ids(
     numbered ``start + monotonically_increasing_id()``: the partition index is
     the high part of the id and the position within the sorted partition the
     low part, so ids rise with the sort key across the whole table without a
-    global window or any per-partition count sent to the driver. Ties take any
-    order; gaps between partitions are allowed. Identical rows get different
-    ids.
+    global window or any per-partition count sent to the driver. A row's
+    position in its input breaks ties in the sort, so even one arrival time
+    shared by a large share of the rows is spread over many range partitions.
+    Ties take any order; gaps between partitions are allowed. Identical rows
+    get different ids.
     """
-    ordered = df.orderBy(F.col(order_by).asc_nulls_last())
-    return ordered.withColumn(column, F.lit(start).cast("bigint") + F.monotonically_increasing_id())
+    tie = "_input_position"
+    ordered = df.withColumn(tie, F.monotonically_increasing_id()).orderBy(
+        F.col(order_by).asc_nulls_last(), F.col(tie)
+    )
+    return ordered.withColumn(
+        column, F.lit(start).cast("bigint") + F.monotonically_increasing_id()
+    ).drop(tie)
 
 
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -51,7 +51,7 @@ def build_plan(
 ) -> BillingPlan:
     """Pending credits, rounding gaps and the adjustment plan for a cohort and period."""
     pending = ops.pending_credit(tables.credits, tables.applications, tables.cohort, reason)
-    gaps = ops.invoice_rounding_gap(tables.headers, tables.lines, tables.cohort, period)
+    gaps = ops.rounding_gap_lines(tables.headers, tables.lines, tables.cohort, period)
     detail = ops.adjustment_plan_detail(pending, gaps)
     return BillingPlan(tables, pending, gaps, detail, period)
 
@@ -74,8 +74,9 @@ def pending_credit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_rounding_gap(spark: SparkSession, root: str) -> DataFrame:
-    """Credit lines of cohort properties with an active period invoice, with their gap."""
-    return _plan(spark, root).gaps
+    """Credit lines of cohort properties with an active period invoice, with their gap and line total."""
+    t = BillingTables.load(spark, root)
+    return ops.invoice_rounding_gap(t.headers, t.lines, t.cohort, BILLING_PERIOD)
 
 
 def adjustment_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: a fixed session zone for zone-less timestamps,
 # adaptive execution for runtime re-planning (join strategy, skew splits,
 # partition coalescing), and Arrow for the few vectorised Python helpers.
+# The small minimum coalesced partition size matters only for shuffles of a
+# few megabytes, such as a day-partitioned write of a short range: there the
+# cost is one file per day, not bytes, and merging every day into one task
+# would create all files one after another.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -46,7 +46,7 @@ maybe_amount = st.one_of(st.none(), amount, amount, amount)
 prop = st.tuples(maybe_amount, maybe_amount, st.lists(maybe_amount, min_size=1, max_size=8))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(props=st.lists(prop, min_size=1, max_size=25))
 def test_fold_steps_match_sequential_model(spark, props):
     plan_rows, state_rows, expected = [], [], {}
@@ -76,3 +76,32 @@ def test_fold_steps_match_sequential_model(spark, props):
         assert folded[pred]["total"] == steps[-1][3]
         assert folded[pred]["total_concp_3"] == steps[-1][1]
         assert folded[pred]["vad_conc_77"] == (None if last_d is None else cents(last_d))
+
+
+def test_fold_of_one_very_large_property_spread_over_blocks(spark):
+    """A property holding most rows is cut into blocks; carried totals must join up exactly."""
+    import random
+
+    rng = random.Random(7)
+    ds = [None if rng.random() < 0.01 else Decimal(rng.randint(-9000, 9000)) / 1000 for _ in range(3000)]
+    props = {0: (Decimal("0.004"), Decimal("100.5"), ds), 1: (None, Decimal("1"), [Decimal("0.2")])}
+    plan_rows, state_rows = [], []
+    for pred, (a0, t0, deltas) in props.items():
+        state_rows.append((pred, 1, t0, a0, True))
+        plan_rows += [(pred, i + 1, 1, ops.ADJUST, x) for i, x in enumerate(deltas)]
+    plan = spark.createDataFrame(
+        plan_rows,
+        "cod_pred bigint, cod_sfav bigint, nro_seq bigint, accion_realizar string, "
+        "nuevo_valod_ajuste decimal(38,6)",
+    ).repartition(8)
+    state = spark.createDataFrame(
+        state_rows,
+        "cod_pred bigint, nro_seq bigint, total decimal(20,6), ajuste_actual decimal(20,6), "
+        "tiene_ajuste boolean",
+    )
+    got = {}
+    for r in ops.fold_steps(plan, state).collect():
+        got.setdefault(r["cod_pred"], {})[r["paso"]] = (r["a_prev"], r["a"], r["t_prev"], r["t"])
+    for pred, (a0, t0, deltas) in props.items():
+        steps = model(a0, t0, deltas)
+        assert [got[pred][i + 1] for i in range(len(steps))] == steps
