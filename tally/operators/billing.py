@@ -255,6 +255,42 @@ def truncate_credits(credits: DataFrame, plan: DataFrame) -> DataFrame:
     return truncate_credits_flagged(credits, plan).drop(MATCHED)
 
 
+def pending_after_truncation(applications: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per truncated credit, the pending amount before and after the new face value.
+
+    Truncation writes the truncated *pending* amount over the *face* value and
+    leaves the applications in place, so the pending rule of
+    :func:`pending_credit` deducts them again from the new value. This shows
+    both amounts side by side: ``pend_despues`` sums
+    ``round(valor_nuevo - coalesce(valor_apl, 0), 2)`` over the credit's
+    applications (or one empty one), exactly as the next run would.
+    """
+    truncated = plan.where(F.col("accion_realizar") == F.lit(TRUNCATE))
+    before = truncated.select("cod_sfav", "cod_pred", "valor", "valor_apl", "pend_x_aplicar").dropDuplicates(
+        ["cod_sfav", "cod_pred"]
+    )
+    changes = credit_truncations(plan)
+    apps = applications.join(changes.select("cod_sfav"), "cod_sfav", "left_semi").select(
+        "cod_sfav", F.col("valor_apl").alias("_apl"), F.lit(1).alias("_app")
+    )
+    per_pair = round_half_away(F.col("valor_nuevo") - F.coalesce(F.col("_apl"), F.lit(0)), 2)
+    after = (
+        changes.join(apps, "cod_sfav", "left")
+        .groupBy("cod_sfav", "cod_pred", "valor_nuevo")
+        .agg(F.count("_app").alias("n_aplicaciones"), wide(F.sum(per_pair)).alias("pend_despues"))
+    )
+    return before.join(after, ["cod_sfav", "cod_pred"], "inner").select(
+        "cod_sfav",
+        "cod_pred",
+        "valor",
+        "valor_nuevo",
+        "n_aplicaciones",
+        "valor_apl",
+        F.col("pend_x_aplicar").alias("pend_antes"),
+        "pend_despues",
+    )
+
+
 def adjusted_properties(plan: DataFrame) -> DataFrame:
     """Distinct properties with at least one adjust row."""
     return plan.where(F.col("accion_realizar") == F.lit(ADJUST)).select("cod_pred").distinct()

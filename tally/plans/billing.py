@@ -123,6 +123,12 @@ def truncated_credit_readback(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def credit_balance_after_truncation(spark: SparkSession, root: str) -> DataFrame:
+    """Per truncated credit, the pending amount before the run and the one it leaves."""
+    p = _plan(spark, root)
+    return ops.pending_after_truncation(p.tables.applications, p.detail)
+
+
 # --------------------------------------------------------- invoice adjustment
 
 

@@ -159,6 +159,18 @@ TRUNCATED_CREDIT_READBACK_SQL = (
     f"{ALL_CTES} SELECT cod_sfav, cod_pred, valor FROM new_credits WHERE matched"
 )
 
+CREDIT_BALANCE_AFTER_TRUNCATION_SQL = f"""WITH {PLAN_CTES},
+truncated AS (
+    SELECT DISTINCT cod_sfav, cod_pred, valor, valor_apl, pend_x_aplicar,
+           CAST(pend_x_aplicar - pend_x_aplicar % 1 AS DECIMAL(20,6)) AS valor_nuevo
+    FROM plan WHERE accion_realizar = '{TRUNCATE}'
+)
+SELECT t.cod_sfav, t.cod_pred, t.valor, t.valor_nuevo, count(d.cod_sfav) AS n_aplicaciones,
+       t.valor_apl, t.pend_x_aplicar AS pend_antes,
+       CAST(sum(round(t.valor_nuevo - coalesce(d.valor_apl, 0), 2)) AS DECIMAL(38,6)) AS pend_despues
+FROM truncated t LEFT JOIN saldo_favor_det d ON d.cod_sfav = t.cod_sfav
+GROUP BY t.cod_sfav, t.cod_pred, t.valor, t.valor_nuevo, t.valor_apl, t.pend_x_aplicar"""
+
 ACTIVE_INVOICE_STATE_SQL = f"{ALL_CTES} SELECT * FROM state"
 
 FOLD_ADJUSTMENTS_SQL = (
@@ -339,6 +351,7 @@ BILLING_SQL: dict[str, str] = {
     "plan_without_action": PLAN_WITHOUT_ACTION_SQL,
     "truncated_credits": TRUNCATED_CREDITS_SQL,
     "truncated_credit_readback": TRUNCATED_CREDIT_READBACK_SQL,
+    "credit_balance_after_truncation": CREDIT_BALANCE_AFTER_TRUNCATION_SQL,
     "active_invoice_state": ACTIVE_INVOICE_STATE_SQL,
     "fold_adjustments": FOLD_ADJUSTMENTS_SQL,
     "adjusted_invoice_lines": ADJUSTED_INVOICE_LINES_SQL,

@@ -22,6 +22,7 @@ QUERIES = {
     "plan_without_action": billing.plan_without_action,
     "truncated_credits": billing.truncated_credits,
     "truncated_credit_readback": billing.truncated_credit_readback,
+    "credit_balance_after_truncation": billing.credit_balance_after_truncation,
     "active_invoice_state": billing.active_invoice_state,
     "fold_adjustments": billing.fold_adjustments,
     "adjustment_reference_order": billing.adjustment_reference_order,

@@ -115,6 +115,56 @@ def test_truncation_drops_fraction_toward_zero_and_keeps_every_row(spark):
     assert out[3]["valor"] == D("9.75")
 
 
+def test_pending_after_truncation_matches_a_direct_recount(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    credits = [
+        (1, 10, "100.40", REASON),  # two applications: 40.40 + 60.40 pending
+        (2, 10, "-7.25", REASON),  # negative, never applied
+        (3, 10, "50.5", REASON),  # one application with no amount
+        (4, 10, "30", REASON),  # whole pending: no truncation
+        (5, 10, "12.345", REASON),  # repeated application rows
+    ]
+    applications = [(1, "60"), (1, "40"), (3, None), (4, "10"), (5, "2"), (5, "2"), (99, "1")]
+    t = tables(
+        spark,
+        credits=credits,
+        applications=applications,
+        headers=[(10, PERIOD, 1, "A", "1"), (10, PERIOD, 2, "A", "1")],
+        lines=[(10, PERIOD, 1, 77, "c", "-1", "0", "0"), (10, PERIOD, 2, 77, "c", "-1", "0", "0")],
+        cohort=[10],
+    )
+    plan = build_plan(t, REASON, PERIOD).detail
+    got = by(ops.pending_after_truncation(t.applications, plan).collect(), "cod_sfav")
+
+    def cents(x):
+        return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    def pending(valor, apls):
+        return sum((cents(valor - (a or 0)) for a in apls or [None]), Decimal(0))
+
+    expected = {}
+    for sfav, _, valor, _ in credits:
+        apls = [D(a) for s, a in applications if s == sfav]
+        before = pending(D(valor), apls)
+        if before != 0 and before % 1 != 0:
+            new = before - before % 1
+            expected[sfav] = (new, len(apls), before, pending(new, apls))
+    assert set(got) == set(expected) == {1, 2, 3, 5}
+    for sfav, (new, n, before, after) in expected.items():
+        row = got[sfav]
+        assert (row["valor_nuevo"], row["n_aplicaciones"], row["pend_antes"], row["pend_despues"]) == (
+            new,
+            n,
+            before,
+            after,
+        ), sfav
+    # The new face value 100 is again counted once per application, and both
+    # applications are deducted from it again.
+    assert got[1]["valor_nuevo"] == D("100")
+    assert got[1]["pend_despues"] == D("100")
+
+
 def test_active_invoice_state_takes_lowest_active_sequence(spark):
     t = tables(
         spark,
