@@ -200,6 +200,21 @@ SELECT m.mes, count(f.mes IS NOT NULL OR (m.mes IS NULL AND f.ok IS NOT NULL) OR
 FROM months m LEFT JOIN flagged f ON f.mes IS NOT DISTINCT FROM m.mes
 GROUP BY m.mes"""
 
+
+def _daily_load_counts(lo: str, hi: str) -> str:
+    return f"""
+SELECT CAST(g.d AS DATE) AS dia, CAST(count(e.fecha_insercion) AS BIGINT) AS filas
+FROM generate_series(DATE '{lo}', DATE '{hi}' - INTERVAL 1 DAY, INTERVAL 1 DAY) AS g(d)
+LEFT JOIN (SELECT fecha_insercion FROM eventos WHERE {VALID}) e
+       ON CAST(e.fecha_insercion AS DATE) = CAST(g.d AS DATE)
+GROUP BY 1"""
+
+
+# Days and row counts of a load log (its batch times are clock values): every
+# day of the range, valid rows copied per arrival day, zero-row days included.
+DAILY_LOAD_LOG_COUNTS_SQL = _daily_load_counts(CALENDAR_START.isoformat(), CALENDAR_END.isoformat())
+SINGLE_MONTH_BACKFILL_COUNTS_SQL = _daily_load_counts("2025-09-01", "2025-10-01")
+
 MIGRATION_SQL: dict[str, str] = {
     "event_total_count": EVENT_TOTAL_COUNT_SQL,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS_SQL,

@@ -13,6 +13,7 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 from tally.plans import billing, migration, streams
+from tally.plans.migration_sql import DAILY_LOAD_LOG_COUNTS_SQL, SINGLE_MONTH_BACKFILL_COUNTS_SQL
 from tally.plans.oracle_sql import ORACLE_SQL
 
 QUERIES = {
@@ -80,3 +81,21 @@ def test_query_matches_sql(spark, data_dir, connections, scale, name):
     assert df.columns == names
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem
+
+
+LOAD_LOG_COUNTS = {
+    "daily_load_log": (migration.daily_load_log, DAILY_LOAD_LOG_COUNTS_SQL),
+    "single_month_backfill": (migration.single_month_backfill, SINGLE_MONTH_BACKFILL_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(LOAD_LOG_COUNTS))
+def test_load_log_counts_match_sql(spark, data_dir, connections, scale, name):
+    job, sql = LOAD_LOG_COUNTS[name]
+    df = job(spark, str(data_dir / scale))
+    assert df.columns == ["dia", "filas", "inicio", "fin"]
+    assert df.where("inicio > fin OR inicio IS NULL OR fin IS NULL").isEmpty()
+    _, expected = rows_of_duck(connections[scale], sql)
+    problem = diff(rows_of_spark(df.select("dia", "filas")), expected)
+    assert not problem, problem
