@@ -215,6 +215,30 @@ GROUP BY 1"""
 DAILY_LOAD_LOG_COUNTS_SQL = _daily_load_counts(CALENDAR_START.isoformat(), CALENDAR_END.isoformat())
 SINGLE_MONTH_BACKFILL_COUNTS_SQL = _daily_load_counts("2025-09-01", "2025-10-01")
 
+
+def _column_statistics() -> str:
+    parts = []
+    for c in EVENT_TARGET:
+        value = c.name
+        if c.name in ("xpos", "ypos"):
+            value = f"CAST({c.name} AS DECIMAL(16,8))"
+        if c.name in ("fecha", "fecha_insercion"):
+            text = "strftime({v}, '%Y-%m-%d %H:%M:%S.%f')"
+        else:
+            text = "CAST({v} AS VARCHAR)"
+        parts.append(
+            f"SELECT '{c.name}' AS columna, count(*) AS filas, count(*) - count({value}) AS nulos, "
+            f"count(DISTINCT {value}) AS distintos, "
+            f"{text.format(v=f'min({value})')} AS minimo, {text.format(v=f'max({value})')} AS maximo "
+            "FROM target"
+        )
+    return f"WITH target AS ({TARGET_ROWS})\n" + "\nUNION ALL ".join(parts)
+
+
+# Column statistics of the calendar-wide target with exact distinct counts;
+# the job's distinct counts are estimates within 5 % of these.
+EVENT_COLUMN_STATISTICS_EXACT_SQL = _column_statistics()
+
 MIGRATION_SQL: dict[str, str] = {
     "event_total_count": EVENT_TOTAL_COUNT_SQL,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS_SQL,

@@ -13,7 +13,11 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 from tally.plans import billing, migration, streams
-from tally.plans.migration_sql import DAILY_LOAD_LOG_COUNTS_SQL, SINGLE_MONTH_BACKFILL_COUNTS_SQL
+from tally.plans.migration_sql import (
+    DAILY_LOAD_LOG_COUNTS_SQL,
+    EVENT_COLUMN_STATISTICS_EXACT_SQL,
+    SINGLE_MONTH_BACKFILL_COUNTS_SQL,
+)
 from tally.plans.oracle_sql import ORACLE_SQL
 
 QUERIES = {
@@ -99,3 +103,17 @@ def test_load_log_counts_match_sql(spark, data_dir, connections, scale, name):
     _, expected = rows_of_duck(connections[scale], sql)
     problem = diff(rows_of_spark(df.select("dia", "filas")), expected)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_column_statistics_match_sql(spark, data_dir, connections, scale):
+    df = migration.event_column_statistics(spark, str(data_dir / scale))
+    assert df.columns == ["columna", "filas", "nulos", "distintos", "minimo", "maximo"]
+    got = {r["columna"]: r for r in df.collect()}
+    cur = connections[scale].execute(EVENT_COLUMN_STATISTICS_EXACT_SQL)
+    want = {r[0]: r for r in cur.fetchall()}
+    assert set(got) == set(want)
+    for name, (_, rows, nulls, distinct, lo, hi) in want.items():
+        row = got[name]
+        assert (row["filas"], row["nulos"], row["minimo"], row["maximo"]) == (rows, nulls, lo, hi), name
+        assert abs(row["distintos"] - distinct) <= 0.05 * distinct, (name, row["distintos"], distinct)
