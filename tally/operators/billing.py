@@ -29,7 +29,7 @@ from tally.functions.decimals import (
     wide,
 )
 from tally.operators.running import POSITION, running_totals
-from tally.operators.updates import MATCHED, keyed_update
+from tally.operators.updates import MATCHED, keyed_update, small_side
 from tally.sources.tables import MONEY
 
 # The two action labels of the adjustment plan, as the billing system stores them.
@@ -240,19 +240,26 @@ def credit_truncations(plan: DataFrame) -> DataFrame:
     )
 
 
-def truncate_credits_flagged(credits: DataFrame, plan: DataFrame) -> DataFrame:
+def truncate_credits_flagged(
+    credits: DataFrame, plan: DataFrame, broadcast: bool | None = None
+) -> DataFrame:
     """The credit table after truncation, with a flag on changed rows."""
     return keyed_update(
         credits,
         credit_truncations(plan),
         ["cod_sfav", "cod_pred"],
         {"valor": F.col("valor_nuevo")},
+        broadcast=broadcast,
     )
 
 
-def truncate_credits(credits: DataFrame, plan: DataFrame) -> DataFrame:
-    """The credit table with truncated face values; every other row unchanged."""
-    return truncate_credits_flagged(credits, plan).drop(MATCHED)
+def truncate_credits(credits: DataFrame, plan: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """The credit table with truncated face values; every other row unchanged.
+
+    ``broadcast`` is as in :func:`~tally.operators.updates.small_side`: the
+    change set has at most one row per plan row.
+    """
+    return truncate_credits_flagged(credits, plan, broadcast).drop(MATCHED)
 
 
 def pending_after_truncation(applications: DataFrame, plan: DataFrame) -> DataFrame:
@@ -547,16 +554,19 @@ def _fold_changes(folded: DataFrame, period: int) -> DataFrame:
     )
 
 
-def adjust_invoice_lines_flagged(lines: DataFrame, folded: DataFrame, period: int) -> DataFrame:
+def adjust_invoice_lines_flagged(
+    lines: DataFrame, folded: DataFrame, period: int, broadcast: bool | None = None
+) -> DataFrame:
     """Invoice lines after the adjustment, with old values and which cell changed.
 
     Lines of the chosen invoice get the new rounding-line amount on concept 3
     (only where it exists) and the rounded delta as the credit line's
-    adjustment component on concept 77. Repeated lines all change.
+    adjustment component on concept 77. Repeated lines all change. The change
+    set (one row per adjusted property) is broadcast when proven small.
     """
     key = ["cod_pred", "cod_peri", "nro_seq"]
-    changes = _fold_changes(folded, period)
-    joined = lines.join(changes.withColumn(MATCHED, F.lit(True)), key, "left")
+    changes = small_side(_fold_changes(folded, period).withColumn(MATCHED, F.lit(True)), broadcast)
+    joined = lines.join(changes, key, "left")
     hit = F.coalesce(F.col(MATCHED), F.lit(False))
     on3 = hit & (F.col("cod_conc") == F.lit(ROUNDING_LINE_CONCEPT)) & F.col("_has_3")
     on77 = hit & (F.col("cod_conc") == F.lit(CREDIT_LINE_CONCEPT))
@@ -576,12 +586,16 @@ def adjust_invoice_lines_flagged(lines: DataFrame, folded: DataFrame, period: in
     )
 
 
-def adjust_invoice_lines(lines: DataFrame, folded: DataFrame, period: int) -> DataFrame:
+def adjust_invoice_lines(
+    lines: DataFrame, folded: DataFrame, period: int, broadcast: bool | None = None
+) -> DataFrame:
     """The invoice line table after the adjustment; no line is inserted."""
-    return adjust_invoice_lines_flagged(lines, folded, period).select(*lines.columns)
+    return adjust_invoice_lines_flagged(lines, folded, period, broadcast).select(*lines.columns)
 
 
-def adjust_invoice_headers_flagged(headers: DataFrame, folded: DataFrame, period: int) -> DataFrame:
+def adjust_invoice_headers_flagged(
+    headers: DataFrame, folded: DataFrame, period: int, broadcast: bool | None = None
+) -> DataFrame:
     """Invoice headers with the new totals of the chosen invoices, flagged."""
     changes = _fold_changes(folded, period).select("cod_pred", "cod_peri", "nro_seq", "_new_total")
     out = keyed_update(
@@ -589,13 +603,16 @@ def adjust_invoice_headers_flagged(headers: DataFrame, folded: DataFrame, period
         changes,
         ["cod_pred", "cod_peri", "nro_seq"],
         {"total": F.col("_new_total")},
+        broadcast=broadcast,
     )
     return out
 
 
-def adjust_invoice_headers(headers: DataFrame, folded: DataFrame, period: int) -> DataFrame:
+def adjust_invoice_headers(
+    headers: DataFrame, folded: DataFrame, period: int, broadcast: bool | None = None
+) -> DataFrame:
     """The header table after the adjustment; a second active header keeps its total."""
-    return adjust_invoice_headers_flagged(headers, folded, period).select(*headers.columns)
+    return adjust_invoice_headers_flagged(headers, folded, period, broadcast).select(*headers.columns)
 
 
 def invoice_control_totals(
@@ -714,15 +731,17 @@ def billing_cells(
     plan: DataFrame,
     folded: DataFrame,
     period: int,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """One row per table cell a run writes, with the value before and after.
 
     Built from the small change sets joined to the rows they touch (the period's
     concept 3 and 77 lines, the period's headers), not from a second pass over
     the rewritten tables. Writes that leave a value equal are listed too, and a
-    repeated line gives a repeated row.
+    repeated line gives a repeated row. Change sets are broadcast when proven
+    small, as in :func:`~tally.operators.updates.small_side`.
     """
-    truncs = credit_truncations(plan).join(
+    truncs = small_side(credit_truncations(plan), broadcast).join(
         credits.select("cod_sfav", "cod_pred", "valor"), ["cod_sfav", "cod_pred"], "inner"
     )
     credit_cells = _cells(
@@ -734,7 +753,7 @@ def billing_cells(
         cod_sfav=F.col("cod_sfav"),
         cod_pred=F.col("cod_pred"),
     )
-    changes = _fold_changes(folded, period)
+    changes = small_side(_fold_changes(folded, period), broadcast)
     key = ["cod_pred", "cod_peri", "nro_seq"]
     touched = lines.where(
         (F.col("cod_peri") == F.lit(period))

@@ -15,6 +15,29 @@ from pyspark.sql import functions as F
 
 MATCHED = "_changed"
 
+# Largest change set, in rows, that a keyed update copies to every task instead
+# of shuffling the table it updates. Change rows are a few keys and amounts,
+# so this stays well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; counts no further than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    ``broadcast`` carries a decision the caller has already proven (for
+    instance from a bound on a stored input); ``None`` checks ``df`` itself
+    with a bounded count. Beyond the bound the join stays a shuffle join,
+    which adaptive execution may still convert or split.
+    """
+    if broadcast is None:
+        broadcast = fits_broadcast(df)
+    return F.broadcast(df) if broadcast else df
+
 
 def keyed_update(
     table: DataFrame,
@@ -22,6 +45,7 @@ def keyed_update(
     keys: Sequence[str],
     assignments: Mapping[str, Column],
     where: Column | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Return ``table`` with ``assignments`` applied to rows whose keys match ``changes``.
 
@@ -29,9 +53,10 @@ def keyed_update(
     column of ``table`` to an expression over the joined row. ``where`` narrows
     the matched rows further, like extra ``WHERE`` terms of an ``UPDATE``.
     Rows with a NULL key never match. Row count, repeats and column order of
-    ``table`` are kept.
+    ``table`` are kept. ``changes`` is broadcast when proven small (see
+    :func:`small_side`), so the updated table is streamed without a shuffle.
     """
-    flagged = changes.withColumn(MATCHED, F.lit(True))
+    flagged = small_side(changes.withColumn(MATCHED, F.lit(True)), broadcast)
     joined = table.join(flagged, list(keys), "left")
     hit = F.coalesce(F.col(MATCHED), F.lit(False))
     if where is not None:

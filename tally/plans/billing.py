@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tally.operators import billing as ops
 from tally.operators import billing_checks as checks
+from tally.operators.updates import fits_broadcast
 from tally.sources.tables import BillingTables
 from tally.sources.workdir import new_work_dir
 
@@ -292,12 +293,15 @@ def run_billing_adjustment(
     )
     steps = _write_read(spark, ops.fold_steps(plan, state), f"{attempt}/_steps")
     folded = ops.fold_adjustments(steps, state)
+    # Every change set has at most one row per stored plan row, so one count
+    # of the stored plan decides whether they are broadcast to the table scans.
+    small = fits_broadcast(plan)
 
-    ops.truncate_credits(tables.credits, plan).write.parquet(f"{attempt}/saldo_favor_cab")
-    ops.adjust_invoice_lines(tables.lines, folded, period).write.parquet(f"{attempt}/factura_det")
-    ops.adjust_invoice_headers(tables.headers, folded, period).write.parquet(f"{attempt}/factura_cab")
+    ops.truncate_credits(tables.credits, plan, small).write.parquet(f"{attempt}/saldo_favor_cab")
+    ops.adjust_invoice_lines(tables.lines, folded, period, small).write.parquet(f"{attempt}/factura_det")
+    ops.adjust_invoice_headers(tables.headers, folded, period, small).write.parquet(f"{attempt}/factura_cab")
     ops.adjustment_audit(plan, steps, state).write.parquet(f"{attempt}/auditoria")
-    ops.billing_cells(tables.credits, tables.lines, tables.headers, plan, folded, period).write.parquet(
+    ops.billing_cells(tables.credits, tables.lines, tables.headers, plan, folded, period, small).write.parquet(
         f"{attempt}/celdas"
     )
 

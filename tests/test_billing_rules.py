@@ -6,6 +6,7 @@ import os
 
 import pytest
 from billing_rows import PERIOD, REASON, D, tables
+from pyspark.sql import functions as F
 
 from tally.operators import billing as ops
 from tally.plans.billing import build_plan, run_billing_adjustment
@@ -285,3 +286,19 @@ def test_full_run_writes_three_tables_and_keeps_row_counts(spark, scratch):
     adjusted = ops.adjust_invoice_lines(t.lines, ops.fold_adjustments(ops.fold_steps(bp.detail, bp.state()), bp.state()), PERIOD)
     control = ops.invoice_control_totals(adjusted, bp.detail, PERIOD).collect()
     assert [(r["cod_pred"], r["control_total"]) for r in control] == [(10, D("100.60"))]
+
+
+def test_change_sets_are_broadcast_only_within_the_row_bound(spark):
+    from tally.operators.updates import fits_broadcast, keyed_update
+
+    table = spark.range(20).selectExpr("id AS k", "CAST(id AS INT) AS v")
+    changes = spark.range(0, 20, 5).selectExpr("id AS k", "-1 AS nv")
+    assert fits_broadcast(changes, 4) and not fits_broadcast(changes, 3)
+    for broadcast in (True, False, None):
+        out = keyed_update(table, changes, ["k"], {"v": F.col("nv")}, broadcast=broadcast)
+        got = {r["k"]: (r["v"], r["_changed"]) for r in out.collect()}
+        assert got == {k: ((-1, True) if k % 5 == 0 else (k, False)) for k in range(20)}
+        out.write.format("noop").mode("overwrite").save()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        if broadcast:
+            assert "BroadcastHashJoin" in plan
