@@ -69,19 +69,42 @@ def pending_credit(
     the pairs, so a credit used in ``n`` parts counts its face value ``n``
     times. That is the job's rule and is kept as is.
     """
-    selected = credits.where(F.col("motivo") == F.lit(reason)).join(
-        cohort.select("cod_pred"), "cod_pred", "left_semi"
+    key = ["cod_sfav", "cod_pred", "valor"]
+    # Selected credits, one row per distinct credit with its number of copies.
+    selected = (
+        credits.where(F.col("motivo") == F.lit(reason))
+        .join(cohort.select("cod_pred"), "cod_pred", "left_semi")
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    # Credits with applications: an inner join, which adaptive execution can
+    # split on either side when one credit carries a large share of the
+    # applications, with the sums combined map-side.
+    per_pair = round_half_away(F.col("valor") - F.coalesce(F.col("valor_apl"), F.lit(0)), 2)
+    used = (
+        selected.join(applications.select("cod_sfav", "valor_apl"), "cod_sfav", "inner")
+        .groupBy(*key)
+        .agg(
+            F.sum("valor_apl").alias("_apl"),
+            F.sum(per_pair).alias("_pend"),
+            F.lit(True).alias("_used"),
+        )
     )
-    # Semi-join first so only applications of selected credits are shuffled.
-    apps = applications.join(selected.select("cod_sfav"), "cod_sfav", "left_semi")
-    pairs = selected.select("cod_sfav", "cod_pred", "valor").join(apps, "cod_sfav", "left")
-    per_pair = round_half_away(
-        F.col("valor") - F.coalesce(F.col("valor_apl"), F.lit(0)), 2
+    # Every selected credit once (the used sums are one row per credit, so
+    # this join has no hot key); an unused credit is paired with one empty
+    # application. Each copy of a credit row counts its pairs again.
+    s, u = selected.alias("s"), used.alias("u")
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in key]
+    copies = F.col("s._copies")
+    return s.join(u, same[0] & same[1] & same[2], "left").select(
+        *[F.col(f"s.{k}").alias(k) for k in key],
+        wide(F.col("u._apl") * copies).alias("valor_apl"),
+        wide(
+            F.when(F.col("u._used").isNull(), round_half_away(F.col("s.valor"), 2) * copies).otherwise(
+                F.col("u._pend") * copies
+            )
+        ).alias("pend_x_aplicar"),
     )
-    return pairs.groupBy("cod_sfav", "cod_pred", "valor").agg(
-        wide(F.sum("valor_apl")).alias("valor_apl"),
-        wide(F.sum(per_pair)).alias("pend_x_aplicar"),
-    ).select(*PENDING_COLUMNS)
 
 
 def active_headers(headers: DataFrame, period: int, status: str = ACTIVE_STATUS) -> DataFrame:
@@ -188,7 +211,13 @@ def adjustment_plan_detail(pending: DataFrame, gaps: DataFrame) -> DataFrame:
     adjust = _is_adjust(pend, F.col("valor_apl"))
     trunc = _is_truncate(pend)
     zero = F.lit(0).cast(WIDE_MONEY)
-    return pending.join(gap, "cod_pred", "left").select(
+    # The left join as an inner join (adaptive execution can split a property
+    # with very many credits or lines on either side) plus the credits of
+    # properties without any gap line, whose gap fields stay NULL.
+    matched = pending.join(gap, "cod_pred", "inner")
+    alone = pending.join(gap.select("cod_pred").distinct(), "cod_pred", "left_anti")
+    pairs = matched.unionByName(alone, allowMissingColumns=True)
+    return pairs.select(
         *PENDING_COLUMNS,
         "nro_seq",
         "descripcion",

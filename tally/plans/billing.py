@@ -66,6 +66,20 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored_plan(spark: SparkSession, root: str, job: str) -> tuple[BillingPlan, str, bool]:
+    """The plan written once under a fresh work folder and read back.
+
+    Later stages (the fold, the keyed updates) branch from the plan several
+    times; reading the stored copy computes it once. Returns the plan, the
+    folder and whether the change sets may be broadcast: each has at most one
+    row per plan row, so one count of the stored plan proves it.
+    """
+    p = _plan(spark, root)
+    out = new_work_dir(spark, job)
+    detail = _write_read(spark, p.detail, f"{out}/_plan")
+    return BillingPlan(p.tables, p.pending, p.gaps, detail, p.period), out, fits_broadcast(detail)
+
+
 # ---------------------------------------------------------------- plan stages
 
 
@@ -108,16 +122,14 @@ def adjustment_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def truncated_credits(spark: SparkSession, root: str) -> DataFrame:
     """The credit table with truncated face values, written as a new table and read back."""
-    p = _plan(spark, root)
-    out = new_work_dir(spark, "truncated_credits")
-    return _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail), out)
+    p, out, small = _stored_plan(spark, root, "truncated_credits")
+    return _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail, small), f"{out}/saldo_favor_cab")
 
 
 def truncated_credit_readback(spark: SparkSession, root: str) -> DataFrame:
     """The stored value of every credit the truncation changed, read from the written table."""
-    p = _plan(spark, root)
-    out = new_work_dir(spark, "truncated_credits")
-    written = _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail), out)
+    p, out, small = _stored_plan(spark, root, "truncated_credits")
+    written = _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail, small), f"{out}/saldo_favor_cab")
     changed = ops.credit_truncations(p.detail).select("cod_sfav", "cod_pred")
     return written.join(changed, ["cod_sfav", "cod_pred"], "left_semi").select(
         "cod_sfav", "cod_pred", "valor"
@@ -140,7 +152,7 @@ def active_invoice_state(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Per property, the values its invoice receives after applying every adjustment in turn."""
-    p = _plan(spark, root)
+    p, _, _ = _stored_plan(spark, root, "fold_adjustments")
     state = p.state()
     return ops.fold_adjustments(ops.fold_steps(p.detail, state), state).drop("tiene_ajuste")
 
@@ -152,38 +164,37 @@ def _folded(p: BillingPlan) -> DataFrame:
 
 def adjustment_reference_order(spark: SparkSession, root: str) -> DataFrame:
     """Per adjusted property, which written values depend on the unfixed row order of the original job."""
-    p = _plan(spark, root)
+    p, _, _ = _stored_plan(spark, root, "adjustment_reference_order")
     return ops.order_sensitivity(p.detail, _folded(p))
 
 
 def adjusted_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """The invoice line table after the adjustment, written as a new table and read back."""
-    p = _plan(spark, root)
-    out = new_work_dir(spark, "adjusted_invoice_lines")
-    return _write_read(spark, ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period), out)
+    p, out, small = _stored_plan(spark, root, "adjusted_invoice_lines")
+    lines = ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period, small)
+    return _write_read(spark, lines, f"{out}/factura_det")
 
 
 def adjusted_invoice_headers(spark: SparkSession, root: str) -> DataFrame:
     """The invoice header table after the adjustment, written as a new table and read back."""
-    p = _plan(spark, root)
-    out = new_work_dir(spark, "adjusted_invoice_headers")
-    return _write_read(spark, ops.adjust_invoice_headers(p.tables.headers, _folded(p), p.period), out)
+    p, out, small = _stored_plan(spark, root, "adjusted_invoice_headers")
+    headers = ops.adjust_invoice_headers(p.tables.headers, _folded(p), p.period, small)
+    return _write_read(spark, headers, f"{out}/factura_cab")
 
 
 def invoice_control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per adjusted property, the control total of its period lines after the updates."""
-    p = _plan(spark, root)
-    lines = ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period)
+    p, _, small = _stored_plan(spark, root, "invoice_control_totals")
+    lines = ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period, small)
     return ops.invoice_control_totals(lines, p.detail, p.period)
 
 
 def adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit trail: one row per acted-on plan row with values before and after, written."""
-    p = _plan(spark, root)
+    p, out, _ = _stored_plan(spark, root, "adjustment_audit")
     state = p.state()
     steps = ops.fold_steps(p.detail, state)
-    out = new_work_dir(spark, "adjustment_audit")
-    return _write_read(spark, ops.adjustment_audit(p.detail, steps, state), out)
+    return _write_read(spark, ops.adjustment_audit(p.detail, steps, state), f"{out}/auditoria")
 
 
 # -------------------------------------------------------------- input checks

@@ -302,3 +302,19 @@ def test_change_sets_are_broadcast_only_within_the_row_bound(spark):
         plan = out._jdf.queryExecution().executedPlan().toString()
         if broadcast:
             assert "BroadcastHashJoin" in plan
+
+
+def test_pending_counts_each_copy_of_a_credit_row(spark):
+    # A credit row stored twice pairs each copy with every application.
+    t = tables(
+        spark,
+        credits=[(1, 10, "10.004", REASON), (1, 10, "10.004", REASON), (2, 10, "5.555", REASON), (2, 10, "5.555", REASON)],
+        applications=[(1, "3"), (1, None)],
+        cohort=[10],
+    )
+    pending = by(ops.pending_credit(t.credits, t.applications, t.cohort, REASON).collect(), "cod_sfav")
+    assert len(pending) == 2
+    assert pending[1]["valor_apl"] == D("6")  # 3 + NULL, twice
+    assert pending[1]["pend_x_aplicar"] == D("34.00")  # (7.00 + 10.00) twice
+    assert pending[2]["valor_apl"] is None
+    assert pending[2]["pend_x_aplicar"] == D("11.12")  # round(5.555, 2) = 5.56, twice
