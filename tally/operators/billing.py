@@ -306,14 +306,19 @@ def pending_after_truncation(applications: DataFrame, plan: DataFrame) -> DataFr
         ["cod_sfav", "cod_pred"]
     )
     changes = credit_truncations(plan)
-    apps = applications.join(changes.select("cod_sfav"), "cod_sfav", "left_semi").select(
-        "cod_sfav", F.col("valor_apl").alias("_apl"), F.lit(1).alias("_app")
-    )
-    per_pair = round_half_away(F.col("valor_nuevo") - F.coalesce(F.col("_apl"), F.lit(0)), 2)
-    after = (
-        changes.join(apps, "cod_sfav", "left")
-        .groupBy("cod_sfav", "cod_pred", "valor_nuevo")
-        .agg(F.count("_app").alias("n_aplicaciones"), wide(F.sum(per_pair)).alias("pend_despues"))
+    key = ["cod_sfav", "cod_pred", "valor_nuevo"]
+    per_pair = round_half_away(F.col("valor_nuevo") - F.coalesce(F.col("valor_apl"), F.lit(0)), 2)
+    # Inner join and map-side sums first, so a credit with very many
+    # applications can be split; then every truncated credit once.
+    used = (
+        changes.join(applications.select("cod_sfav", "valor_apl"), "cod_sfav", "inner")
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(per_pair).alias("_pend"))
+    )
+    after = changes.join(used, key, "left").select(
+        *key,
+        F.coalesce(F.col("_n"), F.lit(0)).alias("n_aplicaciones"),
+        wide(F.coalesce(F.col("_pend"), round_half_away(F.col("valor_nuevo"), 2))).alias("pend_despues"),
     )
     return before.join(after, ["cod_sfav", "cod_pred"], "inner").select(
         "cod_sfav",
