@@ -453,10 +453,11 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
         a[i] = round(coalesce(a[i-1], 2) + d[i], 2)
         t[i] = round(t[i-1] + d[i], 2)
 
-    with NULL propagating. Once a value sits on whole cents, adding ``d`` and
-    rounding equals adding ``r = round(d, 2)``, except for an exact half-cent
-    tie whose sum changes sign. So with ``S[i]`` the running sum of ``r`` and
-    ``s`` the first row after the last NULL delta (the segment start)::
+    with NULL propagating. Once a value ``v`` sits on whole cents, adding ``d``
+    and rounding equals adding ``r = round(d, 2)``, except on an exact
+    half-cent tie, where the sign of ``v + d`` decides the direction. So with
+    ``S[i]`` the running sum of ``r`` and ``s`` the first row after the last
+    NULL delta (the segment start)::
 
         t[i] = round(t0 + d[1], 2) + S[i] - r[1]        (NULL once any d is NULL)
         a[i] = round(base + d[s], 2) + S[i] - S[s]      (base = coalesce(a0, 2) before
@@ -464,9 +465,15 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
 
     ``S`` and the positions come from :func:`running_totals`, which spreads a
     property with very many rows over several tasks; segment starts and
-    per-property values are grouped aggregates joined back. Properties where a
-    tie does change sign are re-run by an exact sequential pass over their
-    sorted rows, streamed with constant memory.
+    per-property values are grouped aggregates joined back. Three versions of
+    ``S`` are kept, rounding ties away from zero, toward +inf and toward -inf.
+    Per property (and separately for ``t`` and ``a``) the first version whose
+    assumed tie directions agree with the signs of its own running values is
+    exact, by induction over the steps; a running total that stays positive,
+    for instance, is exact under the toward-+inf version. Only properties
+    where no version is consistent (ties on both sides of a sign change) are
+    re-run by an exact sequential pass over their sorted rows, streamed with
+    constant memory.
     """
     rows = plan.where(F.col("accion_realizar") == F.lit(ADJUST)).select(
         "cod_pred",
@@ -479,14 +486,24 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
     order = [F.asc_nulls_first(c) for c in _STEP_ORDER]
     d = F.col("d")
     is_null = d.isNull().cast("int")
-    r = wide(round_half_away(d, 2))
-    pre = running_totals(steps, "cod_pred", order, {"_S": r, "_NI": is_null})
+    # Three ways to round a delta to cents, which differ only on an exact
+    # half-cent tie: away from zero (the sign of the delta decides), toward
+    # +inf (right while the running value stays positive) and toward -inf
+    # (right while it stays negative).
+    half = F.lit(Decimal("0.5"))
+    rounders = {
+        "A": lambda x: wide(round_half_away(x, 2)),
+        "P": lambda x: wide(F.floor(x * 100 + half) / 100),
+        "N": lambda x: wide(F.ceil(x * 100 - half) / 100),
+    }
+    sums = {f"_S{k}": f(d) for k, f in rounders.items()}
+    pre = running_totals(steps, "cod_pred", order, {**sums, "_NI": is_null})
     pre = pre.withColumns({"paso": F.col(POSITION).cast("int"), "_seg": F.col("_NI") - is_null})
 
     segments = pre.groupBy("cod_pred", "_seg").agg(
         F.min("paso").alias("_s_pos"),
         F.min_by("d", "paso").alias("_s_d"),
-        F.min_by("_S", "paso").alias("_s_S"),
+        *[F.min_by(f"_S{k}", "paso").alias(f"_s_S{k}") for k in rounders],
     )
     props = pre.groupBy("cod_pred").agg(
         F.count(F.lit(1)).cast("int").alias("n_pasos"),
@@ -495,54 +512,72 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
     j = pre.join(segments, ["cod_pred", "_seg"], "left").join(props, "cod_pred", "left")
 
     # Every branch is cast to the working type so that no CASE narrows the scale.
-    paso, S, seg = F.col("paso"), wide(F.col("_S")), F.col("_seg")
+    paso, seg = F.col("paso"), F.col("_seg")
     null_money = F.lit(None).cast(WIDE_MONEY)
-    r_here = F.coalesce(r, F.lit(0).cast(WIDE_MONEY))
     t_head = wide(round_half_away(F.col("total") + F.col("_d1"), 2))
-    r1 = wide(round_half_away(F.col("_d1"), 2))
-    t = F.when((F.col("_NI") >= 1) | F.col("total").isNull(), null_money).otherwise(
-        wide(t_head + S - r1)
-    )
-    t_prev = (
-        F.when(paso == 1, wide(F.col("total")))
-        .when((seg >= 1) | F.col("total").isNull(), null_money)
-        .otherwise(wide(t_head + S - r_here - r1))
-    )
     base = F.when(seg == 0, F.coalesce(F.col("ajuste_actual"), F.lit(MISSING_ROUNDING_DEFAULT))).otherwise(
         F.lit(MISSING_ROUNDING_DEFAULT)
     )
     a_head = wide(round_half_away(base + F.col("_s_d"), 2))
-    s_S = wide(F.col("_s_S"))
-    a = F.when(d.isNull(), null_money).otherwise(wide(a_head + S - s_S))
-    a_prev = (
-        F.when(paso == 1, wide(F.col("ajuste_actual")))
-        .when(paso == F.col("_s_pos"), null_money)
-        .otherwise(wide(a_head + S - r_here - s_S))
-    )
-    steps = j.select(
-        "cod_pred",
-        "cod_sfav",
-        "linea_seq",
-        "d",
-        "paso",
-        "n_pasos",
-        "total",
-        "ajuste_actual",
-        (paso == F.col("_s_pos")).alias("_seg_first"),
-        wide(a_prev).alias("a_prev"),
-        wide(a).alias("a"),
-        wide(t_prev).alias("t_prev"),
-        wide(t).alias("t"),
-    )
-
+    seg_first = paso == F.col("_s_pos")
     tie = is_half_cent_tie(d)
-    t_wrong = (paso > 1) & tie & F.col("t_prev").isNotNull() & ((F.col("t_prev") + d > 0) != (d > 0))
-    a_wrong = ~F.col("_seg_first") & tie & F.col("a_prev").isNotNull() & ((F.col("a_prev") + d > 0) != (d > 0))
-    wrong = F.coalesce(t_wrong | a_wrong, F.lit(False))
-    redo_props = (
-        steps.where(wrong).select("cod_pred").distinct().withColumn("_redo", F.lit(True))
+
+    series = {}
+    for k, rnd in rounders.items():
+        S, s_S = wide(F.col(f"_S{k}")), wide(F.col(f"_s_S{k}"))
+        r_here = F.coalesce(rnd(d), F.lit(0).cast(WIDE_MONEY))
+        r1 = rnd(F.col("_d1"))
+        series[f"t_{k}"] = F.when((F.col("_NI") >= 1) | F.col("total").isNull(), null_money).otherwise(
+            wide(t_head + S - r1)
+        )
+        series[f"t_prev_{k}"] = (
+            F.when(paso == 1, wide(F.col("total")))
+            .when((seg >= 1) | F.col("total").isNull(), null_money)
+            .otherwise(wide(t_head + S - r_here - r1))
+        )
+        series[f"a_{k}"] = F.when(d.isNull(), null_money).otherwise(wide(a_head + S - s_S))
+        series[f"a_prev_{k}"] = (
+            F.when(paso == 1, wide(F.col("ajuste_actual")))
+            .when(seg_first, null_money)
+            .otherwise(wide(a_head + S - r_here - s_S))
+        )
+    cand = j.select(
+        "cod_pred", "cod_sfav", "linea_seq", "d", "paso", "n_pasos", "total", "ajuste_actual",
+        seg_first.alias("_seg_first"), *[c.alias(n) for n, c in series.items()],
+    )
+
+    # A series is exact for a property when, at every tie after the first
+    # step (of the total, or of a rounding-line segment), the running value
+    # it assumed has the sign its rounding relies on.
+    def wrong(k: str, prev: Column) -> Column:
+        positive = prev + d > 0
+        rule = {"A": positive != (d > 0), "P": ~positive, "N": positive}[k]
+        return F.coalesce(tie & prev.isNotNull() & rule, F.lit(False)).cast("int")
+
+    flags = cand.groupBy("cod_pred").agg(
+        *[F.max(F.when(paso > 1, wrong(k, F.col(f"t_prev_{k}"))).otherwise(0)).alias(f"_wt{k}") for k in rounders],
+        *[F.max(F.when(~F.col("_seg_first"), wrong(k, F.col(f"a_prev_{k}"))).otherwise(0)).alias(f"_wa{k}")
+          for k in rounders],
+    )
+    cand = cand.join(flags, "cod_pred", "left")
+
+    def pick(prefix: str, flag: str) -> Column:
+        out = None
+        for k in rounders:
+            ok = F.col(f"_{flag}{k}") == 0
+            out = F.when(ok, F.col(f"{prefix}_{k}")) if out is None else out.when(ok, F.col(f"{prefix}_{k}"))
+        return out
+
+    exact_t = (F.col("_wtA") == 0) | (F.col("_wtP") == 0) | (F.col("_wtN") == 0)
+    exact_a = (F.col("_waA") == 0) | (F.col("_waP") == 0) | (F.col("_waN") == 0)
+    steps = cand.select(
+        "cod_pred", "cod_sfav", "linea_seq", "d", "paso", "n_pasos", "total", "ajuste_actual",
+        wide(pick("a_prev", "wa")).alias("a_prev"),
+        wide(pick("a", "wa")).alias("a"),
+        wide(pick("t_prev", "wt")).alias("t_prev"),
+        wide(pick("t", "wt")).alias("t"),
+        F.when(~(exact_t & exact_a), F.lit(True)).alias("_redo"),
     )
-    steps = steps.join(redo_props, "cod_pred", "left")
 
     cols = FOLD_STEP_SCHEMA.names
     exact = steps.where(F.col("_redo").isNull()).select(*cols)
