@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tally.operators import billing as ops
 from tally.operators import billing_checks as checks
-from tally.operators.updates import fits_broadcast
+from tally.operators.updates import fits_broadcast, small_side
 from tally.sources.tables import BillingTables
 from tally.sources.workdir import new_work_dir
 
@@ -130,7 +130,7 @@ def truncated_credit_readback(spark: SparkSession, root: str) -> DataFrame:
     """The stored value of every credit the truncation changed, read from the written table."""
     p, out, small = _stored_plan(spark, root, "truncated_credits")
     written = _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail, small), f"{out}/saldo_favor_cab")
-    changed = ops.credit_truncations(p.detail).select("cod_sfav", "cod_pred")
+    changed = small_side(ops.credit_truncations(p.detail).select("cod_sfav", "cod_pred"), small)
     return written.join(changed, ["cod_sfav", "cod_pred"], "left_semi").select(
         "cod_sfav", "cod_pred", "valor"
     )
