@@ -232,7 +232,13 @@ VALIDATION_SCHEMA = (
 )
 
 
-def run_migration(spark: SparkSession, events: DataFrame, schedules: DataFrame, out_root: str) -> DataFrame:
+def run_migration(
+    spark: SparkSession,
+    events: DataFrame,
+    schedules: DataFrame,
+    out_root: str,
+    source_path: str | None = None,
+) -> DataFrame:
     """Validate, load, analyze, reconcile and cut over; one result row per check.
 
     Validation comes first and writes nothing when any rule has rows. A clean
@@ -255,8 +261,12 @@ def run_migration(spark: SparkSession, events: DataFrame, schedules: DataFrame,
     part.backfill(events, target_path, CALENDAR.start, CALENDAR.end)
     db = _fresh_database(spark)
     names = cat.CutOverNames(f"{db}.eventos", f"{db}.eventos_particionado", f"{db}.eventos_old")
-    live_path = f"{out_root}/eventos"
-    events.select(*EVENT_COLUMNS).write.parquet(live_path)
+    # The live table is the source's own files when they are known (nothing is
+    # copied; the swap only renames catalog entries), otherwise one written copy.
+    live_path = source_path
+    if live_path is None:
+        live_path = f"{out_root}/eventos"
+        events.select(*EVENT_COLUMNS).write.parquet(live_path)
     cat.register_external(spark, names.live, live_path, RAW_EVENTS)
     cat.register_external(spark, names.staged, target_path, PARTITIONED_EVENTS, ("mes", "dia"))
     cat.analyze_table(spark, names.staged)
@@ -272,7 +282,11 @@ def run_migration(spark: SparkSession, events: DataFrame, schedules: DataFrame,
 def vehicle_event_migration(spark: SparkSession, root: str) -> DataFrame:
     """The whole migration of ``root``'s event table."""
     return run_migration(
-        spark, _events(spark, root), _schedules(spark, root), new_work_dir(spark, "vehicle_event_migration")
+        spark,
+        _events(spark, root),
+        _schedules(spark, root),
+        new_work_dir(spark, "vehicle_event_migration"),
+        source_path=table_path(root, "eventos"),
     )
 
 

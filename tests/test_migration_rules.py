@@ -280,3 +280,24 @@ def test_column_statistics_are_exact_except_distinct_counts(spark):
     assert stats["fecha"]["minimo"] == "2025-09-03 10:00:00.000000"
     assert stats["xpos"]["maximo"] == "1.50000000"
     assert stats["idevento"]["distintos"] == 10
+
+
+@pytest.mark.parametrize("layout", ["folder", "single_file", "no_path"])
+def test_whole_migration_swaps_tables_without_touching_the_source(spark, scratch, layout):
+    import glob
+
+    from tally.plans.migration import run_migration
+
+    rows = [
+        event(idevento=i, idprogramacion=None, fecha_insercion=T0 + dt.timedelta(days=17 * i))
+        for i in range(6)
+    ] + [event(idevento=1, idprogramacion=None, fecha_insercion=T0 + dt.timedelta(days=17))]  # a stored copy
+    source = f"{scratch}/eventos"
+    frame(spark, rows).coalesce(1).write.parquet(source)
+    path = {"folder": source, "single_file": glob.glob(f"{source}/part-*.parquet")[0], "no_path": None}[layout]
+    events = spark.read.schema(RAW_EVENTS).parquet(source)
+    schedules = spark.createDataFrame([], "idprogramacion bigint")
+    out = run_migration(spark, events, schedules, f"{scratch}/out", source_path=path).collect()
+    assert out and all(r["etapa"] == "conciliacion" and r["diferencia"] == 0 and r["hecho"] for r in out)
+    assert sum(r["origen"] for r in out) == len(rows)
+    assert spark.read.parquet(source).count() == len(rows)
