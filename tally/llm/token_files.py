@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +129,6 @@ class Encoder:
     def __init__(self, tokenizer: str, end_id: int, separate_words: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id, self.separate_words = Tokenizer.from_str(tokenizer), end_id, separate_words
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.border = special[0] if special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -167,38 +166,40 @@ class Encoder:
             return
         data = words.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.starts[example[new]], words.ends[example[new]], strict=True)]
-        found = self._encode_words(texts)
-        length = np.array([len(f) for f in found], np.int64)
+        ids, length = self._encode_words(texts)
         begin = len(self.pool) + np.cumsum(length) - length
-        self.pool = np.concatenate([self.pool, *[f for f in found if len(f)]]).astype(np.uint32)
+        self.pool = np.concatenate([self.pool, ids])
         self.known, self.begin, self.length = (
             np.insert(old, at[new], more)
             for old, more in ((self.known, distinct[new]), (self.begin, begin), (self.length, length))
         )
 
-    def _encode_words(self, texts: list[str]) -> list[np.ndarray]:
-        """Many words in one call, kept apart by a special token that none contains."""
-        alone = self.border is None or any(self.border[1] in t for t in texts)
-        if alone:
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        border, found = self.border, []
-        for i in range(0, len(texts), 500):
-            part = texts[i : i + 500]
-            ids = np.array(self.tokenizer.encode(border[1].join(part), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == border[0])
-            found += [p[k > 0 :] for k, p in enumerate(np.split(ids, cuts))]
-        return found
+    def _encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each has.
 
+        Many words are encoded as one text; where an id's characters stand tells its word.
+        """
+        ids, lengths = [], []
+        groups = [texts[i : i + 200] for i in range(0, len(texts), 200)]
+        for group, found in zip(
+            groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True
+        ):
+            starts = np.cumsum([0, *[len(t) + 1 for t in group]])
+            at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            ids.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(group)))
+        return np.concatenate(ids), np.concatenate(lengths)
 
-_encoders: dict[tuple[int, int, bool], Encoder] = {}
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int, separate_words: bool) -> Encoder:
+    """Workers run many tasks and keep what they know about words."""
+    return Encoder(tokenizer, end_id, separate_words)
 
 
 def _write(folder: str, tokenizer, end_id: int, separate_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = tokenizer.value
-        # Workers run many tasks and keep what they know about words.
-        encoder = _encoders.setdefault((hash(text), end_id, separate_words), None) or Encoder(text, end_id, separate_words)
-        _encoders[hash(text), end_id, separate_words] = encoder
+        encoder = _encoder(tokenizer.value, end_id, separate_words)
         writer, least = None, None
         for batch in batches:
             texts = w.plain(batch.column(1))
