@@ -169,13 +169,16 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = LABELLED_PAGES) -> Weights:
-    """Weights from at most ``most`` pages that mark their main text as such.
+    """Weights from those of ``most`` pages that mark their main text as such.
 
-    Such pages hold an ``article`` or ``main`` element. They are chosen by a hash of
-    their id. Without any, the weights are those of the names known from the start.
+    Such pages hold an ``article`` or ``main`` element. The pages looked at are those
+    with the smallest hashes of their ids. If none is marked, the weights are those of
+    the names known from the start.
     """
-    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64(F.col(id_col).cast("string")), html_col).limit(most).select(F.col(html_col).cast("string").alias("html"))
+    number = F.xxhash64(F.col(id_col).cast("string"))
+    last = pages.select(number.alias("number")).orderBy("number").limit(most).agg(F.max("number")).first()[0]
+    marked = F.col(html_col).rlike("(?i)<(article|main)[ >]")
+    chosen = pages.where((number <= F.lit(last)) & marked).select(F.col(html_col).cast("string").alias("html"))
     counts = (
         chosen.mapInArrow(_count_names, "name string, inside long, outside long")
         .groupBy("name")
