@@ -18,6 +18,8 @@ from tally.sources.workdir import cut_lineage
 BANDS, ROWS_PER_BAND = 21, 6
 #: Documents of one candidate group that a task compares at once.
 BLOCK = 1000
+#: Bytes of text signed at once; each word takes several hundred bytes meanwhile.
+SIGNED_BYTES = 1 << 19
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -42,7 +44,7 @@ def _sketch(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = w.plain(batch.column(1))
-            for i, j in w.text_slices(texts):
+            for i, j in w.text_slices(texts, SIGNED_BYTES):
                 elements, first = _sets(texts.slice(i, j - i), width)
                 keys = band_keys(signatures(elements, first, BANDS * ROWS_PER_BAND), BANDS)
                 bands = pa.ListArray.from_arrays(
