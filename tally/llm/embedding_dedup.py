@@ -16,8 +16,8 @@ from tally.sources.workdir import cut_lineage
 SAMPLE_ROWS, SAMPLE_NUMBERS = 10_000, 4_000_000
 #: Vectors at home in a cell on average, until there are MOST_CELLS of them.
 CELL, MOST_CELLS = 2000, 1000
-#: Vectors of one cell that a task compares with as many others at once.
-BLOCK = 4000
+#: Components of one cell's vectors that a task compares with as many others at once.
+BLOCK_NUMBERS = 2_000_000
 #: A vector also visits cells whose border is within so many standard deviations
 #: of the distance by which linked vectors differ along one direction.
 BORDER = 2.5
@@ -149,7 +149,7 @@ def near_duplicate_vectors(
     for part in parts[1:]:
         placed = placed.union(part)
     placed = cut_lineage(placed)
-    blocks = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    blocks = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") * F.col("width") / BLOCK_NUMBERS).cast("int").alias("n"))
     every = F.sequence(F.lit(0), F.col("n") - 1)
     seen = F.transform(every, lambda i: F.struct(i.alias("i"), F.col("own").alias("j")))
     sees = F.transform(every, lambda j: F.struct(F.col("own").alias("i"), j.alias("j")))
