@@ -29,9 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates.
 
-    Documents without an id are kept.
+    Groups are linked at a similarity of 0.8. Documents without an id are kept; rows
+    that share an id go together.
     """
-    dropped = near_duplicates(docs, least_percent=80).where("NOT kept").select("doc_id")
+    dropped = near_duplicates(docs, least_percent=80, bands=24, slots=5).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

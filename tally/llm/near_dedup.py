@@ -14,8 +14,9 @@ from tally.llm.components import connected_components, smallest_linked
 from tally.llm.superminhash import band_keys, signatures
 from tally.sources.workdir import cut_lineage
 
-#: Two documents at the least similarity of 0.85 share no band once in 20,000 pairs.
-BANDS, ROWS_PER_BAND = 21, 6
+#: Bands of a signature and slots in each. Two documents of similarity 0.85 share no
+#: band once in 20,000 pairs; for 0.8, 24 bands of 5 slots do as well.
+BANDS, SLOTS = 21, 6
 #: Documents of one candidate group that a task compares at once.
 BLOCK = 1000
 #: Bytes of text signed at once; each word takes several hundred bytes meanwhile.
@@ -40,15 +41,15 @@ def _identity(elements: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     return a.view(np.int64), b.view(np.int64)
 
 
-def _sketch(width: int):
+def _sketch(width: int, n_bands: int, slots: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = w.plain(batch.column(1))
             for i, j in w.text_slices(texts, SIGNED_BYTES):
                 elements, first = _sets(texts.slice(i, j - i), width)
-                keys = band_keys(signatures(elements, first, BANDS * ROWS_PER_BAND), BANDS)
+                keys = band_keys(signatures(elements, first, n_bands * slots), n_bands)
                 bands = pa.ListArray.from_arrays(
-                    np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)
+                    np.arange(0, keys.size + 1, n_bands, dtype=np.int32), keys.ravel().view(np.int64)
                 )
                 columns = [batch.column(0).slice(i, j - i), np.diff(first), *_identity(elements, first), bands]
                 yield pa.record_batch(
@@ -97,7 +98,13 @@ def _verify(width: int, least_percent: int):
 
 
 def near_duplicates(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, least_percent: int = 85
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words: int = 5,
+    least_percent: int = 85,
+    bands: int = BANDS,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Groups documents whose shingle sets overlap by ``least_percent`` or more.
 
@@ -116,7 +123,7 @@ def near_duplicates(
     one link for each document.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = cut_lineage(docs.mapInArrow(_sketch(words), _SKETCH))
+    sketches = cut_lineage(docs.mapInArrow(_sketch(words, bands, slots), _SKETCH))
     with_words = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     reps = with_words.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"))
     same_band = (

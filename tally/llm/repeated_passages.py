@@ -161,22 +161,22 @@ def _count(window: int):
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
-            words = (text.as_buffer() or b"") if text.is_valid else b""
-            words = bytes(words).split()
-            total, kept = len(words), words
-            if spans.is_valid:
-                keep = np.ones(total, bool)
-                for span in spans.as_py():
-                    keep[span["begin"] : span["stop"]] = False
-                kept = [words[k] for k in np.flatnonzero(keep)]
-            out.append((total, total - len(kept), b" ".join(kept).decode()))
-        total, removed, kept = zip(*out, strict=True) if out else ((), (), ())
-        yield pa.record_batch(
-            [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-            names=["id", "n_words", "n_removed", "kept_text"],
-        )
+        for i, j in w.text_slices(w.plain(batch.column(1))):
+            part, out = batch.slice(i, j - i), []
+            for text, spans in zip(part.column(1), part.column(2), strict=True):
+                words = bytes(text.as_buffer()).split() if text.is_valid else []
+                kept = words
+                if spans.is_valid:
+                    keep = np.ones(len(words), bool)
+                    for span in spans.as_py():
+                        keep[span["begin"] : span["stop"]] = False
+                    kept = [words[k] for k in np.flatnonzero(keep)]
+                out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            total, removed, kept = zip(*out, strict=True)
+            yield pa.record_batch(
+                [part.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                names=["id", "n_words", "n_removed", "kept_text"],
+            )
 
 
 def _repeat_table(docs: DataFrame, window: int):
