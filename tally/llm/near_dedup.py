@@ -20,7 +20,7 @@ BANDS, SLOTS = 21, 6
 #: Documents of one candidate group that a task compares at once.
 BLOCK = 1000
 #: Bytes of text signed at once; each word takes several hundred bytes meanwhile.
-SIGNED_BYTES = 1 << 19
+SIGNED_BYTES = 1 << 18
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -149,7 +149,7 @@ def near_duplicates(
         .groupBy("grp", "i", "j")
         .applyInArrow(_verify(words, least_percent), "a long, b long")
     )
-    found = connected_components(links)
+    found = connected_components(cut_lineage(links))
     reps = reps.join(found, F.col("rep") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "rep").alias("component_id")
     )

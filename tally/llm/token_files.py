@@ -30,7 +30,7 @@ from tally.sources.workdir import new_work_dir
 #: Ids gathered in a frame; a longer document has a frame of its own.
 FRAME_IDS = 1 << 16
 #: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 
 _SKIPPED_FRAME, _SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
 _DOCUMENT = np.dtype([("id", "<i8"), ("named", "<i8"), ("begin", "<i8")])
