@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,6 +230,34 @@ def day_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
+def _days(df: DataFrame) -> set[tuple[dt.date, dt.date]]:
+    return {(r["mes"], r["dia"]) for r in df.select("mes", "dia").distinct().collect()}
+
+
+def loaded_days(spark: SparkSession, target_path: str, start: dt.date, end: dt.date) -> set[tuple[dt.date, dt.date]]:
+    """Month and day of the days in ``[start, end)`` that hold rows; none before the first load."""
+    try:
+        target = read_target(spark, target_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return _days(target.where((F.col("dia") >= F.lit(start)) & (F.col("dia") < F.lit(end))))
+
+
+def replace_range(rows: DataFrame, target_path: str, start: dt.date, end: dt.date, max_records_per_file: int | None = None) -> None:
+    """Write the rows of ``[start, end)``; days that hold rows but get none become empty.
+
+    A write replaces only days it has rows for. Each other loaded day of the range is
+    overwritten with no rows, in the same way; days outside the range stay as they are.
+    """
+    before = loaded_days(rows.sparkSession, target_path, start, end)
+    write_days(rows, target_path, max_records_per_file)
+    for month, day in sorted(before - _days(rows) if before else ()):
+        nothing = rows.where("false").drop("mes", "dia").coalesce(1)
+        nothing.write.mode("overwrite").parquet(f"{target_path}/mes={month}/dia={day}")
+
+
 @dataclass(frozen=True)
 class Batch:
     start: dt.date
@@ -261,7 +290,7 @@ def backfill(
     while cur < hi:
         nxt = min(cur + step, hi)
         began = dt.datetime.now()
-        write_days(backfill_rows(source, cur, nxt, ts), target_path, max_records_per_file)
+        replace_range(backfill_rows(source, cur, nxt, ts), target_path, cur, nxt, max_records_per_file)
         batches.append(Batch(cur, nxt, began, dt.datetime.now()))
         cur = nxt
     return batches

@@ -22,8 +22,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; counts no further than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows. Counts are summed, no rows gathered."""
+    return df.count() <= max_rows
 
 
 def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
 
     ``broadcast`` carries a decision the caller has already proven (for
     instance from a bound on a stored input); ``None`` checks ``df`` itself
-    with a bounded count. Beyond the bound the join stays a shuffle join,
+    with a count. Beyond the bound the join stays a shuffle join,
     which adaptive execution may still convert or split.
     """
     if broadcast is None:
@@ -74,17 +74,3 @@ def keyed_update(
             out.append(F.col(name))
     return joined.select(*out, hit.alias(MATCHED))
 
-
-def first_by_key(
-    df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
-) -> DataFrame:
-    """One row per key: the values of the row with the lowest ``order``.
-
-    A ``SELECT ... INTO`` without ``STRICT`` takes an arbitrary row; this fixes
-    the choice so reruns agree. Runs as a partial-then-final aggregate, so hot
-    keys are combined map-side before the shuffle.
-    """
-    aggs = [F.min(order).alias(order)] + [
-        F.min_by(F.col(v), F.col(order)).alias(v) for v in values
-    ]
-    return df.groupBy(*keys).agg(*aggs)

@@ -9,9 +9,11 @@ that the job functions accept as arguments.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,7 +266,9 @@ def published_attempt(spark: SparkSession, out_root: str) -> str | None:
     """
     try:
         manifest = spark.read.parquet(_manifest(out_root))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     last = manifest.orderBy(F.col("publicado").desc(), F.col("intento").desc()).limit(1).collect()
     return last[0]["ruta"] if last else None
@@ -332,7 +336,8 @@ def billing_rounding_adjustment(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "billing_rounding_adjustment")
     try:
         attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out)
-    except ops.NoActionRowsError:
+    except ops.NoActionRowsError as refused:
+        logging.getLogger(__name__).warning("billing run refused, nothing written: %s", refused)
         return spark.createDataFrame([], CELL_SCHEMA)
     return spark.read.parquet(f"{attempt}/celdas")
 

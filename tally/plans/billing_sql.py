@@ -1,7 +1,8 @@
 """SQL statements of what the billing queries return, for cross-checking in DuckDB.
 
 Each statement reads the billing tables registered as views under their own
-names and states the query's result directly: the sequential adjustment is
+names and states the query's result directly. Those of :data:`PLAN_SQL` also read
+the computed plan as the view ``plan``. The sequential adjustment is
 written as a recursive CTE that applies one step per level, which is an
 independent check of the window-based fold the job runs.
 """
@@ -14,42 +15,6 @@ from tally.plans.billing import BILLING_PERIOD, COMPENSATION_REASON
 _REASON = COMPENSATION_REASON.replace("'", "''")
 _P = BILLING_PERIOD
 
-PLAN_CTES = f"""
-sfv AS (
-    SELECT c.cod_sfav, c.cod_pred, c.valor,
-           CAST(sum(d.valor_apl) AS DECIMAL(38,6)) AS valor_apl,
-           CAST(sum(round(c.valor - coalesce(d.valor_apl, 0), 2)) AS DECIMAL(38,6)) AS pend_x_aplicar
-    FROM saldo_favor_cab c
-    LEFT JOIN saldo_favor_det d ON d.cod_sfav = c.cod_sfav
-    WHERE c.motivo = '{_REASON}'
-      AND c.cod_pred IN (SELECT cod_pred FROM predios_cohorte)
-    GROUP BY c.cod_sfav, c.cod_pred, c.valor
-),
-gap AS (
-    SELECT l.cod_pred, l.nro_seq, l.cod_conc, l.descripcion, l.total_concp, l.vsf_conc, l.vad_conc,
-           CAST(sum(l.total_concp + l.vsf_conc + l.vad_conc)
-                OVER (PARTITION BY l.cod_pred, l.nro_seq, l.cod_conc) AS DECIMAL(38,6)) AS valor_total,
-           CAST(round(l.total_concp, 0) - l.total_concp AS DECIMAL(38,6)) AS decimale_ajustar
-    FROM factura_cab h
-    JOIN factura_det l ON l.cod_pred = h.cod_pred AND l.cod_peri = h.cod_peri
-    WHERE h.cod_peri = {_P} AND h.estado = 'A' AND l.cod_conc = 77
-      AND h.cod_pred IN (SELECT cod_pred FROM predios_cohorte)
-),
-plan AS (
-    SELECT s.cod_sfav, s.cod_pred, s.valor, s.valor_apl, s.pend_x_aplicar,
-           g.nro_seq, g.descripcion, g.total_concp,
-           CASE WHEN s.pend_x_aplicar = 0 AND s.valor_apl IS NOT NULL THEN '{ADJUST}'
-                WHEN s.pend_x_aplicar <> 0 AND s.pend_x_aplicar % 1 <> 0 THEN '{TRUNCATE}'
-           END AS accion_realizar,
-           CAST(CASE WHEN s.pend_x_aplicar = 0 AND s.valor_apl IS NOT NULL THEN g.decimale_ajustar ELSE 0 END
-                AS DECIMAL(38,6)) AS factura_det_ajuste,
-           CAST(CASE WHEN s.pend_x_aplicar <> 0 AND s.pend_x_aplicar % 1 <> 0 THEN s.pend_x_aplicar % 1 ELSE 0 END
-                AS DECIMAL(38,6)) AS saldo_favor_cab_decimal,
-           CAST(g.vad_conc + g.decimale_ajustar AS DECIMAL(38,6)) AS nuevo_valod_ajuste,
-           g.vad_conc AS gap_vad_conc
-    FROM sfv s LEFT JOIN gap g ON g.cod_pred = s.cod_pred
-)"""
-
 STATE_CTES = f"""
 props AS (SELECT DISTINCT cod_pred FROM plan WHERE accion_realizar = '{ADJUST}'),
 first_active AS (
@@ -135,23 +100,7 @@ new_credits AS (
     LEFT JOIN truncations t ON t.cod_sfav = c.cod_sfav AND t.cod_pred = c.cod_pred
 )"""
 
-ALL_CTES = "WITH RECURSIVE" + PLAN_CTES + "," + STATE_CTES + "," + FOLD_CTES
-
-PLAN_COLUMNS_SQL = (
-    "cod_sfav, cod_pred, valor, valor_apl, pend_x_aplicar, nro_seq, descripcion, total_concp, "
-    "accion_realizar, factura_det_ajuste, saldo_favor_cab_decimal, nuevo_valod_ajuste"
-)
-
-PENDING_CREDIT_SQL = f"WITH {PLAN_CTES} SELECT * FROM sfv"
-
-INVOICE_ROUNDING_GAP_SQL = f"WITH {PLAN_CTES} SELECT * FROM gap"
-
-ADJUSTMENT_PLAN_SQL = f"WITH {PLAN_CTES} SELECT {PLAN_COLUMNS_SQL} FROM plan"
-
-PLAN_WITHOUT_ACTION_SQL = (
-    f"WITH {PLAN_CTES} SELECT cod_sfav, cod_pred, valor, valor_apl, pend_x_aplicar "
-    "FROM plan WHERE accion_realizar IS NULL"
-)
+ALL_CTES = "WITH RECURSIVE" + STATE_CTES + "," + FOLD_CTES
 
 TRUNCATED_CREDITS_SQL = f"{ALL_CTES} SELECT cod_sfav, cod_pred, valor, motivo FROM new_credits"
 
@@ -159,7 +108,7 @@ TRUNCATED_CREDIT_READBACK_SQL = (
     f"{ALL_CTES} SELECT cod_sfav, cod_pred, valor FROM new_credits WHERE matched"
 )
 
-CREDIT_BALANCE_AFTER_TRUNCATION_SQL = f"""WITH {PLAN_CTES},
+CREDIT_BALANCE_AFTER_TRUNCATION_SQL = f"""WITH
 truncated AS (
     SELECT DISTINCT cod_sfav, cod_pred, valor, valor_apl, pend_x_aplicar,
            CAST(pend_x_aplicar - pend_x_aplicar % 1 AS DECIMAL(20,6)) AS valor_nuevo
@@ -234,7 +183,7 @@ BILLING_ROUNDING_ADJUSTMENT_SQL = f"""{ALL_CTES}
 SELECT * FROM ({CELLS_SELECT}) cells
 WHERE NOT EXISTS (SELECT 1 FROM plan WHERE accion_realizar IS NULL)"""
 
-BILLING_RUN_SUMMARY_SQL = f"""WITH {PLAN_CTES}
+BILLING_RUN_SUMMARY_SQL = f"""
 SELECT accion_realizar, count(*) AS filas, count(DISTINCT cod_sfav) AS creditos,
        count(DISTINCT cod_pred) AS predios,
        CAST(sum(pend_x_aplicar) AS DECIMAL(38,6)) AS suma_pendiente,
@@ -344,11 +293,8 @@ SELECT f.cod_pred, f.nro_seq, f.n_pasos, f.vad_conc_77,
        OR (p.has_null AND p.n_distinct > 0 AND f.tiene_ajuste) AS orden_importa
 FROM folded f LEFT JOIN per_prop p ON p.cod_pred = f.cod_pred"""
 
-BILLING_SQL: dict[str, str] = {
-    "pending_credit": PENDING_CREDIT_SQL,
-    "invoice_rounding_gap": INVOICE_ROUNDING_GAP_SQL,
-    "adjustment_plan": ADJUSTMENT_PLAN_SQL,
-    "plan_without_action": PLAN_WITHOUT_ACTION_SQL,
+#: Over the billing tables and the view ``plan``.
+PLAN_SQL: dict[str, str] = {
     "truncated_credits": TRUNCATED_CREDITS_SQL,
     "truncated_credit_readback": TRUNCATED_CREDIT_READBACK_SQL,
     "credit_balance_after_truncation": CREDIT_BALANCE_AFTER_TRUNCATION_SQL,
@@ -363,6 +309,10 @@ BILLING_SQL: dict[str, str] = {
     "adjustment_reference_order": ADJUSTMENT_REFERENCE_ORDER_SQL,
     "billing_run_summary": BILLING_RUN_SUMMARY_SQL,
     "adjustment_anomaly_flags": ADJUSTMENT_ANOMALY_FLAGS_SQL,
+}
+
+#: Over the billing tables alone.
+BILLING_SQL: dict[str, str] = {
     "cohort_check": COHORT_CHECK_SQL,
     "orphan_credit_applications": ORPHAN_CREDIT_APPLICATIONS_SQL,
     "reason_text_variants": REASON_TEXT_VARIANTS_SQL,

@@ -9,7 +9,6 @@ shared work folder and reused, as a real target would be.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +45,17 @@ def _schedules(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "progvehiculos")
 
 
-_TARGETS: dict[tuple[str, str], str] = {}
+_TARGETS: dict[tuple, str] = {}
 
 
 def calendar_target(spark: SparkSession, root: str) -> str:
-    """Folder of the calendar-wide backfill of ``root``'s events, written once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(table_path(root, "eventos")))
+    """Folder of the calendar-wide backfill of ``root``'s events.
+
+    It is written once per application and again whenever the source's files change.
+    """
+    files = _events(spark, root).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+    key = (spark.sparkContext.applicationId, table_path(root, "eventos"), *state)
     if key not in _TARGETS:
         path = new_work_dir(spark, "eventos_particionado")
         part.backfill(_events(spark, root), path, CALENDAR.start, CALENDAR.end)
@@ -209,12 +213,16 @@ def cut_over_tables(spark: SparkSession, root: str) -> DataFrame:
 def rejection_rules(events: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each event with the array of every rule it breaks, orphan and routing included.
 
-    The schedule lookup is a left join on the schedule id; NULL ids never
-    match and break nothing. Rule names are those of the constraint check plus
+    Only rows with a schedule id are joined to the schedules; the many without one
+    break nothing and stay out of the shuffle. Rule names are those of the constraint check plus
     ``orphan:idprogramacion`` and ``unroutable``.
     """
     known = schedules.select("idprogramacion").distinct().withColumn("_known", F.lit(True))
-    joined = events.join(known, "idprogramacion", "left")
+    joined = (
+        events.where("idprogramacion IS NOT NULL")
+        .join(known, "idprogramacion", "left")
+        .unionByName(events.where("idprogramacion IS NULL").withColumn("_known", F.lit(None).cast("boolean")))
+    )
     orphan = F.col("idprogramacion").isNotNull() & F.col("_known").isNull()
     routable = F.coalesce(CALENDAR.holds(F.col("fecha_insercion")), F.lit(False))
     extra = F.filter(

@@ -13,12 +13,16 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 from tally.plans import billing, migration, streams
+from tally.plans.billing_sql import PLAN_SQL
 from tally.plans.migration_sql import (
     DAILY_LOAD_LOG_COUNTS_SQL,
     EVENT_COLUMN_STATISTICS_EXACT_SQL,
     SINGLE_MONTH_BACKFILL_COUNTS_SQL,
 )
 from tally.plans.oracle_sql import ORACLE_SQL
+from tally.sources.tables import BillingTables
+
+STATEMENTS = {**ORACLE_SQL, **PLAN_SQL}
 
 QUERIES = {
     "pending_credit": billing.pending_credit,
@@ -73,15 +77,26 @@ SCALES = ("odd", "sf0.001")
 
 
 @pytest.fixture(scope="module")
-def connections(data_dir):
-    return {scale: duck(str(data_dir / scale)) for scale in SCALES}
+def connections(spark, data_dir, tmp_path_factory):
+    """The tables of each scale, and the plan that later steps start from as a view.
+
+    The plan's own rules are tested on hand-worked rows in ``test_billing_rules``.
+    """
+    found = {}
+    for scale in SCALES:
+        root = str(data_dir / scale)
+        found[scale] = duck(root)
+        stored = str(tmp_path_factory.mktemp(scale) / "plan")
+        billing.build_plan(BillingTables.load(spark, root)).detail.write.parquet(stored)
+        found[scale].execute(f"CREATE VIEW plan AS SELECT * FROM read_parquet('{stored}/*.parquet')")
+    return found
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n in ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n in STATEMENTS))
 def test_query_matches_sql(spark, data_dir, connections, scale, name):
     df = QUERIES[name](spark, str(data_dir / scale))
-    names, expected = rows_of_duck(connections[scale], ORACLE_SQL[name])
+    names, expected = rows_of_duck(connections[scale], STATEMENTS[name])
     assert df.columns == names
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem

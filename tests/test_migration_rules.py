@@ -206,6 +206,18 @@ def test_backfill_replaces_whole_days_and_reruns_give_the_same_target(spark, scr
             part.backfill(src, path, *bad)
 
 
+def test_backfill_empties_days_that_the_source_no_longer_has(spark, scratch):
+    src = frame(spark, [event(idevento=i, fecha_insercion=dt.datetime(2025, 9, i)) for i in (2, 3, 4, 5)])
+    path = f"{scratch}/target"
+    part.backfill(src, path, "2025-09-01", "2025-09-10")
+    batches = part.backfill(src.where("idevento <> 4"), path, "2025-09-03", "2025-09-05")
+    assert _days(spark, path) == {dt.date(2025, 9, d): 1 for d in (2, 3, 5)}
+    log = {r["dia"]: r["filas"] for r in part.load_log(spark, path, batches).collect()}
+    assert log == {dt.date(2025, 9, 3): 1, dt.date(2025, 9, 4): 0}
+    part.backfill(src, path, "2025-09-03", "2025-09-05")
+    assert _days(spark, path) == {dt.date(2025, 9, d): 1 for d in (2, 3, 4, 5)}
+
+
 def test_range_read_prunes_day_partitions(spark, scratch):
     rows = [event(idevento=i, fecha_insercion=dt.datetime(2025, 9, 1) + dt.timedelta(hours=6 * i)) for i in range(40)]
     path = f"{scratch}/target"
