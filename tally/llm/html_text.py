@@ -50,6 +50,12 @@ ASIDE = frozenset(
     "subscribe signup login search share sharing social related recommended comment comments disqus respond replies "
     "pagination pager copyright widget".split()
 )
+#: Elements of mere layout. They hold main text on one site and menus on the next, so
+#: only their class names count.
+LAYOUT = frozenset(
+    "html body div section p center table thead tbody tfoot tr td th ul ol li dl dt dd h1 h2 h3 h4 h5 h6 "
+    "blockquote pre figure figcaption address hgroup fieldset details summary".split()
+)
 #: Weight of a word or tag whose surroundings say nothing.
 WORD, TAG = 1.0, -0.5
 #: A block that is no content costs at most this, so that text may go on behind it.
@@ -60,7 +66,7 @@ PRIOR = 50
 
 def _features(name: str, attributes: str) -> tuple[str, ...]:
     """What an element says about the text in it: its name and its class names."""
-    found = {name}
+    found = {name} - LAYOUT
     for values in _NAMES.findall(attributes):
         found.update(_WORD_PARTS.findall("".join(values).lower()))
     return tuple(found)

@@ -18,7 +18,7 @@ PIECES, PIECE = 96, 400
 #: Symbols parsed side by side; a longer text is parsed in stretches of this length.
 STRETCH = 256
 
-_ENDS = np.uint32(1 << 31)
+_NEW = np.uint32(1 << 31)
 
 
 def symbols(data: np.ndarray) -> np.ndarray:
@@ -65,8 +65,9 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 class Languages:
     """Suffix automata of labelled text, one per language, in one table.
 
-    An entry holds the next state for a state and symbol. Where a phrase can't go on,
-    the entry is marked and leads to where the next phrase stands after that symbol.
+    An entry holds the next state for a state and symbol. Where a symbol begins a new
+    phrase, the entry is marked. Behind each automaton stands one more state, from which
+    every symbol does; texts begin there, and symbols that a language lacks lead there.
     """
 
     def __init__(self, samples: dict[str, list[bytes]]):
@@ -78,19 +79,20 @@ class Languages:
         #: Two more columns: symbols that no language has, and the end of a stretch.
         self.width = len(used) + 2
         self.bits = np.array([np.log2(len(t) + 2) for t in texts])
-        tables, self.roots = [], []
+        tables, self.starts = [], []
         for text in texts:
             states = suffix_automaton(text)
             root = sum(len(t) for t in tables)
-            self.roots.append(root)
-            start = np.full(self.width, root, np.uint32) | _ENDS
+            fresh = root + len(states)
+            self.starts.append(fresh)
+            start = np.full(self.width, fresh, np.uint32) | _NEW
             for symbol, state in states[0].items():
-                start[self.column[symbol]] = np.uint32(root + state) | _ENDS
-            table = np.tile(start, (len(states), 1))
+                start[self.column[symbol]] = np.uint32(root + state) | _NEW
+            table = np.tile(start, (len(states) + 1, 1))
             at = np.repeat(np.arange(len(states)), [len(s) for s in states])
             step = np.array([(self.column[c], t) for s in states for c, t in s.items()], np.int64).reshape(-1, 2)
             table[at, step[:, 0]] = (root + step[:, 1]).astype(np.uint32)
-            table[:, -1] = root
+            table[:, -1] = fresh
             tables.append(table)
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.uint32)
 
@@ -108,14 +110,14 @@ class Languages:
         steps = np.ascontiguousarray(np.concatenate(lanes).T) if lanes else np.zeros((0, 0), np.uint8)
         text = np.concatenate(text or [np.zeros(0, int)])
         costs = np.zeros((len(texts), len(self.names)))
-        for k, root in enumerate(self.roots):
-            state = np.full(steps.shape[1], root, np.uint32)
+        for k, start in enumerate(self.starts):
+            state = np.full(steps.shape[1], start, np.uint32)
             phrases = np.zeros(steps.shape[1], np.uint32)
             for symbol in steps:
                 entry = self.table[state.astype(np.int64) * self.width + symbol]
                 phrases += entry >> np.uint32(31)
-                state = entry & ~_ENDS
-            costs[:, k] = np.bincount(text, weights=phrases + 1.0, minlength=len(texts)) * self.bits[k]
+                state = entry & ~_NEW
+            costs[:, k] = np.bincount(text, weights=phrases, minlength=len(texts)) * self.bits[k]
         return costs / np.maximum(lengths, 1)[:, None]
 
 
