@@ -140,7 +140,8 @@ def _mismatched_months(spark: SparkSession, old: str, new: str, ts: str) -> int:
     return recon.where(F.col("diferencia") != 0).count()
 
 
-def _swap(spark: SparkSession, names: CutOverNames) -> None:
+def swap_names(spark: SparkSession, names: CutOverNames) -> None:
+    """Make the live table the backup and the staged one live; undone if the second step fails."""
     _rename(spark, names.live, names.backup)
     try:
         _rename(spark, names.staged, names.live)
@@ -160,7 +161,7 @@ def cut_over(spark: SparkSession, names: CutOverNames, ts: str = ARRIVAL) -> Dat
     mismatched = _mismatched_months(spark, names.live, names.staged, ts)
     if mismatched:
         return _result(spark, names, False, mismatched)
-    _swap(spark, names)
+    swap_names(spark, names)
     return _result(spark, names, True, 0)
 
 

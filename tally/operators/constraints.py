@@ -106,8 +106,8 @@ def apply_defaults(df: DataFrame, load_time, spec: Sequence[TargetColumn] = EVEN
 
     ``indicegeocerca`` becomes 0 and ``fecha_insercion`` one load time shared
     by every row of the run (taken once by the caller, passed as a literal).
-    A column present with NULL values stays NULL. The result is conformed to
-    the target's order and types.
+    A column present with NULL values stays NULL. Columns come in the target's order
+    with the values and types they have, so values that do not fit the target can still be found.
     """
     present = set(df.columns)
     fills = {}
@@ -117,7 +117,7 @@ def apply_defaults(df: DataFrame, load_time, spec: Sequence[TargetColumn] = EVEN
     for name in DEFAULT_LOAD_TIME_COLUMNS:
         if name not in present:
             fills[name] = ts_literal(load_time)
-    return conform_schema(df.withColumns(fills) if fills else df, spec)
+    return (df.withColumns(fills) if fills else df).select(*[c.name for c in spec])
 
 
 def assign_ids(

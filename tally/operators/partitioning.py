@@ -9,11 +9,13 @@ never duplicates rows and days outside the range keep their content.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tally.functions.timecols import (
     in_half_open,
@@ -230,12 +232,12 @@ def day_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
-def _days(df: DataFrame) -> set[tuple[dt.date, dt.date]]:
-    return {(r["mes"], r["dia"]) for r in df.select("mes", "dia").distinct().collect()}
+def _days(df: DataFrame) -> set[dt.date]:
+    return {r["dia"] for r in df.select("dia").distinct().collect()}
 
 
-def loaded_days(spark: SparkSession, target_path: str, start: dt.date, end: dt.date) -> set[tuple[dt.date, dt.date]]:
-    """Month and day of the days in ``[start, end)`` that hold rows; none before the first load."""
+def loaded_days(spark: SparkSession, target_path: str, start: dt.date, end: dt.date) -> set[dt.date]:
+    """Days in ``[start, end)`` that hold rows; none before the first load."""
     try:
         target = read_target(spark, target_path)
     except AnalysisException as error:
@@ -245,6 +247,14 @@ def loaded_days(spark: SparkSession, target_path: str, start: dt.date, end: dt.d
     return _days(target.where((F.col("dia") >= F.lit(start)) & (F.col("dia") < F.lit(end))))
 
 
+def empty_days(spark: SparkSession, target_path: str, days: Iterable[dt.date]) -> None:
+    """Overwrite days of the target with no rows."""
+    stored = T.StructType([f for f in PARTITIONED_EVENTS.fields if f.name not in ("mes", "dia")])
+    nothing = spark.createDataFrame([], stored).coalesce(1)
+    for day in sorted(days):
+        nothing.write.mode("overwrite").parquet(f"{target_path}/mes={day.replace(day=1)}/dia={day}")
+
+
 def replace_range(rows: DataFrame, target_path: str, start: dt.date, end: dt.date, max_records_per_file: int | None = None) -> None:
     """Write the rows of ``[start, end)``; days that hold rows but get none become empty.
 
@@ -253,9 +263,8 @@ def replace_range(rows: DataFrame, target_path: str, start: dt.date, end: dt.dat
     """
     before = loaded_days(rows.sparkSession, target_path, start, end)
     write_days(rows, target_path, max_records_per_file)
-    for month, day in sorted(before - _days(rows) if before else ()):
-        nothing = rows.where("false").drop("mes", "dia").coalesce(1)
-        nothing.write.mode("overwrite").parquet(f"{target_path}/mes={month}/dia={day}")
+    if before:
+        empty_days(rows.sparkSession, target_path, before - _days(rows))
 
 
 @dataclass(frozen=True)
@@ -371,6 +380,7 @@ __all__ = [
     "check_day_range",
     "daily_counts",
     "day_calendar",
+    "empty_days",
     "layout_violations",
     "load_log",
     "month_calendar",

@@ -19,6 +19,7 @@ from tally.operators import catalog as cat
 from tally.operators import constraints as cons
 from tally.operators import event_checks as checks
 from tally.operators import partitioning as part
+from tally.operators.target_care import archive_months
 from tally.sources.tables import (
     EVENT_COLUMNS,
     PARTITIONED_EVENTS,
@@ -30,9 +31,11 @@ from tally.sources.workdir import new_work_dir
 
 CALENDAR = part.Calendar()
 # The hand-run copy of the original job loaded September 2025 day by day.
-SINGLE_MONTH = (dt.date(2025, 9, 1), dt.date(2025, 10, 1))
+SINGLE_MONTH = dt.date(2025, 9, 1)
 # The original control query counted February 2025 before the move.
 SAMPLE_RANGE = (dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1))
+# Months before this one leave the live target.
+ARCHIVE_BEFORE = dt.date(2025, 1, 1)
 
 ID_COLUMNS = ("idevento", "idvehiculo", "fecha_insercion")
 
@@ -81,9 +84,9 @@ def event_total_count(spark: SparkSession, root: str) -> DataFrame:
     return part.total_count(_events(spark, root))
 
 
-def monthly_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per arrival month over the whole event table."""
-    return part.monthly_counts(_events(spark, root))
+def monthly_event_counts(spark: SparkSession, root: str, desde=None, hasta=None) -> DataFrame:
+    """Rows per arrival month, of the whole event table or of arrivals in ``[desde, hasta)``."""
+    return part.monthly_counts(_events(spark, root), lo=desde, hi=hasta)
 
 
 def event_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -136,34 +139,50 @@ def event_schedule_orphans(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
-def event_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the whole calendar into a fresh target and read it back."""
+def event_backfill(spark: SparkSession, root: str, desde=CALENDAR.start, hasta=CALENDAR.end) -> DataFrame:
+    """Backfill whole arrival days ``[desde, hasta)`` into a fresh target and read them back."""
     path = new_work_dir(spark, "event_backfill")
-    part.backfill(_events(spark, root), path, CALENDAR.start, CALENDAR.end)
-    return part.read_range(spark, path, CALENDAR.start, CALENDAR.end)
+    part.backfill(_events(spark, root), path, desde, hasta)
+    return part.read_range(spark, path, desde, hasta)
 
 
-def _backfill_with_log(spark: SparkSession, root: str, start, end) -> DataFrame:
+def event_backfill_by_event_time(
+    spark: SparkSession, root: str, desde=CALENDAR.start, hasta=CALENDAR.end
+) -> DataFrame:
+    """Backfill whole days of event time into a target partitioned by it, for teams that read by event time.
+
+    A row belongs to the day it happened, however late it arrived.
+    """
+    path = new_work_dir(spark, "event_backfill_by_event_time")
+    part.backfill(_events(spark, root), path, desde, hasta, ts="fecha")
+    return part.read_range(spark, path, desde, hasta, ts="fecha")
+
+
+def daily_load_log(spark: SparkSession, root: str, desde=CALENDAR.start, hasta=CALENDAR.end) -> DataFrame:
+    """Load log of a backfill of ``[desde, hasta)``: rows per day, empty days included."""
     path = new_work_dir(spark, "event_backfill")
-    batches = part.backfill(_events(spark, root), path, start, end)
+    batches = part.backfill(_events(spark, root), path, desde, hasta)
     log = part.load_log(spark, path, batches)
     log.write.mode("append").parquet(f"{path}_load_log")
     return spark.read.parquet(f"{path}_load_log")
 
 
-def daily_load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Load log of a calendar-wide backfill: rows per day, empty days included."""
-    return _backfill_with_log(spark, root, CALENDAR.start, CALENDAR.end)
+def single_month_backfill(spark: SparkSession, root: str, mes: dt.date = SINGLE_MONTH) -> DataFrame:
+    """One arrival month, given by its first day, loaded into its day partitions, with the day log."""
+    return daily_load_log(spark, root, mes, (mes + dt.timedelta(days=31)).replace(day=1))
 
 
-def single_month_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The hand-run copy: September 2025 loaded into its day partitions, with the day log."""
-    return _backfill_with_log(spark, root, *SINGLE_MONTH)
+def event_range_read(spark: SparkSession, root: str, desde=SAMPLE_RANGE[0], hasta=SAMPLE_RANGE[1]) -> DataFrame:
+    """Arrivals in ``[desde, hasta)`` read back from the target, touching only their day partitions."""
+    return part.read_range(spark, calendar_target(spark, root), desde, hasta)
 
 
-def event_range_read(spark: SparkSession, root: str) -> DataFrame:
-    """February 2025 read back from the target, touching only its day partitions."""
-    return part.read_range(spark, calendar_target(spark, root), *SAMPLE_RANGE)
+def event_month_archive(spark: SparkSession, root: str, limite: dt.date = ARCHIVE_BEFORE) -> DataFrame:
+    """Load the calendar, then move the months before ``limite`` into an archive; rows per month and side."""
+    work = new_work_dir(spark, "event_month_archive")
+    live = f"{work}/eventos_particionado"
+    part.backfill(_events(spark, root), live, CALENDAR.start, CALENDAR.end)
+    return archive_months(spark, live, f"{work}/archivo", limite)
 
 
 def partition_layout_check(spark: SparkSession, root: str) -> DataFrame:

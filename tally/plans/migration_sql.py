@@ -239,6 +239,21 @@ def _column_statistics() -> str:
 # the job's distinct counts are estimates within 5 % of these.
 EVENT_COLUMN_STATISTICS_EXACT_SQL = _column_statistics()
 
+EVENT_BACKFILL_BY_EVENT_TIME_SQL = f"""
+SELECT {TARGET_COLUMNS}, CAST(date_trunc('month', fecha) AS DATE) AS mes, CAST(fecha AS DATE) AS dia
+FROM eventos WHERE {VALID} AND fecha >= {_LO} AND fecha < {_HI}"""
+
+EVENT_MONTH_ARCHIVE_SQL = f"""
+SELECT strftime(mes, '%Y-%m') AS mes, count(*) AS filas,
+       count(*) FILTER (mes >= DATE '2025-01-01') AS en_vivo, count(*) FILTER (mes < DATE '2025-01-01') AS en_archivo
+FROM ({TARGET_ROWS}) t GROUP BY t.mes"""
+
+VEHICLE_LAST_POSITION_SQL = f"""
+SELECT idvehiculo, fecha, fecha_insercion, idevento, CAST(xpos AS DECIMAL(16,8)) AS xpos, CAST(ypos AS DECIMAL(16,8)) AS ypos
+FROM eventos WHERE {VALID} AND xpos IS NOT NULL AND ypos IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY idvehiculo ORDER BY fecha DESC, fecha_insercion DESC,
+                           idevento DESC NULLS LAST, xpos DESC, ypos DESC) = 1"""
+
 MIGRATION_SQL: dict[str, str] = {
     "event_total_count": EVENT_TOTAL_COUNT_SQL,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS_SQL,
@@ -252,6 +267,9 @@ MIGRATION_SQL: dict[str, str] = {
     "conform_event_schema": CONFORM_EVENT_SCHEMA_SQL,
     "event_schedule_orphans": EVENT_SCHEDULE_ORPHANS_SQL,
     "event_backfill": EVENT_BACKFILL_SQL,
+    "event_backfill_by_event_time": EVENT_BACKFILL_BY_EVENT_TIME_SQL,
+    "event_month_archive": EVENT_MONTH_ARCHIVE_SQL,
+    "vehicle_last_position_stream": VEHICLE_LAST_POSITION_SQL,
     "event_catch_up_stream": EVENT_BACKFILL_SQL,
     "event_range_read": EVENT_RANGE_READ_SQL,
     "partition_layout_check": PARTITION_LAYOUT_CHECK_SQL,

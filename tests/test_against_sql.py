@@ -61,6 +61,8 @@ QUERIES = {
     "conform_event_schema": migration.conform_event_schema,
     "event_schedule_orphans": migration.event_schedule_orphans,
     "event_backfill": migration.event_backfill,
+    "event_backfill_by_event_time": migration.event_backfill_by_event_time,
+    "event_month_archive": migration.event_month_archive,
     "event_range_read": migration.event_range_read,
     "partition_layout_check": migration.partition_layout_check,
     "target_monthly_counts": migration.target_monthly_counts,
@@ -71,6 +73,7 @@ QUERIES = {
     "event_migration_with_quarantine": migration.event_migration_with_quarantine,
     "event_arrival_counts_stream": streams.event_arrival_counts_stream,
     "event_catch_up_stream": streams.event_catch_up_stream,
+    "vehicle_last_position_stream": streams.vehicle_last_position_stream,
 }
 
 SCALES = ("odd", "sf0.001")

@@ -9,8 +9,8 @@ import datetime as dt
 
 from test_migration_rules import event, frame
 
-from tally.operators.partitioning import read_target
-from tally.streaming.events import arrival_counts_stream, catch_up_stream, latest_arrival_counts
+from tally.operators.partitioning import backfill, read_target
+from tally.streaming.events import append_once, arrival_counts_stream, catch_up_stream, latest_arrival_counts
 
 
 def _arrive(spark, source, rows):
@@ -56,3 +56,29 @@ def test_catch_up_takes_each_new_file_once_across_restarts(spark, scratch):
     assert sorted(r["idevento"] for r in rows) == [1, 1, 3]
     # A late event sits in its arrival day, not its event day.
     assert [r["dia"] for r in rows if r["idevento"] == 3] == [dt.date(2025, 9, 4)]
+
+
+def test_stream_and_backfill_share_a_target(spark, scratch):
+    history, source, target, ckpt = (f"{scratch}/{n}" for n in ("history", "eventos", "target", "ckpt"))
+    day = dt.datetime(2025, 9, 3, 8, 0, 0)
+    _arrive(spark, history, [event(idevento=1, fecha_insercion=day)])
+    backfill(spark.read.parquet(history), target, dt.date(2025, 9, 1), dt.date(2025, 10, 1))
+    _arrive(spark, source, [event(idevento=2, fecha_insercion=day)])
+    catch_up_stream(spark, source, target, ckpt).awaitTermination()
+    _arrive(spark, source, [event(idevento=3, fecha_insercion=day + dt.timedelta(days=40))])
+    catch_up_stream(spark, source, target, ckpt).awaitTermination()
+    assert sorted(r["idevento"] for r in read_target(spark, target).collect()) == [1, 2, 3]
+    # A reload replaces the days of its range whole and leaves the others alone.
+    backfill(spark.read.parquet(history), target, dt.date(2025, 9, 1), dt.date(2025, 10, 1))
+    assert sorted(r["idevento"] for r in read_target(spark, target).collect()) == [1, 3]
+
+
+def test_replayed_batch_appends_only_what_its_first_attempt_did_not_store(spark, scratch):
+    day = dt.date(2025, 9, 3)
+    rows = spark.createDataFrame([(i, None, day.replace(day=1), day) for i in (1, 1, 2, 3)], "idevento long, evento string, mes date, dia date")
+    append_once(rows.where("idevento = 2"), f"{scratch}/t", "other", True)
+    # The first attempt stopped after storing one copy of 1 and the 3.
+    append_once(rows.where("idevento <> 2").dropDuplicates(["idevento"]), f"{scratch}/t", "batch", True)
+    for _ in range(2):
+        append_once(rows, f"{scratch}/t", "batch", True)
+        assert sorted(r["idevento"] for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 1, 2, 2, 3]
