@@ -59,11 +59,11 @@ class NoActionRowsError(RuntimeError):
 
 
 def pending_credit(
-    credits: DataFrame, applications: DataFrame, cohort: DataFrame, reason: str
+    credits: DataFrame, applications: DataFrame, cohort: DataFrame | None, reason: str
 ) -> DataFrame:
     """Applied and pending amounts per selected compensation credit.
 
-    Selected credits belong to a cohort property and carry exactly ``reason``.
+    Selected credits belong to a cohort property (without a cohort, to any) and carry exactly ``reason``.
     Each credit is paired with each of its applications (or one empty one);
     ``pend_x_aplicar`` sums ``round(valor - coalesce(valor_apl, 0), 2)`` over
     the pairs, so a credit used in ``n`` parts counts its face value ``n``
@@ -71,12 +71,10 @@ def pending_credit(
     """
     key = ["cod_sfav", "cod_pred", "valor"]
     # Selected credits, one row per distinct credit with its number of copies.
-    selected = (
-        credits.where(F.col("motivo") == F.lit(reason))
-        .join(cohort.select("cod_pred"), "cod_pred", "left_semi")
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    chosen = credits.where((F.col("motivo") == F.lit(reason)) & F.col("cod_pred").isNotNull())
+    if cohort is not None:
+        chosen = chosen.join(cohort.select("cod_pred"), "cod_pred", "left_semi")
+    selected = chosen.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
     # Credits with applications: an inner join, which adaptive execution can
     # split on either side when one credit carries a large share of the
     # applications, with the sums combined map-side.
@@ -241,6 +239,24 @@ def plan_without_action(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("accion_realizar").isNull()).select(*PENDING_COLUMNS)
 
 
+def cohort_readiness(credits: DataFrame, applications: DataFrame, reason: str) -> DataFrame:
+    """Per property with selected credits, their number by action; ``lista`` when none lacks an action."""
+    pend = F.col("pend_x_aplicar")
+    adjust = F.coalesce(_is_adjust(pend, F.col("valor_apl")), F.lit(False))
+    truncate = F.coalesce(_is_truncate(pend), F.lit(False))
+    return (
+        pending_credit(credits, applications, None, reason)
+        .groupBy("cod_pred")
+        .agg(
+            F.count(F.lit(1)).alias("creditos"),
+            F.count_if(adjust).alias("a_ajustar"),
+            F.count_if(truncate).alias("a_truncar"),
+            F.count_if(~adjust & ~truncate).alias("sin_accion"),
+        )
+        .withColumn("lista", F.col("sin_accion") == 0)
+    )
+
+
 def require_actionable(plan: DataFrame, on_no_action: str = "error") -> DataFrame:
     """Stop the run on rows without action, or leave them out in ``"skip"`` mode.
 
@@ -869,32 +885,94 @@ def billing_cells(
     )
 
 
-def order_sensitivity(plan: DataFrame, folded: DataFrame) -> DataFrame:
+def invoice_balance(headers: DataFrame, lines: DataFrame, invoices: DataFrame, small: bool | None = None) -> DataFrame:
+    """Total, sum of all line amounts (NULL as 0) and their difference for each of ``invoices``.
+
+    ``invoices`` holds distinct ``cod_pred``, ``cod_peri`` and ``nro_seq``. An invoice without lines sums to 0.
+    """
+    key = ["cod_pred", "cod_peri", "nro_seq"]
+    wanted = small_side(invoices, small)
+    amount = sum((F.coalesce(F.col(c), F.lit(0)) for c in ("vsf_conc", "vad_conc")), F.coalesce("total_concp", F.lit(0)))
+    sums = lines.join(wanted, key, "left_semi").groupBy(*key).agg(F.sum(amount).alias("_sum"))
+    totals = headers.join(wanted, key, "left_semi").groupBy(*key).agg(F.min("total").alias("_total"))
+    total, summed = wide(F.col("_total")), wide(F.coalesce(F.col("_sum"), F.lit(0)))
+    return totals.join(sums, key, "left").select(
+        "cod_pred", "nro_seq", total.alias("total"), summed.alias("suma"), wide(total - summed).alias("descuadre")
+    )
+
+
+def order_sensitivity(plan: DataFrame, state: DataFrame, folded: DataFrame) -> DataFrame:
     """How much of each adjusted property's result depends on the order of its adjust rows.
 
     The original job walked its rows sorted only by action, so among one
-    property's adjust rows any order could come first, and the credit line kept
-    whatever the last row wrote. Per property this reports the value written
-    under this library's fixed order next to every value the last row could
+    property's adjust rows any order could come first. Per property this reports the credit-line
+    value written under this library's fixed order next to every value the last row could
     have left (``round(d, 2)`` of each adjust row, NULL counted as a value).
-    ``orden_importa`` is true when another order could leave a different
-    credit-line value, or a different rounding-line amount because a NULL
-    delta restarts it. One grouped aggregate over the plan with map-side
-    partial results, joined to the one-row-per-property fold.
+
+    ``orden_importa`` is false only when every order writes the same values:
+
+    * the credit line keeps the last row's value, so the rows must agree on it;
+    * the total and the rounding line start from a value ``v`` that may hold fractions of a cent. The
+      first row turns it into ``round(v + d, 2)``, every later one adds ``d`` rounded to cents. So
+      the difference of the two must be the same for every row;
+    * a half-cent tie rounds up while the running value is positive and down while it is
+      negative. No order can change the sign when ``v`` plus all negative rows stays positive, or ``v``
+      plus all positive rows stays negative. Otherwise a tie counts as a dependence, even if
+      its effects should cancel out;
+    * a NULL row restarts the rounding line and clears the total for good.
+
+    Properties without an active invoice get no value written, so order never matters there. Two
+    grouped aggregates with map-side partial results, joined to one row per property.
     """
-    r = round_half_away(F.col("nuevo_valod_ajuste"), 2)
+    d = F.col("nuevo_valod_ajuste")
+    r = round_half_away(d, 2)
+    start_total = F.col("_v_total")
+    start_line = F.coalesce(F.col("_v_line"), F.lit(MISSING_ROUNDING_DEFAULT).cast(WIDE_MONEY))
+    cent = F.lit(Decimal("0.01"))
+    starts = state.select("cod_pred", F.col("total").alias("_v_total"), F.col("ajuste_actual").alias("_v_line"))
+
+    half = F.lit(Decimal("0.5"))
+    to_cents = {"up": wide(F.floor(d * 100 + half) / 100), "down": wide(F.ceil(d * 100 - half) / 100)}
+
+    def shifts(start: Column, name: str) -> list[Column]:
+        """Whether the first row's rounding differs between rows, for either direction of ties."""
+        first = {k: round_half_away(start + d, 2) - later for k, later in to_cents.items()}
+        return [(F.min(c) != F.max(c)).alias(f"_{name}_{k}") for k, c in first.items()]
+
     per_prop = (
         plan.where(F.col("accion_realizar") == F.lit(ADJUST))
+        .join(starts, "cod_pred")
         .groupBy("cod_pred")
         .agg(
             F.countDistinct(r).alias("_distinct"),
-            F.max(F.col("nuevo_valod_ajuste").isNull().cast("int")).alias("_has_null"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.max(d.isNull().cast("int")).alias("_has_null"),
             F.min(r).alias("vad_conc_77_min"),
             F.max(r).alias("vad_conc_77_max"),
+            F.max(F.coalesce(is_half_cent_tie(d), F.lit(False))).alias("_tie"),
+            # Every row is widened by a cent, more than its rounding can move it.
+            F.sum(F.least(d - cent, F.lit(0))).alias("_down"),
+            F.sum(F.greatest(d + cent, F.lit(0))).alias("_up"),
+            F.first(start_total).alias("_start_total"),
+            F.first(start_line).alias("_start_line"),
+            *shifts(start_total, "total"),
+            *shifts(start_line, "line"),
         )
     )
     has_null = F.col("_has_null") == 1
     candidates = F.col("_distinct") + has_null.cast("bigint")
+
+    def moves(name: str) -> Column:
+        start = F.col(f"_start_{name}")
+        matters = (
+            F.when(start + F.col("_down") > cent, F.col(f"_{name}_up"))
+            .when(start + F.col("_up") < -cent, F.col(f"_{name}_down"))
+            .otherwise(F.col("_tie") | F.col(f"_{name}_up"))
+        )
+        return F.coalesce(matters & start.isNotNull(), F.lit(False))
+
+    line_written = F.coalesce(F.col("tiene_ajuste"), F.lit(False))
+    matters = (candidates > 1) | (~has_null & (moves("total") | (line_written & moves("line"))))
     return folded.join(per_prop, "cod_pred", "left").select(
         "cod_pred",
         "nro_seq",
@@ -904,8 +982,5 @@ def order_sensitivity(plan: DataFrame, folded: DataFrame) -> DataFrame:
         wide(F.col("vad_conc_77_min")).alias("vad_conc_77_min"),
         wide(F.col("vad_conc_77_max")).alias("vad_conc_77_max"),
         has_null.alias("puede_ser_nulo"),
-        (
-            (candidates > 1)
-            | (has_null & (F.col("_distinct") > 0) & F.coalesce(F.col("tiene_ajuste"), F.lit(False)))
-        ).alias("orden_importa"),
+        (F.col("nro_seq").isNotNull() & (F.col("_rows") > 1) & matters).alias("orden_importa"),
     )

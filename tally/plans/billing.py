@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ from pyspark.sql import types as T
 from tally.operators import billing as ops
 from tally.operators import billing_checks as checks
 from tally.operators.updates import fits_broadcast, small_side
-from tally.sources.tables import BillingTables
+from tally.sources.tables import BillingTables, read_table
 from tally.sources.workdir import new_work_dir
 
 # Reason text that marks a compensation credit, and the period the run adjusts.
 COMPENSATION_REASON = "Solicitud #480117 Carga valores compensación"
 BILLING_PERIOD = 202510
+# Periods that a run over several periods takes, in this order.
+BILLING_PERIODS = (202510, 202511, 202512)
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ def build_plan(
     return BillingPlan(tables, pending, gaps, detail, period)
 
 
-def _plan(spark: SparkSession, root: str) -> BillingPlan:
-    return build_plan(BillingTables.load(spark, root))
+def _plan(spark: SparkSession, root: str, reason: str, period: int) -> BillingPlan:
+    return build_plan(BillingTables.load(spark, root), reason, period)
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -68,7 +71,9 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stored_plan(spark: SparkSession, root: str, job: str) -> tuple[BillingPlan, str, bool]:
+def _stored_plan(
+    spark: SparkSession, root: str, job: str, reason: str, period: int
+) -> tuple[BillingPlan, str, bool]:
     """The plan written once under a fresh work folder and read back.
 
     Later stages (the fold, the keyed updates) branch from the plan several
@@ -76,7 +81,7 @@ def _stored_plan(spark: SparkSession, root: str, job: str) -> tuple[BillingPlan,
     folder and whether the change sets may be broadcast: each has at most one
     row per plan row, so one count of the stored plan proves it.
     """
-    p = _plan(spark, root)
+    p = _plan(spark, root, reason, period)
     out = new_work_dir(spark, job)
     detail = _write_read(spark, p.detail, f"{out}/_plan")
     return BillingPlan(p.tables, p.pending, p.gaps, detail, p.period), out, fits_broadcast(detail)
@@ -85,35 +90,45 @@ def _stored_plan(spark: SparkSession, root: str, job: str) -> tuple[BillingPlan,
 # ---------------------------------------------------------------- plan stages
 
 
-def pending_credit(spark: SparkSession, root: str) -> DataFrame:
+def pending_credit(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Applied and pending amount per selected compensation credit."""
-    return _plan(spark, root).pending
+    return _plan(spark, root, reason, period).pending
 
 
-def invoice_rounding_gap(spark: SparkSession, root: str) -> DataFrame:
+def invoice_rounding_gap(spark: SparkSession, root: str, period: int = BILLING_PERIOD) -> DataFrame:
     """Credit lines of cohort properties with an active period invoice, with their gap and line total."""
     t = BillingTables.load(spark, root)
-    return ops.invoice_rounding_gap(t.headers, t.lines, t.cohort, BILLING_PERIOD)
+    return ops.invoice_rounding_gap(t.headers, t.lines, t.cohort, period)
 
 
-def adjustment_plan(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_plan(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Each pending credit paired with its property's credit lines and its action."""
-    return _plan(spark, root).plan
+    return _plan(spark, root, reason, period).plan
 
 
-def plan_without_action(spark: SparkSession, root: str) -> DataFrame:
+def plan_without_action(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Plan rows with no action; a strict run refuses to write when any exist."""
-    return ops.plan_without_action(_plan(spark, root).detail)
+    return ops.plan_without_action(_plan(spark, root, reason, period).detail)
 
 
-def billing_run_summary(spark: SparkSession, root: str) -> DataFrame:
+def billing_run_summary(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Counts and sums of the plan per action, for sign-off."""
-    return checks.billing_run_summary(_plan(spark, root).plan)
+    return checks.billing_run_summary(_plan(spark, root, reason, period).plan)
 
 
-def adjustment_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_anomaly_flags(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Plan rows touched by the known quirks of the billing rules."""
-    p = _plan(spark, root)
+    p = _plan(spark, root, reason, period)
     return checks.adjustment_anomaly_flags(
         p.detail, p.tables.applications, p.tables.headers, p.state(), p.period
     )
@@ -122,15 +137,19 @@ def adjustment_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- credit truncation
 
 
-def truncated_credits(spark: SparkSession, root: str) -> DataFrame:
+def truncated_credits(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The credit table with truncated face values, written as a new table and read back."""
-    p, out, small = _stored_plan(spark, root, "truncated_credits")
+    p, out, small = _stored_plan(spark, root, "truncated_credits", reason, period)
     return _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail, small), f"{out}/saldo_favor_cab")
 
 
-def truncated_credit_readback(spark: SparkSession, root: str) -> DataFrame:
+def truncated_credit_readback(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The stored value of every credit the truncation changed, read from the written table."""
-    p, out, small = _stored_plan(spark, root, "truncated_credits")
+    p, out, small = _stored_plan(spark, root, "truncated_credits", reason, period)
     written = _write_read(spark, ops.truncate_credits(p.tables.credits, p.detail, small), f"{out}/saldo_favor_cab")
     changed = small_side(ops.credit_truncations(p.detail).select("cod_sfav", "cod_pred"), small)
     return written.join(changed, ["cod_sfav", "cod_pred"], "left_semi").select(
@@ -138,23 +157,29 @@ def truncated_credit_readback(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def credit_balance_after_truncation(spark: SparkSession, root: str) -> DataFrame:
+def credit_balance_after_truncation(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Per truncated credit, the pending amount before the run and the one it leaves."""
-    p = _plan(spark, root)
+    p = _plan(spark, root, reason, period)
     return ops.pending_after_truncation(p.tables.applications, p.detail)
 
 
 # --------------------------------------------------------- invoice adjustment
 
 
-def active_invoice_state(spark: SparkSession, root: str) -> DataFrame:
+def active_invoice_state(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Per property to adjust: the chosen active invoice and its rounding line."""
-    return _plan(spark, root).state()
+    return _plan(spark, root, reason, period).state()
 
 
-def fold_adjustments(spark: SparkSession, root: str) -> DataFrame:
+def fold_adjustments(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Per property, the values its invoice receives after applying every adjustment in turn."""
-    p, _, _ = _stored_plan(spark, root, "fold_adjustments")
+    p, _, _ = _stored_plan(spark, root, "fold_adjustments", reason, period)
     state = p.state()
     return ops.fold_adjustments(ops.fold_steps(p.detail, state), state).drop("tiene_ajuste")
 
@@ -164,44 +189,83 @@ def _folded(p: BillingPlan) -> DataFrame:
     return ops.fold_adjustments(ops.fold_steps(p.detail, state), state)
 
 
-def adjustment_reference_order(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_reference_order(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Per adjusted property, which written values depend on the unfixed row order of the original job."""
-    p, _, _ = _stored_plan(spark, root, "adjustment_reference_order")
-    return ops.order_sensitivity(p.detail, _folded(p))
+    p, _, _ = _stored_plan(spark, root, "adjustment_reference_order", reason, period)
+    return ops.order_sensitivity(p.detail, p.state(), _folded(p))
 
 
-def adjusted_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+def adjusted_invoice_lines(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The invoice line table after the adjustment, written as a new table and read back."""
-    p, out, small = _stored_plan(spark, root, "adjusted_invoice_lines")
+    p, out, small = _stored_plan(spark, root, "adjusted_invoice_lines", reason, period)
     lines = ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period, small)
     return _write_read(spark, lines, f"{out}/factura_det")
 
 
-def adjusted_invoice_headers(spark: SparkSession, root: str) -> DataFrame:
+def adjusted_invoice_headers(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The invoice header table after the adjustment, written as a new table and read back."""
-    p, out, small = _stored_plan(spark, root, "adjusted_invoice_headers")
+    p, out, small = _stored_plan(spark, root, "adjusted_invoice_headers", reason, period)
     headers = ops.adjust_invoice_headers(p.tables.headers, _folded(p), p.period, small)
     return _write_read(spark, headers, f"{out}/factura_cab")
 
 
-def invoice_control_totals(spark: SparkSession, root: str) -> DataFrame:
+def invoice_control_totals(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Per adjusted property, the control total of its period lines after the updates."""
-    p, _, small = _stored_plan(spark, root, "invoice_control_totals")
+    p, _, small = _stored_plan(spark, root, "invoice_control_totals", reason, period)
     lines = ops.adjust_invoice_lines(p.tables.lines, _folded(p), p.period, small)
     return ops.invoice_control_totals(lines, p.detail, p.period)
 
 
-def adjustment_audit(spark: SparkSession, root: str) -> DataFrame:
+def adjustment_audit(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """Audit trail: one row per acted-on plan row with values before and after, written."""
-    p, out, _ = _stored_plan(spark, root, "adjustment_audit")
+    p, out, _ = _stored_plan(spark, root, "adjustment_audit", reason, period)
     state = p.state()
     steps = ops.fold_steps(p.detail, state)
     return _write_read(spark, ops.adjustment_audit(p.detail, steps, state), f"{out}/auditoria")
 
 
+def adjusted_invoice_balance(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
+    """Per adjusted invoice, its total against the sum of its lines before and after the adjustment."""
+    p, out, small = _stored_plan(spark, root, "adjusted_invoice_balance", reason, period)
+    folded = _write_read(spark, _folded(p), f"{out}/_folded")
+    lines = ops.adjust_invoice_lines(p.tables.lines, folded, period, small)
+    headers = ops.adjust_invoice_headers(p.tables.headers, folded, period, small)
+    invoices = folded.where("nro_seq IS NOT NULL").select("cod_pred", F.lit(period).alias("cod_peri"), "nro_seq")
+    before = ops.invoice_balance(p.tables.headers, p.tables.lines, invoices, small)
+    after = ops.invoice_balance(headers, lines, invoices, small)
+    figures = ("total", "suma", "descuadre")
+    return before.withColumnsRenamed({c: f"{c}_antes" for c in figures}).join(
+        after.withColumnsRenamed({c: f"{c}_despues" for c in figures}), ["cod_pred", "nro_seq"]
+    )
+
+
 # -------------------------------------------------------------- input checks
 
 
+def billing_ready_cohort(spark: SparkSession, root: str, reason: str = COMPENSATION_REASON) -> DataFrame:
+    """Per property with compensation credits, how many get which action and whether a run can take it whole.
+
+    The properties without any credit lacking an action are also written as a cohort table.
+    """
+    out = new_work_dir(spark, "billing_ready_cohort")
+    credits, applications = read_table(spark, root, "saldo_favor_cab"), read_table(spark, root, "saldo_favor_det")
+    ready = _write_read(spark, ops.cohort_readiness(credits, applications, reason), f"{out}/propiedades")
+    ready.where("lista").select("cod_pred").write.parquet(f"{out}/predios_cohorte")
+    return ready
+
+
 def cohort_check(spark: SparkSession, root: str) -> DataFrame:
     """Cohort ids listed twice, or unknown to both credits and invoices."""
     t = BillingTables.load(spark, root)
@@ -214,9 +278,9 @@ def orphan_credit_applications(spark: SparkSession, root: str) -> DataFrame:
     return checks.orphan_credit_applications(t.applications, t.credits)
 
 
-def reason_text_variants(spark: SparkSession, root: str) -> DataFrame:
+def reason_text_variants(spark: SparkSession, root: str, reason: str = COMPENSATION_REASON) -> DataFrame:
     """Credits whose reason only looks like the compensation reason."""
-    return checks.reason_text_variants(BillingTables.load(spark, root).credits, COMPENSATION_REASON)
+    return checks.reason_text_variants(BillingTables.load(spark, root).credits, reason)
 
 
 def multiple_active_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +391,9 @@ def run_billing_adjustment(
     return attempt
 
 
-def billing_rounding_adjustment(spark: SparkSession, root: str) -> DataFrame:
+def billing_rounding_adjustment(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The whole billing job in strict mode; returns the cells it wrote.
 
     A plan with rows that have no action makes the run refuse before any
@@ -335,15 +401,52 @@ def billing_rounding_adjustment(spark: SparkSession, root: str) -> DataFrame:
     """
     out = new_work_dir(spark, "billing_rounding_adjustment")
     try:
-        attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out)
+        attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out, reason, period)
     except ops.NoActionRowsError as refused:
         logging.getLogger(__name__).warning("billing run refused, nothing written: %s", refused)
         return spark.createDataFrame([], CELL_SCHEMA)
     return spark.read.parquet(f"{attempt}/celdas")
 
 
-def billing_rounding_adjustment_skip(spark: SparkSession, root: str) -> DataFrame:
+def billing_rounding_adjustment_skip(
+    spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
+) -> DataFrame:
     """The whole billing job with rows lacking an action left out; returns the cells written."""
     out = new_work_dir(spark, "billing_rounding_adjustment")
-    attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out, on_no_action="skip")
+    attempt = run_billing_adjustment(spark, BillingTables.load(spark, root), out, reason, period, on_no_action="skip")
     return spark.read.parquet(f"{attempt}/celdas")
+
+
+def run_periods(
+    spark: SparkSession,
+    tables: BillingTables,
+    out_root: str,
+    periods: Sequence[int] = BILLING_PERIODS,
+    reason: str = COMPENSATION_REASON,
+) -> DataFrame:
+    """Run the billing job for several periods in turn, each on the tables published before it.
+
+    Plan rows without an action are left out. Each period publishes its three tables together under
+    ``out_root/<period>``. A rerun after a stop keeps published periods and goes on with the
+    next. Returns the cells written, with their period.
+    """
+    cells = None
+    for period in periods:
+        out = f"{out_root}/{period}"
+        attempt = published_attempt(spark, out)
+        if attempt is None:
+            attempt = run_billing_adjustment(spark, tables, out, reason, period, on_no_action="skip")
+        tables = replace(
+            tables,
+            credits=spark.read.parquet(f"{attempt}/saldo_favor_cab"),
+            lines=spark.read.parquet(f"{attempt}/factura_det"),
+            headers=spark.read.parquet(f"{attempt}/factura_cab"),
+        )
+        written = spark.read.parquet(f"{attempt}/celdas").select(F.lit(period).cast("int").alias("periodo"), "*")
+        cells = written if cells is None else cells.unionByName(written)
+    return cells
+
+
+def billing_multi_period_run(spark: SparkSession, root: str) -> DataFrame:
+    """The billing job for the last three periods of the year in turn; returns the cells written."""
+    return run_periods(spark, BillingTables.load(spark, root), new_work_dir(spark, "billing_multi_period_run"))

@@ -278,21 +278,71 @@ FROM factura_det l WHERE NOT {_INV_NULL}
                   WHERE h.cod_pred = l.cod_pred AND h.cod_peri = l.cod_peri AND h.nro_seq = l.nro_seq)
 GROUP BY 3"""
 
+
+
+def _start_differs(start: str) -> str:
+    """Whether the first row's rounding of ``start`` differs between rows; ties go by the running value's sign."""
+    shift = f"round({start} + d, 2)"
+    up, down = f"{shift} - floor(d * 100 + 0.5) / 100", f"{shift} - ceil(d * 100 - 0.5) / 100"
+    return f"""coalesce(CASE
+        WHEN min({start}) IS NULL THEN false
+        WHEN min({start}) + sum(least(d - 0.01, 0)) > 0.01 THEN max(round({up}, 2)) <> min(round({up}, 2))
+        WHEN min({start}) + sum(greatest(d + 0.01, 0)) < -0.01 THEN max(round({down}, 2)) <> min(round({down}, 2))
+        ELSE bool_or(abs(d * 1000) % 10 = 5) OR max(round({up}, 2)) <> min(round({up}, 2)) END, false)"""
+
+
 ADJUSTMENT_REFERENCE_ORDER_SQL = f"""{ALL_CTES},
 per_prop AS (
-    SELECT cod_pred, count(DISTINCT round(nuevo_valod_ajuste, 2)) AS n_distinct,
-           bool_or(nuevo_valod_ajuste IS NULL) AS has_null,
-           CAST(min(round(nuevo_valod_ajuste, 2)) AS DECIMAL(38,6)) AS lo,
-           CAST(max(round(nuevo_valod_ajuste, 2)) AS DECIMAL(38,6)) AS hi
-    FROM plan WHERE accion_realizar = '{ADJUST}' GROUP BY cod_pred
+    SELECT cod_pred, count(DISTINCT round(d, 2)) AS n_distinct, count(*) AS n, bool_or(d IS NULL) AS has_null,
+           CAST(min(round(d, 2)) AS DECIMAL(38,6)) AS lo, CAST(max(round(d, 2)) AS DECIMAL(38,6)) AS hi,
+           {_start_differs("total")} AS total_moves,
+           {_start_differs("coalesce(ajuste_actual, 2)")} AND bool_or(tiene_ajuste) AS line_moves
+    FROM (SELECT cod_pred, CAST(nuevo_valod_ajuste AS DECIMAL(20,6)) AS d FROM plan WHERE accion_realizar = '{ADJUST}')
+    JOIN state USING (cod_pred) GROUP BY cod_pred
 )
 SELECT f.cod_pred, f.nro_seq, f.n_pasos, f.vad_conc_77,
        CAST(p.n_distinct + CASE WHEN p.has_null THEN 1 ELSE 0 END AS BIGINT) AS candidatos_77,
        p.lo AS vad_conc_77_min, p.hi AS vad_conc_77_max, p.has_null AS puede_ser_nulo,
-       (p.n_distinct + CASE WHEN p.has_null THEN 1 ELSE 0 END > 1)
-       OR (p.has_null AND p.n_distinct > 0 AND f.tiene_ajuste) AS orden_importa
+       f.nro_seq IS NOT NULL AND p.n > 1 AND (
+           p.n_distinct + CASE WHEN p.has_null THEN 1 ELSE 0 END > 1
+           OR (NOT p.has_null AND (total_moves OR line_moves))) AS orden_importa
 FROM folded f LEFT JOIN per_prop p ON p.cod_pred = f.cod_pred"""
 
+
+def _balance(headers: str, lines: str, suffix: str) -> str:
+    total = f"""(SELECT CAST(min(h.total) AS DECIMAL(38,6)) FROM {headers} h
+        WHERE h.cod_pred = f.cod_pred AND h.cod_peri = {_P} AND h.nro_seq = f.nro_seq)"""
+    summed = f"""(SELECT CAST(coalesce(sum(coalesce(total_concp, 0) + coalesce(vsf_conc, 0) + coalesce(vad_conc, 0)), 0)
+        AS DECIMAL(38,6)) FROM {lines} l WHERE l.cod_pred = f.cod_pred AND l.cod_peri = {_P} AND l.nro_seq = f.nro_seq)"""
+    return f"{total} AS total_{suffix}, {summed} AS suma_{suffix}"
+
+
+ADJUSTED_INVOICE_BALANCE_SQL = f"""{ALL_CTES},
+sides AS (
+    SELECT f.cod_pred, f.nro_seq, {_balance("factura_cab", "factura_det", "antes")},
+           {_balance("new_headers", "new_lines", "despues")}
+    FROM folded f WHERE f.nro_seq IS NOT NULL
+)
+SELECT cod_pred, nro_seq, total_antes, suma_antes, total_antes - suma_antes AS descuadre_antes,
+       total_despues, suma_despues, total_despues - suma_despues AS descuadre_despues
+FROM sides"""
+
+BILLING_READY_COHORT_SQL = f"""
+WITH pairs AS (
+    SELECT c.cod_sfav, c.cod_pred, d.valor_apl, round(c.valor - coalesce(d.valor_apl, 0), 2) AS rest
+    FROM saldo_favor_cab c LEFT JOIN saldo_favor_det d ON d.cod_sfav = c.cod_sfav
+    WHERE c.motivo = '{_REASON}' AND c.cod_pred IS NOT NULL
+),
+judged AS (
+    SELECT cod_pred, coalesce(sum(rest) = 0 AND count(valor_apl) > 0, false) AS ajustar,
+           coalesce(sum(rest) % 1 <> 0, false) AS truncar
+    FROM pairs GROUP BY cod_sfav, cod_pred
+)
+SELECT cod_pred, count(*) AS creditos, count(*) FILTER (ajustar) AS a_ajustar, count(*) FILTER (truncar) AS a_truncar,
+       count(*) FILTER (NOT ajustar AND NOT truncar) AS sin_accion,
+       count(*) FILTER (NOT ajustar AND NOT truncar) = 0 AS lista
+FROM judged GROUP BY cod_pred"""
+
 #: Over the billing tables and the view ``plan``.
 PLAN_SQL: dict[str, str] = {
     "truncated_credits": TRUNCATED_CREDITS_SQL,
@@ -306,6 +356,7 @@ PLAN_SQL: dict[str, str] = {
     "adjustment_audit": ADJUSTMENT_AUDIT_SQL,
     "billing_rounding_adjustment": BILLING_ROUNDING_ADJUSTMENT_SQL,
     "billing_rounding_adjustment_skip": BILLING_CELLS_SKIP_SQL,
+    "adjusted_invoice_balance": ADJUSTED_INVOICE_BALANCE_SQL,
     "adjustment_reference_order": ADJUSTMENT_REFERENCE_ORDER_SQL,
     "billing_run_summary": BILLING_RUN_SUMMARY_SQL,
     "adjustment_anomaly_flags": ADJUSTMENT_ANOMALY_FLAGS_SQL,
@@ -313,6 +364,7 @@ PLAN_SQL: dict[str, str] = {
 
 #: Over the billing tables alone.
 BILLING_SQL: dict[str, str] = {
+    "billing_ready_cohort": BILLING_READY_COHORT_SQL,
     "cohort_check": COHORT_CHECK_SQL,
     "orphan_credit_applications": ORPHAN_CREDIT_APPLICATIONS_SQL,
     "reason_text_variants": REASON_TEXT_VARIANTS_SQL,

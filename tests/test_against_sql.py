@@ -43,6 +43,8 @@ QUERIES = {
     "billing_rounding_adjustment_skip": billing.billing_rounding_adjustment_skip,
     "billing_run_summary": billing.billing_run_summary,
     "adjustment_anomaly_flags": billing.adjustment_anomaly_flags,
+    "adjusted_invoice_balance": billing.adjusted_invoice_balance,
+    "billing_ready_cohort": billing.billing_ready_cohort,
     "cohort_check": billing.cohort_check,
     "orphan_credit_applications": billing.orphan_credit_applications,
     "reason_text_variants": billing.reason_text_variants,

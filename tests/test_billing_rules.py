@@ -6,10 +6,17 @@ import os
 
 import pytest
 from billing_rows import PERIOD, REASON, D, tables
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tally.operators import billing as ops
-from tally.plans.billing import build_plan, run_billing_adjustment
+from tally.plans.billing import (
+    PUBLISHED_TABLES,
+    build_plan,
+    published_attempt,
+    run_billing_adjustment,
+    run_periods,
+)
 
 
 def by(rows, key):
@@ -318,3 +325,69 @@ def test_pending_counts_each_copy_of_a_credit_row(spark):
     assert pending[1]["pend_x_aplicar"] == D("34.00")  # (7.00 + 10.00) twice
     assert pending[2]["valor_apl"] is None
     assert pending[2]["pend_x_aplicar"] == D("11.12")  # round(5.555, 2) = 5.56, twice
+
+
+def _actionable(spark):
+    """Made-up tables in which every credit has an action, in two periods."""
+    later = 202511
+    return tables(
+        spark,
+        credits=[(1, 10, "10", REASON), (2, 10, "-7.25", REASON), (3, 11, "8", REASON), (4, 11, "5.5", REASON)],
+        applications=[(1, "10"), (3, "8")],
+        headers=[(p, q, 1, "A", "100.00") for p in (10, 11) for q in (PERIOD, later)],
+        lines=[
+            line
+            for p in (10, 11)
+            for q in (PERIOD, later)
+            for line in ((p, q, 1, 3, "ajuste", "0.10", "0", "0"), (p, q, 1, 77, "credito", "-12.30", "0", "0.10"))
+        ],
+        cohort=[10, 11],
+    )
+
+
+def _published(spark, out):
+    attempt = published_attempt(spark, out)
+    return {
+        t: sorted(map(repr, spark.read.parquet(f"{attempt}/{t}").collect())) for t in (*PUBLISHED_TABLES, "celdas")
+    }
+
+
+def test_run_stopped_at_any_write_and_repeated_equals_one_clean_run(spark, scratch, monkeypatch):
+    t = _actionable(spark)
+    run_billing_adjustment(spark, t, f"{scratch}/clean")
+    clean = _published(spark, f"{scratch}/clean")
+    assert len(clean["celdas"]) == 8
+    write = DataFrameWriter.parquet
+    writes = 9  # plan, state, steps, three tables, audit trail, cells, manifest
+    for stop in range(1, writes + 1):
+        seen = []
+
+        def stopping(self, path, *args, **kwargs):
+            seen.append(path)
+            if len(seen) == stop:
+                raise InterruptedError(path)
+            return write(self, path, *args, **kwargs)
+
+        out = f"{scratch}/stopped{stop}"
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", stopping)
+            with pytest.raises(InterruptedError):
+                run_billing_adjustment(spark, t, out)
+        assert published_attempt(spark, out) is None
+        run_billing_adjustment(spark, t, out)
+        assert _published(spark, out) == clean
+
+
+def test_each_period_starts_from_the_tables_published_before(spark, scratch):
+    t = _actionable(spark)
+    periods = (PERIOD, 202511)
+    cells = run_periods(spark, t, scratch, periods).collect()
+    total = {(c["periodo"], c["cod_pred"]): (c["valor_anterior"], c["valor_nuevo"]) for c in cells if c["columna"] == "total"}
+    assert total == {(q, p): (D("100.00"), D("100.40")) for q in periods for p in (10, 11)}
+    # Credits 2 and 4 lose their fraction in the first period, so the second finds nothing to truncate.
+    truncated = sorted((c["periodo"], c["cod_sfav"], c["valor_nuevo"]) for c in cells if c["columna"] == "valor")
+    assert truncated == [(PERIOD, 2, D("-7")), (PERIOD, 4, D("5"))]
+    headers = spark.read.parquet(f"{published_attempt(spark, f'{scratch}/202511')}/factura_cab").collect()
+    assert {r["total"] for r in headers} == {D("100.40")} and len(headers) == 4
+    # A rerun keeps what is published.
+    assert sorted(map(repr, run_periods(spark, t, scratch, periods).collect())) == sorted(map(repr, cells))

@@ -12,7 +12,9 @@ shortcut over sums would go wrong.
 
 from __future__ import annotations
 
+import random
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -105,3 +107,41 @@ def test_fold_of_one_very_large_property_spread_over_blocks(spark):
     for pred, (a0, t0, deltas) in props.items():
         steps = model(a0, t0, deltas)
         assert [got[pred][i + 1] for i in range(len(steps))] == steps
+
+
+def _outcomes(a0, t0, ds):
+    """The values written for every order of ``ds``."""
+    return {(*model(a0, t0, order)[-1][1::2], None if order[-1] is None else cents(order[-1])) for order in permutations(ds)}
+
+
+def test_order_report_against_every_order(spark):
+    rng = random.Random(5)
+    near = [Decimal(n) / 1000 for n in (0, 1, 4, 5, 6, 9, 10, 14, 15, -1, -4, -5, -6, -15)]
+    props = []
+    for i in range(1500):
+        # Far from zero no order changes the sign of a running value; close to it one may.
+        far = i % 3 > 0
+        t0, a0 = (Decimal(rng.randint(-9, 9)) / 1000 + (rng.choice((-7, 7)) if far else 0) for _ in range(2))
+        few = rng.sample(near, 2) if i % 2 else near[: rng.randint(1, 6)]
+        ds = [rng.choice(few) for _ in range(rng.randint(1, 4))]
+        if i % 25 == 0:
+            ds[0] = None
+        props.append((a0, t0, ds, far))
+    plan = spark.createDataFrame(
+        [(p, i, 1, ops.ADJUST, d) for p, (_, _, ds, _) in enumerate(props) for i, d in enumerate(ds)],
+        "cod_pred bigint, cod_sfav bigint, nro_seq bigint, accion_realizar string, nuevo_valod_ajuste decimal(38,6)",
+    )
+    state = spark.createDataFrame(
+        [(p, None if p % 50 == 1 else 1, t0, a0, True) for p, (a0, t0, _, _) in enumerate(props)],
+        "cod_pred bigint, nro_seq bigint, total decimal(20,6), ajuste_actual decimal(20,6), tiene_ajuste boolean",
+    )
+    folded = ops.fold_adjustments(ops.fold_steps(plan, state), state)
+    got = {r["cod_pred"]: r["orden_importa"] for r in ops.order_sensitivity(plan, state, folded).collect()}
+    flags = set()
+    for p, (a0, t0, ds, far) in enumerate(props):
+        matters = p % 50 != 1 and len(_outcomes(a0, t0, ds)) > 1
+        flags.add((matters, far))
+        assert got[p] or not matters, (p, props[p])
+        if far:
+            assert got[p] == matters, (p, props[p])
+    assert len(flags) == 4
