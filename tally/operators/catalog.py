@@ -46,68 +46,36 @@ def _text(c, dtype: T.DataType):
     return c.cast("string")
 
 
-def column_statistics(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def column_statistics(df: DataFrame, columns: list[str] | None = None, lg_buckets: int = 13) -> DataFrame:
     """Per column: rows, NULLs, approximate distinct count, minimum and maximum as text.
 
-    Two aggregations over one scan each, both with map-side partial results:
-
-    * exact figures - row count, NULL count, minimum and maximum - for every
-      column at once;
-    * distinct counts, from the rows unpivoted into ``(column, 64-bit hash of
-      the value)`` pairs grouped by column, so each task keeps one small
-      HyperLogLog sketch per column instead of one very wide buffer holding
-      every sketch.
-
-    ``rsd`` is the sketch's relative standard deviation; 0.02 keeps the count
-    well within 5 % of the true value. Both results hold one row per column.
+    One aggregation over one scan with map-side partial results. A task keeps one sketch of
+    ``2 ** lg_buckets`` bytes per column; 13 puts the standard error of the distinct
+    counts near 1 %. The result holds one row per column.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    exact = [F.count(F.lit(1)).alias("_rows")]
+    figures = [F.count(F.lit(1)).alias("_rows")]
+    items = []
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        exact += [
-            F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"),
+        value_hash = F.when(c.isNotNull(), F.xxhash64(c))
+        figures += [
+            F.count_if(c.isNull()).alias(f"_n{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, lg_buckets)).alias(f"_d{i}"),
             _text(F.min(c), f.dataType).alias(f"_lo{i}"),
             _text(F.max(c), f.dataType).alias(f"_hi{i}"),
         ]
-    items = [
-        F.struct(
-            F.lit(f.name).alias("columna"),
-            F.col(f"_n{i}").alias("nulos"),
-            F.col(f"_lo{i}").alias("minimo"),
-            F.col(f"_hi{i}").alias("maximo"),
+        items.append(
+            F.struct(
+                F.lit(f.name).alias("columna"),
+                F.col("_rows").alias("filas"),
+                F.col(f"_n{i}").alias("nulos"),
+                F.coalesce(F.col(f"_d{i}"), F.lit(0)).cast("bigint").alias("distintos"),
+                F.col(f"_lo{i}").alias("minimo"),
+                F.col(f"_hi{i}").alias("maximo"),
+            )
         )
-        for i, f in enumerate(fields)
-    ]
-    figures = df.agg(*exact).select(
-        F.col("_rows").alias("filas"), F.explode(F.array(*items)).alias("s")
-    ).select("s.columna", "filas", "s.nulos", "s.minimo", "s.maximo")
-
-    present = F.filter(
-        F.array(
-            *[
-                F.when(
-                    F.col(f.name).isNotNull(),
-                    F.struct(F.lit(f.name).alias("columna"), F.xxhash64(F.col(f.name)).alias("h")),
-                )
-                for f in fields
-            ]
-        ),
-        lambda p: p.isNotNull(),
-    )
-    distinct = (
-        df.select(F.explode(present).alias("p"))
-        .groupBy(F.col("p.columna").alias("columna"))
-        .agg(F.approx_count_distinct("p.h", rsd).alias("distintos"))
-    )
-    return figures.join(distinct, "columna", "left").select(
-        "columna",
-        F.col("filas").cast("bigint").alias("filas"),
-        F.col("nulos").cast("bigint").alias("nulos"),
-        F.coalesce(F.col("distintos"), F.lit(0)).cast("bigint").alias("distintos"),
-        "minimo",
-        "maximo",
-    )
+    return df.agg(*figures).select(F.explode(F.array(*items)).alias("s")).select("s.*")
 
 
 @dataclass(frozen=True)

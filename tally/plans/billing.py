@@ -128,7 +128,7 @@ def adjustment_anomaly_flags(
     spark: SparkSession, root: str, reason: str = COMPENSATION_REASON, period: int = BILLING_PERIOD
 ) -> DataFrame:
     """Plan rows touched by the known quirks of the billing rules."""
-    p = _plan(spark, root, reason, period)
+    p, _, _ = _stored_plan(spark, root, "adjustment_anomaly_flags", reason, period)
     return checks.adjustment_anomaly_flags(
         p.detail, p.tables.applications, p.tables.headers, p.state(), p.period
     )
