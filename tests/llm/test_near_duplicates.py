@@ -108,3 +108,17 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i][0] <= want[i][0] for i in want)
     assert sum(n for n, _ in found.values()) >= 0.99 * sum(n for n, _ in want.values())
     assert np.mean([found[i] == want[i] for i in want]) > 0.98
+
+
+@pytest.mark.parametrize("cells", [1, 25])
+def test_links_across_cells_of_unevenly_spread_vectors(spark, cells):
+    rng = np.random.default_rng(4)
+    spread = 1 / np.arange(1, 65)
+    vectors = np.repeat(rng.normal(size=(600, 64)) * spread, 3, axis=0)
+    vectors += rng.normal(size=vectors.shape) * spread * 0.3
+    every = unit_rows(vectors)
+    close = every @ every.T >= 0.9
+    root = smallest_linked(len(every), *np.nonzero(close))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(rows, cells=cells).collect()}
+    assert got == {i: (int(close[i].sum()) - 1, int(root[i])) for i in range(len(every))}
