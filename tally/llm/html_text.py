@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,8 @@ ASIDE = frozenset(
     "subscribe signup login search share sharing social related recommended comment comments disqus respond replies "
     "pagination pager copyright widget".split()
 )
+#: Elements that never hold the main text, whatever is marked in them.
+APART = frozenset("nav header footer aside menu button dialog".split())
 #: Elements of mere layout. They hold main text on one site and menus on the next, so
 #: only their class names count.
 LAYOUT = frozenset(
@@ -64,20 +67,33 @@ INTERRUPTION = -5.0
 PRIOR = 50
 
 
+class Element(NamedTuple):
+    """An open element: where its tag begins, its name, and what it says about its text."""
+
+    at: int
+    name: str
+    features: tuple[str, ...]
+
+
 def _features(name: str, attributes: str) -> tuple[str, ...]:
-    """What an element says about the text in it: its name and its class names."""
+    """What an element says about the text in it: its name and its class names.
+
+    Class names of the whole page tell no part of it from another.
+    """
+    if name in ("html", "body"):
+        return ()
     found = {name} - LAYOUT
     for values in _NAMES.findall(attributes):
         found.update(_WORD_PARTS.findall("".join(values).lower()))
     return tuple(found)
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, tuple[tuple[str, ...], ...]]]:
+def blocks(html: str) -> Iterator[tuple[str, int, tuple[Element, ...]]]:
     """The text of each block, tags since the last one, and the elements it stands in."""
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[Element] = []
     text: list[str] = []
     tags = at = 0
-    where: tuple[tuple[str, ...], ...] = ()
+    where: tuple[Element, ...] = ()
 
     for markup in _MARKUP.finditer(html):
         text.append(html[at : markup.start()])
@@ -97,15 +113,15 @@ def blocks(html: str) -> Iterator[tuple[str, int, tuple[tuple[str, ...], ...]]]:
         text = []
         tags += 1
         if closing:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].name == name), None)
             if depth is not None:
                 del stack[depth:]
         else:
-            if name in OPEN_ENDED and stack and stack[-1][0] == name:
+            if name in OPEN_ENDED and stack and stack[-1].name == name:
                 stack.pop()
             if name not in VOID and not attributes.endswith("/"):
-                stack.append((name, _features(name, attributes)))
-        where = tuple(f for _, f in stack)
+                stack.append(Element(markup.start(), name, _features(name, attributes)))
+        where = tuple(stack)
     text.append(html[at:])
     if joined := " ".join(unescape("".join(text)).split()):
         yield joined, tags, where
@@ -127,9 +143,17 @@ class Weights:
             b = 1 + PRIOR * (name in ASIDE) + 1000 * outside.get(name, 0) / rest
             self.by_name[name] = log(a / b)
 
-    def word(self, where: tuple[tuple[str, ...], ...]) -> float:
-        """The weight of a word: the clearest sign against it, or else the clearest for it."""
-        signs = [self.by_name.get(name, 0.0) for features in where for name in features]
+    def word(self, where: tuple[Element, ...], wrappers: frozenset[int] = frozenset()) -> float:
+        """The weight of a word: the clearest sign against it, or else the clearest for it.
+
+        Class names of ``wrappers``, elements known to hold main text, don't count against it.
+        """
+        signs = [
+            sign
+            for element in where
+            for name in element.features
+            if (sign := self.by_name.get(name, 0.0)) > 0 or element.at not in wrappers or element.name in APART
+        ]
         low, high = min(signs, default=0.0), max(signs, default=0.0)
         return WORD + (low if low < -1 else max(high, 0.0))
 
@@ -146,16 +170,49 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return bounds
 
 
-def main_text(html: str, weights: Weights) -> str:
-    """The blocks of the best stretch, one a line, without those that score negative."""
-    found, scores, values = [], [], []
-    for text, tags, where in blocks(html):
-        weight = weights.word(where)
-        found.append(text)
+def _marked_text(found: list[tuple[str, int, tuple[Element, ...]]], weights: Weights) -> tuple[int, frozenset[int]]:
+    """Words of the largest element named as main text, and the elements around it.
+
+    Only what stands in the element itself is asked whether its words are main text.
+    """
+    words, around = Counter(), {}
+    for text, _, where in found:
+        depth = next((k for k in range(len(where) - 1, -1, -1) if not MAIN.isdisjoint(where[k].features)), None)
+        if depth is not None and weights.word(where[depth:]) > 0 and APART.isdisjoint(e.name for e in where[:depth]):
+            words[where[depth].at] += len(text.split())
+            around[where[depth].at] = frozenset(e.at for e in where[:depth])
+    if not words:
+        return 0, frozenset()
+    largest, n = words.most_common(1)[0]
+    return n, around[largest]
+
+
+def _best_blocks(
+    found: list[tuple[str, int, tuple[Element, ...]]], weights: Weights, wrappers: frozenset[int] = frozenset()
+) -> list[str]:
+    """The blocks of the best stretch, without those that score negative."""
+    scores, values = [], []
+    for text, tags, where in found:
+        weight = weights.word(where, wrappers)
         values.append(weight)
         scores += [TAG * tags, max(weight * len(text.split()), INTERRUPTION)]
     begin, stop = best_stretch(scores)
-    return "\n".join(t for k, t in enumerate(found) if begin <= 2 * k + 1 < stop and values[k] > 0)
+    return [text for k, (text, _, _) in enumerate(found) if begin <= 2 * k + 1 < stop and values[k] > 0]
+
+
+def main_text(html: str, weights: Weights) -> str:
+    """The blocks of the best stretch, one a line, without those that score negative.
+
+    Layout wrappers may be named after a sidebar they stand beside. If an element named
+    as main text holds more words than what is found, the names around it are mistaken,
+    and the page is judged again without them.
+    """
+    found = list(blocks(html))
+    best = _best_blocks(found, weights)
+    words, wrappers = _marked_text(found, weights)
+    if words > sum(len(text.split()) for text in best):
+        best = _best_blocks(found, weights, wrappers)
+    return "\n".join(best)
 
 
 def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +220,7 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
         for html in batch.column(0).to_pylist():
             for text, _, where in blocks(html):
-                names = {name for features in where for name in features}
+                names = {name for element in where for name in element.features}
                 counts = inside if names & MARKED else outside
                 for name in names:
                     counts[name] += len(text.split())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import re
 import zipfile
 import zlib
 from collections import Counter
@@ -46,6 +47,19 @@ def test_main_text_of_pages(spark):
     assert extract_texts(pages.where("false"), learn_weights(pages.where("false")), ["url"]).collect() == []
 
 
+@pytest.mark.parametrize(
+    "around", ['<body class="single-post content-sidebar">%s', '<body><div class="content no-sidebar">%s</div>', "<body>%s"]
+)
+def test_wrappers_named_after_a_sidebar_hold_main_text(around):
+    # A made-up page; the related article is no main text, whatever stands around both.
+    page = (
+        "<p>Skip this</p><article><h1>Rain</h1><p>It rained all day long.</p></article>"
+        '<div class="sidebar"><p>Most read</p></div><div class="related"><article>Snow in May</article></div>'
+    )
+    assert "Rain\nIt rained all day long." in main_text(around % page, Weights())
+    assert not re.search("Most read|Snow", main_text(around % page, Weights()))
+
+
 def test_best_stretch_matches_all_stretches():
     rng = random.Random(1)
     for _ in range(200):
