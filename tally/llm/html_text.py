@@ -24,7 +24,8 @@ LABELLED_PAGES = 2000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|textarea|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"""|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>"""
+    r"|<(script|style|noscript|template|svg|textarea|iframe|select|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
     re.S | re.I,

@@ -60,6 +60,13 @@ def test_wrappers_named_after_a_sidebar_hold_main_text(around):
     assert not re.search("Most read|Snow", main_text(around % page, Weights()))
 
 
+@pytest.mark.parametrize(
+    "mark", ['<svg-icon name="x"></svg-icon>', "<svg/>", '<svg class="a>b" />', "<title-bar></title-bar>", "<svg><text>no</text></svg>"]
+)
+def test_text_goes_on_behind_icons(mark):
+    assert main_text(f"<article><p>one two</p>{mark}<p>three four</p></article>", Weights()) == "one two\nthree four"
+
+
 def test_best_stretch_matches_all_stretches():
     rng = random.Random(1)
     for _ in range(200):
