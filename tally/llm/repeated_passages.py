@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from tally.llm import words as w
 
 #: Words of the sequence that decides a window's bucket.
 MINIMISER = 8
+#: A minimiser that stands in more places is common: its windows are counted one by one,
+#: as their strings, all different where the words around a phrase differ, may not fit a task.
+COMMON = 20_000
 #: Bits of the table that tells which buckets can hold repeats; 2**27 are 16 MB.
 TABLE_BITS = 27
 #: Bits of one row that Spark's bitmap functions build.
@@ -70,8 +74,24 @@ def _minimisers(window: int):
     return run
 
 
-def _pack(window: int, table):
-    """Cuts texts into strings of consecutive windows, one for each run that may repeat."""
+def _single_windows(
+    words: w.Words, window: int, starts: np.ndarray, counts: np.ndarray, bucket: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """First word, hash and name of each window of some runs.
+
+    The name is the minimiser behind a space, with which no string of words begins.
+    """
+    run = np.repeat(np.arange(len(starts)), counts)
+    at = starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    names = pa.array([b" %x" % m for m in bucket.tolist()], pa.binary())
+    return at, w.window_hashes(words.hashes, window)[at] if len(at) else bucket[:0], names.take(pa.array(run))
+
+
+def _pack(window: int, table, common):
+    """Cuts texts into strings of consecutive windows, one for each run that may repeat.
+
+    Runs of common minimisers become single windows, each in a bucket of its own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
@@ -83,10 +103,14 @@ def _pack(window: int, table):
                 slot = (bucket & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
                 may = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
                 starts, counts, bucket = starts[may], counts[may], bucket[may]
-                text = np.searchsorted(words.first, starts, "right") - 1
+                often = np.isin(bucket, common.value)
+                at, hashes, names = _single_windows(words, window, starts[often], counts[often], bucket[often])
+                starts, counts, bucket = starts[~often], counts[~often], bucket[~often]
                 packed = [
                     b" ".join(words.text(a, b).split()) for a, b in zip(starts, starts + counts + window - 1, strict=True)
                 ]
+                starts, bucket = np.concatenate([starts, at]), np.concatenate([bucket, hashes])
+                text = np.searchsorted(words.first, starts, "right") - 1
                 rows = pa.array(text + i)
                 yield pa.record_batch(
                     [
@@ -94,7 +118,7 @@ def _pack(window: int, table):
                         batch.column(1).take(rows),
                         pa.array(starts - words.first[text]),
                         pa.array(bucket.view(np.int64)),
-                        pa.array(packed, pa.binary()),
+                        pa.concat_arrays([pa.array(packed, pa.binary()), names]),
                     ],
                     names=["id", "text_hash", "at", "bucket", "packed"],
                 )
@@ -105,7 +129,17 @@ def _pack(window: int, table):
 def _count(window: int):
     """Counts the windows of whole buckets; tells which windows of each string repeat."""
 
-    def repeated(table: pa.Table) -> pa.RecordBatch:
+    def repeated(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        single = pc.starts_with(table.column("packed"), " ")
+        again = table.filter(pc.and_(single, pc.greater(table.column("copies"), 1))).combine_chunks()
+        ends = (pa.array(np.full(len(again), end, np.int64)) for end in (0, window))
+        whole = [again.column(c).combine_chunks() for c in ("bucket", "packed_hash")]
+        yield pa.record_batch([*whole, *ends], names=["bucket", "packed_hash", "begin", "stop"])
+        table = table.filter(pc.invert(single))
+        if table.num_rows:
+            yield repeated_in_strings(table)
+
+    def repeated_in_strings(table: pa.Table) -> pa.RecordBatch:
         texts = table.column("packed").cast(pa.string()).combine_chunks()
         words = w.words_of(texts, w.SPACED)
         hashes = w.window_hashes(words.hashes, window)
@@ -147,14 +181,14 @@ def _count(window: int):
             buckets = batch.column(0).to_numpy()
             cut = int(np.searchsorted(buckets, buckets[-1], "left"))
             if cut:
-                yield repeated(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                yield from repeated(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
                 waiting = []
             elif waiting and waiting[0].column(0)[0].as_py() != buckets[-1]:
-                yield repeated(pa.Table.from_batches(waiting))
+                yield from repeated(pa.Table.from_batches(waiting))
                 waiting = []
             waiting.append(batch.slice(cut))
         if waiting:
-            yield repeated(pa.Table.from_batches(waiting))
+            yield from repeated(pa.Table.from_batches(waiting))
 
     return run
 
@@ -179,9 +213,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeat_table(docs: DataFrame, window: int):
+def _repeat_table(docs: DataFrame, window: int, common: int):
     """A bit per slot of minimisers that stand in two places or more, on every executor.
 
+    Besides, the minimisers that stand in more than ``common`` places.
+
     The table has a fixed size. When it fills up, more strings travel, and results
     stay the same.
     """
@@ -193,18 +229,19 @@ def _repeat_table(docs: DataFrame, window: int):
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
-        .select(slot.alias("slot"))
+        .select(slot.alias("slot"), F.when(F.col("n") > common, F.col("bucket")).alias("common"))
         .groupBy(F.expr(f"slot div {_ROW_BITS}").alias("part"))
-        .agg(F.bitmap_construct_agg(F.col("slot") % _ROW_BITS).alias("bits"))
+        .agg(F.bitmap_construct_agg(F.col("slot") % _ROW_BITS).alias("bits"), F.collect_list("common").alias("common"))
     )
-    table = np.zeros(1 << TABLE_BITS >> 3, np.uint8)
+    table, often = np.zeros(1 << TABLE_BITS >> 3, np.uint8), []
     for row in repeats.toLocalIterator():
         table[row.part * _ROW_BITS // 8 :][: _ROW_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return spark.sparkContext.broadcast(table)
+        often += row.common
+    return spark.sparkContext.broadcast(table), spark.sparkContext.broadcast(np.array(often, np.int64).view(np.uint64))
 
 
 def without_repeated_passages(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, common: int = COMMON
 ) -> DataFrame:
     """Removes every word that lies in a run of ``window`` words found elsewhere too.
 
@@ -218,7 +255,9 @@ def without_repeated_passages(
     :data:`MINIMISER` words with the smallest hash, travel together as one string to
     that minimiser's bucket. A first pass counts minimisers, so that only strings whose
     minimiser stands in two places travel at all. Equal strings are combined before
-    the shuffle. In a bucket, sorted windows count exactly; what repeats goes back to
+    the shuffle. Windows whose minimiser stands in more than ``common`` places travel as
+    hashes, each counted by itself, so no bucket outgrows a task. In a bucket, sorted
+    windows count exactly; what repeats goes back to
     the places the strings came from by an inner join, which can be split where a
     passage is very common.
     """
@@ -226,7 +265,7 @@ def without_repeated_passages(
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     kind = docs.schema["id"].dataType.simpleString()
     strings = docs.select("id", "text_hash", "text").mapInArrow(
-        _pack(window, _repeat_table(docs, window)),
+        _pack(window, *_repeat_table(docs, window, common)),
         f"id {kind}, text_hash long, at long, bucket long, packed binary",
     )
     strings = strings.withColumn("packed_hash", F.xxhash64("packed"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tally.llm.decontamination import benchmark_hits, uncontaminated
-from tally.llm.repeated_passages import without_repeated_passages
+from tally.llm.repeated_passages import _pack, _repeat_table, without_repeated_passages
 from tally.llm.wu_manber import SequenceSearch
 
 
@@ -79,8 +79,18 @@ def test_no_items_and_no_documents(spark, documents):
     assert benchmark_hits(documents([]), none, ["doc_id"]).collect() == []
 
 
-@pytest.mark.parametrize("window", [35, 6])
-def test_repeated_passages_match_counting_all_windows(documents, sentences, window):
+def test_common_phrase_between_different_words_fills_no_bucket(documents, sentences):
+    phrase = sentences(1, 20)
+    docs = documents([(i, f"{sentences(2 * i, 30, 10**6)} {phrase} {sentences(2 * i + 1, 30, 10**6)}") for i in range(60)])
+    texts = docs.selectExpr("doc_id AS id", "xxhash64(text) AS text_hash", "text")
+    pack = _pack(35, *_repeat_table(texts, 35, common=10))
+    strings = texts.mapInArrow(pack, "id long, text_hash long, at long, bucket long, packed binary")
+    assert strings.count() > 60
+    assert strings.groupBy("bucket").count().agg({"count": "max"}).first()[0] <= 10
+
+
+@pytest.mark.parametrize(("window", "common"), [(35, 20_000), (6, 20_000), (35, 2), (6, 1)])
+def test_repeated_passages_match_counting_all_windows(documents, sentences, window, common):
     shared = sentences(7, 50)
     rows = [(i, sentences(200 + i, 150)) for i in range(6)]
     rows += [
@@ -114,6 +124,6 @@ def test_repeated_passages_match_counting_all_windows(documents, sentences, wind
                 gone.update(range(i, i + window))
         kept = b" ".join(w for i, w in enumerate(words) if i not in gone).decode()
         want.append((str(doc), len(words), len(gone), kept))
-    got = without_repeated_passages(documents(rows), window=window).collect()
+    got = without_repeated_passages(documents(rows), window=window, common=common).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in got) == sorted(want)
     assert without_repeated_passages(documents([])).collect() == []
