@@ -17,8 +17,9 @@ from tally.sources.workdir import cut_lineage
 #: Bands of a signature and slots in each. Two documents of similarity 0.85 share no
 #: band once in 20,000 pairs; for 0.8, 24 bands of 5 slots do as well.
 BANDS, SLOTS = 21, 6
-#: Documents of one candidate group that a task compares at once.
-BLOCK = 1000
+#: Documents of one candidate group, and shingles they have together, in a block. A task
+#: compares two blocks at once; each shingle takes about 70 bytes meanwhile.
+BLOCK, BLOCK_SHINGLES = 1000, 2_000_000
 #: Bytes of text signed at once; each word takes several hundred bytes meanwhile.
 SIGNED_BYTES = 1 << 18
 
@@ -97,6 +98,12 @@ def _verify(width: int, least_percent: int):
     return run
 
 
+def block_counts(members: DataFrame) -> DataFrame:
+    """Per group ``grp`` the number ``n`` of blocks that its documents are dealt to."""
+    n = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return members.groupBy("grp").agg(F.ceil(n).cast("int").alias("n"))
+
+
 def near_duplicates(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -119,30 +126,30 @@ def near_duplicates(
     comparisons. The others are banded by signature; what shares a band, directly
     or in a chain, is a candidate group, and only documents of such groups are
     shuffled with their text. Every pair within a group is compared on full sets
-    inside tasks, in blocks of :data:`BLOCK` documents, and a task hands on at most
-    one link for each document.
+    inside tasks, in blocks of about :data:`BLOCK` documents or, if they are long,
+    :data:`BLOCK_SHINGLES` shingles, and a task hands on at most one link for each
+    document.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(docs.mapInArrow(_sketch(words, bands, slots), _SKETCH))
     with_words = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    reps = with_words.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"))
+    reps = with_words.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"), F.max("n_shingles").alias("n_shingles"))
     same_band = (
-        with_words.join(reps.withColumnRenamed("rep", "id"), ["set_a", "set_b", "id"])
+        with_words.join(reps.select("set_a", "set_b", F.col("rep").alias("id")), ["set_a", "set_b", "id"])
         .select("id", F.explode("bands").alias("band"))
     )
     shared = same_band.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(same_band.join(shared, "band").select("id", "other"))
     members = groups.union(groups.select("component", "component").distinct()).toDF("rep", "grp")
-    blocks = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    members = members.join(reps, "rep")
     # Each block meets itself and every other block of its group once.
     own = F.pmod(F.xxhash64("rep"), F.col("n")).cast("int")
     placed = (
-        members.join(blocks, "grp")
+        members.join(block_counts(members), "grp")
         .withColumn("own", own)
-        .select("rep", "grp", "own", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
-        .select("rep", "grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("rep", "set_a", "set_b", "grp", "own", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
+        .select("rep", "set_a", "set_b", "grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    placed = placed.join(reps, "rep")
     links = (
         docs.withColumnRenamed("id", "rep")
         .join(placed, "rep")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from tally.llm import near_dedup
 from tally.llm.components import connected_components, smallest_linked
 from tally.llm.embedding_dedup import near_duplicate_vectors, unit_rows
 from tally.llm.near_dedup import near_duplicates
@@ -59,6 +60,15 @@ def test_documents_match_all_pairs(spark, documents, sentences):
     assert len({want[i] for i in want}) < len(want)
 
 
+def test_groups_of_long_documents_have_more_blocks(spark, documents, sentences, monkeypatch):
+    members = spark.createDataFrame([(i, i % 2, 10 if i % 2 else 16_000) for i in range(1000)], "rep long, grp long, n_shingles long")
+    assert {r.grp: r.n for r in near_dedup.block_counts(members).collect()} == {0: 4, 1: 1}
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    text = sentences(1, 200)
+    got = near_duplicates(documents([(i, f"{text} x{i}") for i in range(20)])).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(20)}
+
+
 def test_documents_without_id_and_repeated_rows(documents):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (None, None)]
     got = sorted((r.doc_id is None, r.component_id, r.kept) for r in near_duplicates(documents(rows)).collect() if r.doc_id)
