@@ -97,14 +97,16 @@ def test_components_of_long_chains(spark, seed):
     assert root.tolist() == [0, 1, 2, 1, 1]
 
 
-def test_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("cells", [None, 20])
+def test_vectors_match_all_pairs(spark, cells):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 16))
     vectors = np.repeat(centres, 20, axis=0) + rng.normal(size=(1200, 16)) * 0.25
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     rows += [(2000 + i, v, 0) for i, v in enumerate([None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16])]
     rows += [(2010, rows[7][1], 1), (2011, [1e300, 1.0], 0), (2012, [1e-300, 0.0], 0), (None, rows[7][1], 0)]
-    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = near_duplicate_vectors(table, cells=cells).collect()
     every = unit_rows(np.vstack([vectors, vectors[7]]))
     ids = [*range(1200), 2010]
     close = every @ every.T >= 0.9
@@ -114,10 +116,7 @@ def test_vectors_match_all_pairs(spark):
     want |= {i: (0, i) for i in (2000, 2001, 2002, 2003, 2004)} | {2011: (1, 2011), 2012: (1, 2011), None: (0, None)}
     found = {r.vec_id: (r.n_links, r.component_id) for r in got}
     assert len(got) == len(rows)
-    # Links across a cell's border may be missed; none is made up.
-    assert all(found[i][0] <= want[i][0] for i in want)
-    assert sum(n for n, _ in found.values()) >= 0.99 * sum(n for n, _ in want.values())
-    assert np.mean([found[i] == want[i] for i in want]) > 0.98
+    assert found == want
 
 
 @pytest.mark.parametrize("cells", [1, 25])
