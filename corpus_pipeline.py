@@ -37,8 +37,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that repeat ten words of a benchmark item."""
-    return uncontaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Drops documents that repeat ten words of a benchmark item, or a whole item of five to nine.
+
+    Shorter items, such as "yes" or "42", stand in many clean documents and drop none.
+    """
+    return uncontaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"), least_words=5)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,13 +20,13 @@ PASS_BYTES = 16 << 20
 class Passages:
     """The windows of some benchmark items, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, window: int):
+    def __init__(self, items: pa.Table, window: int, least_words: int = 1):
         texts = w.plain(items.column("text"))
         found = w.words_of(texts, w.ALPHANUMERIC_FOLDED)
         names = items.column("item").to_pylist()
         by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:], strict=True)):
-            if b > a:
+            if b - a >= max(1, least_words):
                 length = min(window, int(b - a))
                 rows = np.lib.stride_tricks.sliding_window_view(found.hashes[a:b], length)
                 by_length.setdefault(length, []).append((rows, np.full(len(rows), i)))
@@ -95,14 +95,16 @@ def benchmark_hits(
     item_text_col: str = "text",
     window: int = 10,
     pass_bytes: int = PASS_BYTES,
+    least_words: int = 1,
 ) -> DataFrame:
     """Marks the words of each document that repeat ``window`` words of an item.
 
     Returns a row per document: ``row`` (a struct of the ``carry`` columns),
     ``n_words``, ``n_hit`` (words inside any occurrence) and ``items`` (ids of items
     with an occurring window, sorted as strings). Words are letters and digits, ASCII
-    ones in lower case. An item of fewer words is one window; a null text has no
-    words, in documents and items alike. An item without an id is searched for but
+    ones in lower case. An item of fewer words is one window, and one of fewer than
+    ``least_words`` is not searched for; a null text has no words, in documents and
+    items alike. An item without an id is searched for but
     not named.
 
     Documents are read once and never shuffled. The benchmark is measured first and
@@ -119,7 +121,7 @@ def benchmark_hits(
     kind = row_type(rows)
     for k in range(passes):
         part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        passages = spark.sparkContext.broadcast(Passages(part.toArrow(), window))
+        passages = spark.sparkContext.broadcast(Passages(part.toArrow(), window, least_words))
         last = k == passes - 1
         found = "n_words long, n_hit long" if last else "bits binary"
         rows = rows.mapInArrow(_scan(passages, last), f"{'' if last else 'text string, '}row {kind}, {found}, items array<string>")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_benchmark_passages
 from tally.llm.decontamination import benchmark_hits, uncontaminated
 from tally.llm.repeated_passages import _pack, _repeat_table, without_repeated_passages
 from tally.llm.wu_manber import SequenceSearch
@@ -73,6 +74,13 @@ def test_contamination_matches_word_by_word_search(spark, documents, sentences,
     assert {r.doc_id for r in clean.collect()} == {d for d, (_, n, _) in want.items() if n == 0}
 
 
+def test_short_items_drop_no_documents_of_the_corpus(spark, documents, tmp_path):
+    items = [(1, "yes"), (2, "it is 42 then"), (3, "who wrote the red book")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(1, "Yes, it is 42 then."), (2, "Tell me: who wrote the red book?"), (3, "nothing of it")])
+    assert {r.doc_id for r in drop_benchmark_passages(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_no_items_and_no_documents(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in benchmark_hits(documents([(1, "a b")]), none, ["doc_id"]).collect()] == [0]
