@@ -134,6 +134,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[: n - width + 1])
 
 
+def stretch_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash per stretch of neighbouring elements; equal stretches of any length hash alike."""
+    up, down = _powers_for(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * down[starts])
+
+
 def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     """Per text its sorted distinct window hashes; a shorter text is one window."""
     windows = window_hashes(words.hashes, width)
