@@ -16,9 +16,9 @@ from tally.llm.suffix_order import suffix_order
 
 #: Bytes of the string that decides a window's bucket: its minimiser.
 MINIMISER = 48
-#: A minimiser that stands in more places is common: its windows are counted one by one,
-#: as the strings around it, all different, may not fit a task.
-COMMON = 20_000
+#: A minimiser whose different strings have more bytes than this together is common: its
+#: windows are counted one by one, as the strings may not fit a task.
+COMMON = 8 << 20
 #: Bits of the tables that tell which minimisers repeat and which are common.
 TABLE_BITS = 27
 #: Bits of one row that Spark's bitmap functions build.
@@ -79,8 +79,15 @@ def _minimisers(window: int):
         for batch in batches:
             texts = w.plain(batch.column(0))
             for i, j in w.text_slices(texts):
-                keys, n = np.unique(_Windows(texts.slice(i, j - i), window).chosen, return_counts=True)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["bucket", "n"])
+                found = _Windows(texts.slice(i, j - i), window)
+                sizes = found.counts + window - 1
+                strings = w.stretch_hashes(_BYTE[found.data], found.starts, found.starts + sizes)
+                # Each run counts its minimiser's places, or its share where runs have the same one.
+                keys, n = np.unique(found.chosen, return_counts=True)
+                run = np.searchsorted(keys, found.least)
+                n = -(-n // np.maximum(np.bincount(run, minlength=len(n)), 1))
+                columns = [found.least.view(np.int64), strings.view(np.int64), sizes, n[run]]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["bucket", "string", "size", "n"])
 
     return run
 
@@ -94,11 +101,13 @@ def _tables(docs: DataFrame, window: int, common: int) -> Broadcast:
     slot = F.col("bucket").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
     parts = (
         docs.select("text")
-        .mapInArrow(_minimisers(window), "bucket long, n long")
+        .mapInArrow(_minimisers(window), "bucket long, string long, size long, n long")
+        .groupBy("bucket", "string")
+        .agg(F.sum("n").alias("n"), F.max("size").alias("size"))
         .groupBy(slot.alias("slot"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
         .where("n > 1")
-        .withColumn("kind", F.explode(F.when(F.col("n") > common, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+        .withColumn("kind", F.explode(F.when(F.col("size") > common, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
         .groupBy("kind", F.expr(f"slot div {_PART}").alias("part"))
         .agg(F.bitmap_construct_agg(F.col("slot") % _PART).alias("bits"))
     )
@@ -311,8 +320,8 @@ def without_repeated_bytes(
     with the smallest hash, and neighbouring windows travel there as one string. Only
     strings whose minimiser stands in two places travel, and equal ones are combined before
     the shuffle. A bucket's strings are put in one suffix array, in which equal windows
-    are neighbours. Windows whose minimiser stands in more than ``common`` places are
-    counted one by one instead, so no bucket outgrows a task.
+    are neighbours. Where the different strings of a minimiser have more than ``common``
+    bytes, their windows are counted one by one instead, so no bucket outgrows a task.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))

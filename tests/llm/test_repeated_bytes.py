@@ -46,7 +46,7 @@ def _by_hand(texts: list[bytes], window: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("common", [20_000, 2, 0])
+@pytest.mark.parametrize("common", [8 << 20, 2000, 0])
 def test_removal_matches_counting_all_strings(documents, sentences, common):
     shared = [sentences(s, 60) for s in range(3)]
     texts = [f"{sentences(10 + i, 30)} {shared[i % 3]} ñandú {sentences(40 + i, 20)} {shared[i % 2]}" for i in range(12)]
