@@ -73,11 +73,14 @@ def _verify(width: int, least_percent: int):
         same = np.stack(_identity(elements, first)) == np.stack(
             [table.column("set_a").to_numpy(), table.column("set_b").to_numpy()]
         )
-        ids = table.column("rep").to_numpy()
+        # A repeated id may have come with another text, one without shingles too.
+        full = sizes > 0
+        ids, sizes, same = table.column("rep").to_numpy()[full], sizes[full], same[:, full]
+        first = np.concatenate([[0], np.cumsum(sizes)])
         codes = np.unique(elements, return_inverse=True)[1]
         present = np.zeros(len(elements), bool)
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        usable = np.flatnonzero(same.all(axis=0) & (sizes > 0))
+        usable = np.flatnonzero(same.all(axis=0))
         for at in usable[:-1]:
             own = codes[first[at] : first[at + 1]]
             present[own] = True

@@ -76,6 +76,13 @@ def test_documents_without_id_and_repeated_rows(documents):
     assert near_duplicates(documents([])).collect() == []
 
 
+def test_repeated_id_whose_last_text_is_null(documents, sentences):
+    text = sentences(2, 80)
+    rows = [(1, text), (2, text + " more"), (2, None), (2, None)]
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents(rows)).collect())
+    assert got == [(1, 76, 1), (2, 0, 2), (2, 0, 2), (2, 77, 1)]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     shared, own = rng.integers(0, 2**63, 800, dtype=np.uint64), rng.integers(0, 2**63, 200, dtype=np.uint64)
@@ -85,12 +92,12 @@ def test_signatures_estimate_similarity():
     assert abs((found[0] == found[1]).mean() - 0.8) < 0.08
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_components_of_long_chains(spark, seed):
+@pytest.mark.parametrize(("seed", "links_per_task"), [(0, 1_000_000), (1, 20), (2, 100)])
+def test_components_of_long_chains(spark, seed, links_per_task):
     rng = random.Random(seed)
     ids = rng.sample(range(10_000), 300)
     links = [(ids[i], ids[i + 1]) for i in range(299) if i % 50 != 49] + [(ids[0], ids[0])]
-    got = connected_components(spark.createDataFrame(links, "x long, y long").repartition(7)).collect()
+    got = connected_components(spark.createDataFrame(links, "x long, y long").repartition(7), links_per_task).collect()
     want = {i: min(ids[k : k + 50]) for k in range(0, 300, 50) for i in ids[k : k + 50]}
     assert {r.node: r.component for r in got} == {i: c for i, c in want.items() if i != c}
     root = smallest_linked(5, np.array([4, 3]), np.array([3, 1]))
