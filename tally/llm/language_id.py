@@ -161,7 +161,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     )
     chosen = rows.groupBy("lang", "slot").agg(F.min("number").alias("number"))
     begin = F.pmod(F.col("number"), F.greatest(F.length("text") - PIECE, F.lit(0)) + 1).cast("int") + 1
-    pieces = rows.join(chosen, ["lang", "slot", "number"]).where("text IS NOT NULL")
+    # At most PIECES rows a language, so the texts stay where they are.
+    pieces = rows.join(F.broadcast(chosen), ["lang", "slot", "number"]).where("text IS NOT NULL")
     pieces = pieces.groupBy("lang", "slot").agg(F.min(F.substring("text", begin, F.lit(PIECE))).alias("piece"))
     samples: dict[str, list[bytes]] = {}
     for row in sorted(pieces.collect()):
