@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 #: Pages that weights are learned from, at most.
 LABELLED_PAGES = 2000
 
+# What a tag holds besides its name. It ends where another tag begins, so that no stretch of
+# text is read again for each unclosed tag before it.
+_INSIDE = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"""|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>"""
-    r"|<(script|style|noscript|template|svg|textarea|iframe|select|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    rf"|<svg(?=[\s/]){_INSIDE}/>"
+    rf"|<(script|style|noscript|template|svg|textarea|iframe|select|title)(?=[\s/>]){_INSIDE}+>.*?(?:</\1\s*>|$)"
+    r"|<[!?][^>]*(?:>|$)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_INSIDE}+)>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -79,13 +82,16 @@ class Element(NamedTuple):
 def _features(name: str, attributes: str) -> tuple[str, ...]:
     """What an element says about the text in it: its name and its class names.
 
-    Class names of the whole page tell no part of it from another.
+    Class names of the whole page tell no part of it from another. Those of an element that
+    marks main text often say what it is about or what stands beside it, such as
+    ``category-social`` or ``has-sidebar``, so there only whole names count.
     """
     if name in ("html", "body"):
         return ()
     found = {name} - LAYOUT
     for values in _NAMES.findall(attributes):
-        found.update(_WORD_PARTS.findall("".join(values).lower()))
+        names = "".join(values).lower()
+        found.update(names.split() if name in MARKED else _WORD_PARTS.findall(names))
     return tuple(found)
 
 
@@ -236,7 +242,8 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     """Weights from those of ``most`` pages that mark their main text as such.
 
     Such pages hold an ``article`` or ``main`` element. The pages looked at are those
-    with the smallest hashes of their ids. If none is marked, the weights are those of
+    with the smallest hashes of their ids. Of the names found there, the 10,000 with the
+    most words count. If none is marked, the weights are those of
     the names known from the start.
     """
     number = F.xxhash64(F.col(id_col).cast("string"))

@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import time
 import zipfile
 import zlib
 from collections import Counter
