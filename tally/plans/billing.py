@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tally.operators import billing as ops
 from tally.operators import billing_checks as checks
+from tally.operators.settlement import settle
 from tally.operators.updates import fits_broadcast, small_side
 from tally.sources.tables import BillingTables, read_table
 from tally.sources.workdir import new_work_dir
@@ -97,6 +98,12 @@ def pending_credit(
     return _plan(spark, root, reason, period).pending
 
 
+def credit_settlement(spark: SparkSession, root: str, reason: str = COMPENSATION_REASON) -> DataFrame:
+    """What each pending credit pays of each open invoice of its property, oldest invoice first."""
+    t = BillingTables.load(spark, root)
+    return settle(ops.pending_credit(t.credits, t.applications, t.cohort, reason), t.headers)
+
+
 def invoice_rounding_gap(spark: SparkSession, root: str, period: int = BILLING_PERIOD) -> DataFrame:
     """Credit lines of cohort properties with an active period invoice, with their gap and line total."""
     t = BillingTables.load(spark, root)

@@ -362,9 +362,32 @@ PLAN_SQL: dict[str, str] = {
     "adjustment_anomaly_flags": ADJUSTMENT_ANOMALY_FLAGS_SQL,
 }
 
+CREDIT_SETTLEMENT_SQL = f"""
+WITH pending AS (
+    SELECT c.cod_pred, c.cod_sfav, CAST(sum(round(c.valor - coalesce(a.valor_apl, 0), 2)) AS DECIMAL(38,6)) AS pend
+    FROM saldo_favor_cab c LEFT JOIN saldo_favor_det a ON a.cod_sfav = c.cod_sfav
+    WHERE c.motivo = '{_REASON}' AND c.cod_pred IN (SELECT cod_pred FROM predios_cohorte)
+    GROUP BY c.cod_pred, c.cod_sfav, c.valor HAVING pend > 0
+),
+credits AS (SELECT *, sum(pend) OVER (PARTITION BY cod_pred ORDER BY cod_sfav) AS hasta FROM pending),
+invoices AS (
+    SELECT *, sum(total) OVER (PARTITION BY cod_pred ORDER BY cod_peri, nro_seq) AS hasta
+    FROM factura_cab WHERE estado = 'A' AND total > 0
+),
+paid AS (
+    SELECT c.cod_pred, c.cod_sfav, i.cod_peri, i.nro_seq, least(c.hasta, i.hasta) AS until,
+           greatest(c.hasta - c.pend, i.hasta - i.total) AS since, c.hasta AS credit_end, i.hasta AS invoice_end
+    FROM credits c JOIN invoices i ON i.cod_pred = c.cod_pred
+)
+SELECT cod_pred, cod_sfav, cod_peri, nro_seq, CAST(until - since AS DECIMAL(38,6)) AS importe,
+       CAST(credit_end - until AS DECIMAL(38,6)) AS saldo_credito, CAST(invoice_end - until AS DECIMAL(38,6)) AS saldo_factura
+FROM paid WHERE until > since
+"""
+
 #: Over the billing tables alone.
 BILLING_SQL: dict[str, str] = {
     "billing_ready_cohort": BILLING_READY_COHORT_SQL,
+    "credit_settlement": CREDIT_SETTLEMENT_SQL,
     "cohort_check": COHORT_CHECK_SQL,
     "orphan_credit_applications": ORPHAN_CREDIT_APPLICATIONS_SQL,
     "reason_text_variants": REASON_TEXT_VARIANTS_SQL,

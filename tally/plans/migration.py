@@ -20,6 +20,7 @@ from tally.operators import constraints as cons
 from tally.operators import event_checks as checks
 from tally.operators import partitioning as part
 from tally.operators.target_care import archive_months
+from tally.operators.trips import assign_trips, with_trip_ids
 from tally.sources.tables import (
     EVENT_COLUMNS,
     PARTITIONED_EVENTS,
@@ -139,6 +140,20 @@ def event_schedule_orphans(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ loading
 
 
+def event_trip_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The trip of every event that arrived without a schedule id.
+
+    Besides, the whole event table is written with the ids of the trips found, for the foreign
+    key that the target declares. An event after its trip's arrival shows the trip here
+    but gets no id there.
+    """
+    events, out = _events(spark, root), new_work_dir(spark, "event_trip_assignment")
+    assign_trips(events.where(F.col("idprogramacion").isNull()), _schedules(spark, root)).write.parquet(f"{out}/asignados")
+    assigned = spark.read.parquet(f"{out}/asignados")
+    with_trip_ids(events, assigned).write.parquet(f"{out}/eventos")
+    return assigned.select(*ID_COLUMNS[:2], "fecha", "fecha_insercion", "viaje.idprogramacion", "viaje.fecha_salida", "en_viaje")
+
+
 def event_backfill(spark: SparkSession, root: str, desde=CALENDAR.start, hasta=CALENDAR.end) -> DataFrame:
     """Backfill whole arrival days ``[desde, hasta)`` into a fresh target and read them back."""
     path = new_work_dir(spark, "event_backfill")

@@ -173,6 +173,15 @@ def _rule_rows() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+EVENT_TRIP_ASSIGNMENT_SQL = """
+WITH e AS (SELECT row_number() OVER () AS n, * FROM eventos WHERE idprogramacion IS NULL)
+SELECT e.idevento, e.idvehiculo, e.fecha, e.fecha_insercion, p.idprogramacion, p.fecha_salida,
+       p.idprogramacion IS NOT NULL AND coalesce(e.fecha <= p.fecha_llegada, true) AS en_viaje
+FROM e LEFT JOIN progvehiculos p
+  ON p.idvehiculo = e.idvehiculo AND p.fecha_salida <= e.fecha AND p.estado <> 'CANCELADA'
+QUALIFY row_number() OVER (PARTITION BY e.n ORDER BY p.fecha_salida DESC, p.idprogramacion DESC) = 1
+"""
+
 VEHICLE_EVENT_MIGRATION_SQL = f"""
 WITH rules AS ({_rule_rows()}),
 per_rule AS (SELECT clave, count(*) AS origen FROM rules GROUP BY clave),
@@ -266,6 +275,7 @@ MIGRATION_SQL: dict[str, str] = {
     "event_constraint_violations": EVENT_CONSTRAINT_VIOLATIONS_SQL,
     "conform_event_schema": CONFORM_EVENT_SCHEMA_SQL,
     "event_schedule_orphans": EVENT_SCHEDULE_ORPHANS_SQL,
+    "event_trip_assignment": EVENT_TRIP_ASSIGNMENT_SQL,
     "event_backfill": EVENT_BACKFILL_SQL,
     "event_backfill_by_event_time": EVENT_BACKFILL_BY_EVENT_TIME_SQL,
     "event_month_archive": EVENT_MONTH_ARCHIVE_SQL,

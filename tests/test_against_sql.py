@@ -45,6 +45,7 @@ QUERIES = {
     "adjustment_anomaly_flags": billing.adjustment_anomaly_flags,
     "adjusted_invoice_balance": billing.adjusted_invoice_balance,
     "billing_ready_cohort": billing.billing_ready_cohort,
+    "credit_settlement": billing.credit_settlement,
     "cohort_check": billing.cohort_check,
     "orphan_credit_applications": billing.orphan_credit_applications,
     "reason_text_variants": billing.reason_text_variants,
@@ -62,6 +63,7 @@ QUERIES = {
     "event_constraint_violations": migration.event_constraint_violations,
     "conform_event_schema": migration.conform_event_schema,
     "event_schedule_orphans": migration.event_schedule_orphans,
+    "event_trip_assignment": migration.event_trip_assignment,
     "event_backfill": migration.event_backfill,
     "event_backfill_by_event_time": migration.event_backfill_by_event_time,
     "event_month_archive": migration.event_month_archive,

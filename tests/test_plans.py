@@ -28,6 +28,7 @@ LAZY_JOBS = {
     "adjustment_audit": billing.adjustment_audit,
     "billing_run_summary": billing.billing_run_summary,
     "adjustment_anomaly_flags": billing.adjustment_anomaly_flags,
+    "credit_settlement": billing.credit_settlement,
     "cohort_check": billing.cohort_check,
     "orphan_credit_applications": billing.orphan_credit_applications,
     "reason_text_variants": billing.reason_text_variants,
@@ -45,6 +46,7 @@ LAZY_JOBS = {
     "event_constraint_violations": migration.event_constraint_violations,
     "conform_event_schema": migration.conform_event_schema,
     "event_schedule_orphans": migration.event_schedule_orphans,
+    "event_trip_assignment": migration.event_trip_assignment,
     "event_range_read": migration.event_range_read,
     "partition_layout_check": migration.partition_layout_check,
     "target_monthly_counts": migration.target_monthly_counts,
