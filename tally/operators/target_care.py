@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 
 from tally.operators.partitioning import Calendar, as_date, backfill_rows, empty_days, read_target, write_days
 from tally.sources.tables import EVENT_COLUMNS, PARTITIONED_EVENTS
+from tally.streaming.events import BATCH, append_once
 
 ARCHIVE_REPORT = "mes string, filas bigint, en_vivo bigint, en_archivo bigint"
 REPAIR_REPORT = "dia date, filas_antes bigint, filas_despues bigint, faltaban bigint, sobraban bigint"
 
 # Steps of a month's move, in the order they are logged.
 COPIED, REMOVED = "copiado", "retirado"
-_MOVES = "mes date, paso string, hecho timestamp"
+_MOVES = "mes date, paso string, hecho timestamp, copia string"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -50,45 +51,55 @@ def _remove_month(spark: SparkSession, target_path: str, month: dt.date) -> None
 def archive_months(spark: SparkSession, live_path: str, archive_path: str, before) -> DataFrame:
     """Move all rows that arrived before the month start ``before`` into the archive.
 
-    Months are copied first, compared day by day, logged as copied, and only then removed
-    from the live target. A month logged as copied but not as removed was being removed when
-    an earlier run stopped: what is left of it in the live target is incomplete, so it is
-    removed without being copied again. Returns, per month that held rows, the rows before
-    the move and those now on either side.
+    Stop the writers of those months first. Rows are added to the archive, compared day by
+    day, logged as copied, and only then removed from the live target. What the archive
+    holds already is never rewritten, so rows that reach an archived month later are added by
+    the next run. Each copy has a name, which stays the same until it is logged: a run that
+    follows a stopped one adds only what is missing. Of a month that was being removed at
+    the stop, only rows that the archive lacks are copied again. Returns, per month that
+    held rows, the rows before the move and those now on either side.
     """
     limit = as_date(before)
     if limit.day != 1:
         raise ValueError(f"{limit} is not the first day of a month")
     log_path = f"{archive_path}_movimientos"
+    stored = T.StructType([*PARTITIONED_EVENTS.fields, T.StructField(BATCH, T.StringType())])
 
     def log(months: list[dt.date], step: str) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        spark.createDataFrame([(m, step, now) for m in months], _MOVES).coalesce(1).write.mode("append").parquet(log_path)
+        rows = [(m, step, now, copy) for m in months]
+        spark.createDataFrame(rows, _MOVES).coalesce(1).write.mode("append").parquet(log_path)
 
     def archive() -> DataFrame:
-        return _read_or_empty(spark, archive_path, PARTITIONED_EVENTS)
-
-    last = _read_or_empty(spark, log_path, _MOVES).groupBy("mes").agg(F.max_by("paso", "hecho").alias("paso"))
-    half_removed = {r["mes"] for r in last.where(F.col("paso") == COPIED).collect()}
-    live, archived = _month_rows(read_target(spark, live_path), limit), _month_rows(archive(), limit)
-    to_copy = sorted(set(live) - half_removed)
-    if to_copy:
-        rows = read_target(spark, live_path).where(F.col("mes").isin(to_copy))
-        write_days(rows, archive_path)
-        copied = archive().where(F.col("mes").isin(to_copy)).groupBy("dia").agg(F.count(F.lit(1)).alias("_copied"))
-        short = rows.groupBy("dia").count().join(copied, "dia", "left").where("NOT count <=> _copied")
+        return _read_or_empty(spark, archive_path, stored)
+
+    moves = _read_or_empty(spark, log_path, _MOVES)
+    copy = f"archivo#{moves.where(F.col('paso') == COPIED).select('copia').distinct().count()}"
+    last = moves.groupBy("mes").agg(F.max_by("paso", "hecho").alias("paso"), F.max_by("copia", "hecho").alias("copia"))
+    half_removed = {r["mes"]: r["copia"] for r in last.where(F.col("paso") == COPIED).collect()}
+    rows = read_target(spark, live_path).where((F.col("dia") < F.lit(limit)) & ~F.col("mes").isin(list(half_removed)))
+    for month, done in half_removed.items():
+        left = read_target(spark, live_path).where(F.col("mes") == F.lit(month))
+        rows = rows.unionByName(left.exceptAll(archive().where((F.col("mes") == F.lit(month)) & (F.col(BATCH) == done)).drop(BATCH)))
+    held = _month_rows(archive().where(F.col(BATCH) != copy), limit)
+    new = _month_rows(rows, limit)
+    if new:
+        append_once(rows, archive_path, copy, may_be_replay=True)
+        copied = archive().where(F.col(BATCH) == copy).groupBy("dia").agg(F.count(F.lit(1)).alias("_copied"))
+        short = rows.groupBy("dia").count().join(copied, "dia", "full_outer").where("NOT count <=> _copied")
         if not short.isEmpty():
             raise RuntimeError("archived days do not match the live target; nothing was removed")
-        log(to_copy, COPIED)
-    leaving = sorted(half_removed | set(to_copy))
+        log(sorted(new), COPIED)
+    leaving = sorted({*half_removed, *new})
     for month in leaving:
         _remove_month(spark, live_path, month)
     if leaving:
         log(leaving, REMOVED)
 
-    held = archived | {m: live[m] for m in to_copy}
     now_live, now_archived = _month_rows(read_target(spark, live_path), limit), _month_rows(archive(), limit)
-    report = [(f"{m:%Y-%m}", n, now_live.get(m, 0), now_archived.get(m, 0)) for m, n in held.items()]
+    report = [
+        (f"{m:%Y-%m}", held.get(m, 0) + new.get(m, 0), now_live.get(m, 0), now_archived.get(m, 0)) for m in {*held, *new}
+    ]
     stay = read_target(spark, live_path).where(F.col("dia") >= F.lit(limit)).groupBy("mes").count()
     report += [(f"{r['mes']:%Y-%m}", r["count"], r["count"], 0) for r in stay.collect()]
     return spark.createDataFrame(sorted(report), ARCHIVE_REPORT)

@@ -8,6 +8,8 @@ and later arrivals, so no file falls between the two and a restart takes none tw
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,25 @@ def take_arrived(spark: SparkSession, source: str, schedules: DataFrame, out_roo
 
 
 def finish(spark: SparkSession, source: str, out_root: str, names: cat.CutOverNames) -> DataFrame:
-    """Register both tables, swap their names if every month adds up, and count each month.
+    """Swap the loaded table into the live name if every month adds up, and count each month.
 
     Stop the writers of the source and take what has arrived before. A month adds up when its source
-    rows equal the loaded and the rejected ones. If one does not, the names stay as they are.
+    rows equal the loaded and the rejected ones. If one does not, the live name stays with the
+    source; take what is missing and call this again. The live table may stand in the catalog
+    already; otherwise it is registered over ``source``. A call after a stop between the two
+    renames finishes or undoes the swap, and one after a finished swap only counts.
     """
+    exists = spark.catalog.tableExists
     target_path = f"{out_root}/eventos_particionado"
-    cat.register_external(spark, names.live, source, RAW_EVENTS)
-    cat.register_external(spark, names.staged, target_path, PARTITIONED_EVENTS, ("mes", "dia"))
+    if not exists(names.live) and not exists(names.backup):
+        cat.register_external(spark, names.live, source, RAW_EVENTS)
+    swapped = exists(names.live) and exists(names.backup)
+    if exists(names.staged):
+        spark.sql(f"MSCK REPAIR TABLE {names.staged}")
+    elif not swapped:
+        cat.register_external(spark, names.staged, target_path, PARTITIONED_EVENTS, ("mes", "dia"))
+    old = names.backup if exists(names.backup) else names.live
+    spark.catalog.refreshTable(old)
     month = month_label(F.col(ARRIVAL)).alias("mes")
 
     def monthly(rows: DataFrame, column: str) -> DataFrame:
@@ -63,14 +76,19 @@ def finish(spark: SparkSession, source: str, out_root: str, names: cat.CutOverNa
     loaded = spark.read.schema(f"{ARRIVAL} timestamp_ntz, {BATCH} string").parquet(target_path)
     # The first micro-batch of the checkpoint holds all files that existed at the start.
     initial = F.col(BATCH).endswith("#0")
-    before = side_by_side(
-        monthly(spark.table(names.live), "origen"),
+    compared = f"{out_root}/conciliacion/{uuid.uuid4().hex}"
+    side_by_side(
+        monthly(spark.table(old), "origen"),
         monthly(loaded.where(initial), "carga_inicial"),
         monthly(loaded.where(~initial), "puesta_al_dia"),
         monthly(spark.read.parquet(f"{out_root}/cuarentena"), "apartadas"),
-    )
-    before.write.parquet(f"{out_root}/conciliacion")
-    before = spark.read.parquet(f"{out_root}/conciliacion")
-    if before.where("origen <> carga_inicial + puesta_al_dia + apartadas").isEmpty():
+    ).write.parquet(compared)
+    before = spark.read.parquet(compared)
+    adds_up = before.where("origen <> carga_inicial + puesta_al_dia + apartadas").isEmpty()
+    if not exists(names.live):
+        # An earlier call stopped when only the old table had been renamed.
+        spark.sql(f"ALTER TABLE {names.staged if adds_up else names.backup} RENAME TO {names.live}")
+    elif adds_up and not swapped:
         cat.swap_names(spark, names)
+    spark.catalog.refreshTable(names.live)
     return side_by_side(before, monthly(spark.table(names.live), "en_vivo")).select("mes", *COUNTS)
