@@ -19,6 +19,7 @@ from tally.operators import catalog as cat
 from tally.operators import constraints as cons
 from tally.operators import event_checks as checks
 from tally.operators import partitioning as part
+from tally.operators.delays import daily_delays, delay_percentiles
 from tally.operators.target_care import archive_months
 from tally.operators.trips import assign_trips, with_trip_ids
 from tally.sources.tables import (
@@ -100,6 +101,13 @@ def late_arriving_events(spark: SparkSession, root: str) -> DataFrame:
     return checks.late_arriving_events(_events(spark, root))
 
 
+def arrival_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long events take to arrive, per month and year, from one stored summary per arrival day."""
+    summaries = f"{new_work_dir(spark, 'arrival_delay_percentiles')}/resumen_diario"
+    daily_delays(_events(spark, root)).write.parquet(summaries)
+    return delay_percentiles(spark.read.parquet(summaries))
+
+
 def duplicate_event_rows(spark: SparkSession, root: str) -> DataFrame:
     """Full event rows stored more than once."""
     return checks.duplicate_event_rows(_events(spark, root))

@@ -173,6 +173,20 @@ def _rule_rows() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+EVENT_COPIES_SQL = f"SELECT DISTINCT {ALL_COLUMNS} FROM eventos"
+
+VEHICLE_SESSIONS_SQL = """
+WITH e AS (
+    SELECT idvehiculo, fecha, lag(fecha) OVER (PARTITION BY idvehiculo ORDER BY fecha) AS antes FROM eventos
+    WHERE idvehiculo IS NOT NULL AND fecha_insercion <= fecha + INTERVAL 2 DAY
+),
+numbered AS (
+    SELECT *, count(*) FILTER (antes IS NULL OR fecha >= antes + INTERVAL 24 HOUR)
+        OVER (PARTITION BY idvehiculo ORDER BY fecha) AS tramo FROM e
+)
+SELECT idvehiculo, min(fecha) AS inicio, max(fecha) AS fin, count(*) AS eventos FROM numbered GROUP BY idvehiculo, tramo
+"""
+
 EVENT_TRIP_ASSIGNMENT_SQL = """
 WITH e AS (SELECT row_number() OVER () AS n, * FROM eventos WHERE idprogramacion IS NULL)
 SELECT e.idevento, e.idvehiculo, e.fecha, e.fecha_insercion, p.idprogramacion, p.fecha_salida,
@@ -280,6 +294,8 @@ MIGRATION_SQL: dict[str, str] = {
     "event_backfill_by_event_time": EVENT_BACKFILL_BY_EVENT_TIME_SQL,
     "event_month_archive": EVENT_MONTH_ARCHIVE_SQL,
     "vehicle_last_position_stream": VEHICLE_LAST_POSITION_SQL,
+    "event_copies_stream": EVENT_COPIES_SQL,
+    "vehicle_sessions_stream": VEHICLE_SESSIONS_SQL,
     "event_catch_up_stream": EVENT_BACKFILL_SQL,
     "event_range_read": EVENT_RANGE_READ_SQL,
     "partition_layout_check": PARTITION_LAYOUT_CHECK_SQL,

@@ -76,6 +76,8 @@ QUERIES = {
     "vehicle_event_migration": migration.vehicle_event_migration,
     "event_migration_with_quarantine": migration.event_migration_with_quarantine,
     "event_arrival_counts_stream": streams.event_arrival_counts_stream,
+    "event_copies_stream": streams.event_copies_stream,
+    "vehicle_sessions_stream": streams.vehicle_sessions_stream,
     "event_catch_up_stream": streams.event_catch_up_stream,
     "vehicle_last_position_stream": streams.vehicle_last_position_stream,
 }
@@ -139,3 +141,24 @@ def test_column_statistics_match_sql(spark, data_dir, connections, scale):
         row = got[name]
         assert (row["filas"], row["nulos"], row["minimo"], row["maximo"]) == (rows, nulls, lo, hi), name
         assert abs(row["distintos"] - distinct) <= 0.05 * distinct, (name, row["distintos"], distinct)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delay_percentiles_keep_their_error_bound(spark, data_dir, connections, scale):
+    df = migration.arrival_delay_percentiles(spark, str(data_dir / scale))
+    assert df.columns == ["periodo", "filas", "p50", "p90", "p99"]
+    cur = connections[scale].execute(
+        "SELECT unnest([strftime(fecha_insercion, '%Y-%m'), strftime(fecha_insercion, '%Y')]) AS p,"
+        " date_diff('microsecond', fecha, fecha_insercion) / 1e6 AS s FROM eventos WHERE fecha IS NOT NULL AND fecha_insercion IS NOT NULL"
+    )
+    delays: dict[str, list[float]] = {}
+    for period, seconds in cur.fetchall():
+        delays.setdefault(period, []).append(seconds)
+    got = {r["periodo"]: r for r in df.collect()}
+    assert {p: r["filas"] for p, r in got.items()} == {p: len(d) for p, d in delays.items()}
+    for period, found in delays.items():
+        for name, percent in (("p50", 50), ("p90", 90), ("p99", 99)):
+            value = got[period][name]
+            assert value in found
+            assert 100 * sum(d <= value for d in found) >= (percent - 0.5) * len(found)
+            assert 100 * sum(d >= value for d in found) >= (99.5 - percent) * len(found)

@@ -10,7 +10,9 @@ import datetime as dt
 from test_migration_rules import event, frame
 
 from tally.operators.partitioning import backfill, read_target
+from tally.streaming.copies import distinct_events, distinct_events_stream
 from tally.streaming.events import append_once, arrival_counts_stream, catch_up_stream, latest_arrival_counts
+from tally.streaming.sessions import sessions_stream, vehicle_sessions
 
 
 def _arrive(spark, source, rows):
@@ -82,3 +84,43 @@ def test_replayed_batch_appends_only_what_its_first_attempt_did_not_store(spark,
     for _ in range(2):
         append_once(rows, f"{scratch}/t", "batch", True)
         assert sorted(r["idevento"] for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 1, 2, 2, 3]
+
+
+def test_copies_are_dropped_across_files_and_restarts(spark, scratch):
+    source, out, ckpt = f"{scratch}/eventos", f"{scratch}/out", f"{scratch}/ckpt"
+    day = dt.datetime(2025, 9, 3, 8)
+    once = [event(idevento=1, fecha_insercion=day), event(idevento=2, fecha_insercion=None), event(idevento=2, fecha_insercion=day)]
+    _arrive(spark, source, once[:2] * 2)
+    distinct_events_stream(spark, source, ckpt, out).awaitTermination()
+    _arrive(spark, source, once)
+    _arrive(spark, source, [event(idevento=1, fecha_insercion=day, municipio="bogotá"), *once])
+    for _ in range(2):
+        distinct_events_stream(spark, source, ckpt, out, max_files_per_trigger=1).awaitTermination()
+        got = distinct_events(spark, out)
+        want = frame(spark, [*once, event(idevento=1, fecha_insercion=day, municipio="bogotá")])
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_stretches_grow_together_in_any_order_of_files(spark, scratch):
+    source, ckpt = f"{scratch}/eventos", f"{scratch}/ckpt"
+    day = dt.datetime(2025, 9, 3)
+
+    def at(hour, late=0, **more):
+        when = day + dt.timedelta(hours=hour)
+        return event(fecha=when, fecha_insercion=when + dt.timedelta(hours=late), **more)
+
+    files = [[at(50), at(0), at(100, late=49)], [at(74), at(200)], [at(26, late=48), at(26), at(5, idvehiculo="V2")], [at(3, idvehiculo=None)]]
+    for rows in files:
+        _arrive(spark, source, rows)
+        sessions_stream(spark, source, ckpt, scratch).awaitTermination()
+    hours = {
+        (r.idvehiculo, (r.inicio - day).total_seconds() / 3600, (r.fin - day).total_seconds() / 3600, r.eventos)
+        for r in vehicle_sessions(spark, scratch).collect()
+    }
+    # 50 and 74 lie exactly 24 hours apart, 0 and 26 more than that.
+    assert hours == {("V1", 0, 0, 1), ("V1", 26, 26, 2), ("V1", 50, 50, 1), ("V1", 74, 74, 1), ("V1", 200, 200, 1), ("V2", 5, 5, 1)}
+    _arrive(spark, source, [at(h) for h in (13, 38, 60)])
+    sessions_stream(spark, source, ckpt, scratch).awaitTermination()
+    joined = {(r.idvehiculo, r.eventos) for r in vehicle_sessions(spark, scratch).where("idvehiculo = 'V1'").collect()}
+    assert joined == {("V1", 8), ("V1", 1)}
+    assert spark.read.parquet(f"{scratch}/tardios").count() == 1
