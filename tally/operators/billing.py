@@ -13,9 +13,8 @@ computation over a window (see :func:`fold_steps`).
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,7 @@ from tally.functions.decimals import (
     truncate_toward_zero,
     wide,
 )
+from tally.operators.rounding_chain import MISSING_ROUNDING_DEFAULT, run_in_blocks
 from tally.operators.running import POSITION, running_totals
 from tally.operators.updates import MATCHED, keyed_update, small_side
 from tally.sources.tables import MONEY
@@ -39,8 +39,6 @@ TRUNCATE = "Quitar valor decimal de la tabla saldo_favor_cab"
 ACTIVE_STATUS = "A"
 CREDIT_LINE_CONCEPT = 77
 ROUNDING_LINE_CONCEPT = 3
-# Amount assumed for a missing rounding-line value before adding a delta.
-MISSING_ROUNDING_DEFAULT = Decimal(2)
 
 PENDING_COLUMNS = ("cod_sfav", "cod_pred", "valor", "valor_apl", "pend_x_aplicar")
 PLAN_COLUMNS = PENDING_COLUMNS + (
@@ -414,51 +412,6 @@ FOLD_STEP_SCHEMA = T.StructType(
 _STEP_ORDER = ("cod_sfav", "linea_seq", "d")
 
 
-def _cents(x: Decimal) -> Decimal:
-    return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-
-
-def _fold_sorted_partitions(batches):
-    """Sequential fold over rows sorted by property and step order.
-
-    Used only for properties where a half-cent tie meets a sign change, the
-    one case the window form cannot decide. State is one property's running
-    values, so memory stays flat however many rows a property has.
-    """
-    current = None
-    a = t = None
-    paso = 0
-    with localcontext() as ctx:
-        ctx.prec = 60
-        for pdf in batches:
-            out = {name: [] for name in FOLD_STEP_SCHEMA.names}
-            for row in pdf.itertuples(index=False):
-                if row.cod_pred != current:
-                    current = row.cod_pred
-                    a = None if pd.isna(row.ajuste_actual) else row.ajuste_actual
-                    t = None if pd.isna(row.total) else row.total
-                    paso = 0
-                d = None if row.d is None or pd.isna(row.d) else row.d
-                paso += 1
-                a_prev, t_prev = a, t
-                base = MISSING_ROUNDING_DEFAULT if a is None else a
-                a = None if d is None else _cents(base + d)
-                t = None if (t is None or d is None) else _cents(t + d)
-                out["cod_pred"].append(row.cod_pred)
-                out["cod_sfav"].append(row.cod_sfav)
-                out["linea_seq"].append(None if pd.isna(row.linea_seq) else int(row.linea_seq))
-                out["d"].append(d)
-                out["paso"].append(paso)
-                out["n_pasos"].append(int(row.n_pasos))
-                out["a_prev"].append(a_prev)
-                out["a"].append(a)
-                out["t_prev"].append(t_prev)
-                out["t"].append(t)
-            yield pd.DataFrame(out, columns=FOLD_STEP_SCHEMA.names).astype(
-                {"linea_seq": "Int64", "paso": "int32", "n_pasos": "int32"}
-            )
-
-
 def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
     """Every adjust row of a property applied in turn, with values before and after.
 
@@ -488,8 +441,8 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
     exact, by induction over the steps; a running total that stays positive,
     for instance, is exact under the toward-+inf version. Only properties
     where no version is consistent (ties on both sides of a sign change) are
-    re-run by an exact sequential pass over their sorted rows, streamed with
-    constant memory.
+    re-run step by step, in blocks whose starting values are worked out first
+    (see :mod:`tally.operators.rounding_chain`).
     """
     rows = plan.where(F.col("accion_realizar") == F.lit(ADJUST)).select(
         "cod_pred",
@@ -597,14 +550,10 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
 
     cols = FOLD_STEP_SCHEMA.names
     exact = steps.where(F.col("_redo").isNull()).select(*cols)
-    redo = (
-        steps.where(F.col("_redo"))
-        .select("cod_pred", "cod_sfav", "linea_seq", "d", "total", "ajuste_actual", "n_pasos")
-        .repartition("cod_pred")
-        .sortWithinPartitions("cod_pred", *order)
-        .mapInPandas(_fold_sorted_partitions, FOLD_STEP_SCHEMA)
-    )
-    return exact.unionByName(redo)
+    redo = steps.where(F.col("_redo")).select(
+        "cod_pred", "cod_sfav", "linea_seq", "d", "total", "ajuste_actual", "paso", "n_pasos"
+    )
+    return exact.unionByName(run_in_blocks(redo, FOLD_STEP_SCHEMA))
 
 
 def fold_adjustments(steps: DataFrame, state: DataFrame) -> DataFrame:

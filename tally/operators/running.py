@@ -21,6 +21,8 @@ from tally.sources.workdir import cut_lineage
 
 POSITION = "_pos"
 _BLOCK = "_block"
+# Lets many rows that are equal in group and order lie in several blocks.
+_SALT = "_salt"
 
 
 def running_totals(
@@ -41,7 +43,10 @@ def running_totals(
     # branch (block totals, carried totals, the join) reads the same ids, and
     # a lost executor recomputes from the stored copy.
     blocked = cut_lineage(
-        staged.repartitionByRange(F.col(group), *order).withColumn(_BLOCK, F.spark_partition_id())
+        staged.withColumn(_SALT, F.rand(0))
+        .repartitionByRange(F.col(group), *order, F.col(_SALT))
+        .drop(_SALT)
+        .withColumn(_BLOCK, F.spark_partition_id())
     )
 
     in_block = Window.partitionBy(_BLOCK, group).orderBy(*order)

@@ -20,6 +20,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tally.operators import billing as ops
+from tally.operators.rounding_chain import run_in_blocks
 
 CENT = Decimal("0.01")
 
@@ -109,6 +110,25 @@ def test_fold_of_one_very_large_property_spread_over_blocks(spark):
         assert [got[pred][i + 1] for i in range(len(steps))] == steps
 
 
+def test_blocks_of_ties_around_zero_join_up_exactly(spark):
+    """Rows that swing around zero by half cents, many of them equal, lie in several blocks."""
+    rng = random.Random(3)
+    near = [Decimal(n) / 1000 for n in (5, -5, 15, -15, 4, -6, 1005, -1005)]
+    props = {
+        1: (Decimal("0.004"), Decimal("-0.013"), [rng.choice(near) for _ in range(4000)]),
+        2: (None, Decimal("0.5"), [None if i % 97 == 50 else rng.choice(near) for i in range(900)]),
+        3: (Decimal("-3"), None, [rng.choice(near) for _ in range(5)]),
+    }
+    rows = [(p, i, p, t0, a0, d, i + 1, len(ds)) for p, (a0, t0, ds) in props.items() for i, d in enumerate(ds)]
+    steps = spark.createDataFrame(
+        rows,
+        "cod_pred long, cod_sfav long, linea_seq long, total decimal(38,6), ajuste_actual decimal(38,6), d decimal(38,6), paso int, n_pasos int",
+    ).repartition(5)
+    got = {(r.cod_pred, r.paso): (r.a_prev, r.a, r.t_prev, r.t) for r in run_in_blocks(steps, ops.FOLD_STEP_SCHEMA).collect()}
+    want = {(p, i + 1): step for p, (a0, t0, ds) in props.items() for i, step in enumerate(model(a0, t0, ds))}
+    assert got == want
+
+
 def _outcomes(a0, t0, ds):
     """The values written for every order of ``ds``."""
     return {(*model(a0, t0, order)[-1][1::2], None if order[-1] is None else cents(order[-1])) for order in permutations(ds)}

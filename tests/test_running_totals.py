@@ -33,3 +33,9 @@ def test_running_totals_join_up_across_blocks(spark):
             total += v
             expected[(g, k)] = (pos, total)
     assert got == expected
+
+
+def test_equal_rows_are_spread_over_blocks(spark):
+    rows = spark.range(4000).select(F.lit(1).alias("g"), F.lit(5).alias("k"), F.lit(2).alias("x"))
+    got = running_totals(rows, "g", [F.col("k")], {"s": F.col("x")})
+    assert sorted((r[POSITION], r["s"]) for r in got.collect()) == [(i, 2 * i) for i in range(1, 4001)]
