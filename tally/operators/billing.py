@@ -31,6 +31,7 @@ from tally.operators.rounding_chain import MISSING_ROUNDING_DEFAULT, run_in_bloc
 from tally.operators.running import POSITION, running_totals
 from tally.operators.updates import MATCHED, keyed_update, small_side
 from tally.sources.tables import MONEY
+from tally.sources.workdir import cut_lineage
 
 # The two action labels of the adjustment plan, as the billing system stores them.
 ADJUST = "sumar al campo vad_conc de factura_det"
@@ -548,6 +549,8 @@ def fold_steps(plan: DataFrame, state: DataFrame) -> DataFrame:
         F.when(~(exact_t & exact_a), F.lit(True)).alias("_redo"),
     )
 
+    # Both branches below read the stored steps, so they are worked out once.
+    steps = cut_lineage(steps)
     cols = FOLD_STEP_SCHEMA.names
     exact = steps.where(F.col("_redo").isNull()).select(*cols)
     redo = steps.where(F.col("_redo")).select(
