@@ -187,6 +187,13 @@ numbered AS (
 SELECT idvehiculo, min(fecha) AS inicio, max(fecha) AS fin, count(*) AS eventos FROM numbered GROUP BY idvehiculo, tramo
 """
 
+SILENT_VEHICLE_SQL = """
+WITH heard AS (SELECT DISTINCT idvehiculo, fecha_insercion AS t FROM eventos WHERE idvehiculo IS NOT NULL AND fecha_insercion IS NOT NULL),
+followed AS (SELECT *, lead(t) OVER (PARTITION BY idvehiculo ORDER BY t) AS luego, max(t) OVER () AS ultima FROM heard)
+SELECT idvehiculo, t AS ultima_llegada, t + INTERVAL 7 DAY AS aviso FROM followed
+WHERE coalesce(luego > t + INTERVAL 7 DAY, true) AND ultima > t + INTERVAL 7 DAY
+"""
+
 EVENT_TRIP_ASSIGNMENT_SQL = """
 WITH e AS (SELECT row_number() OVER () AS n, * FROM eventos WHERE idprogramacion IS NULL)
 SELECT e.idevento, e.idvehiculo, e.fecha, e.fecha_insercion, p.idprogramacion, p.fecha_salida,
@@ -295,6 +302,7 @@ MIGRATION_SQL: dict[str, str] = {
     "event_month_archive": EVENT_MONTH_ARCHIVE_SQL,
     "vehicle_last_position_stream": VEHICLE_LAST_POSITION_SQL,
     "event_copies_stream": EVENT_COPIES_SQL,
+    "silent_vehicle_stream": SILENT_VEHICLE_SQL,
     "vehicle_sessions_stream": VEHICLE_SESSIONS_SQL,
     "event_catch_up_stream": EVENT_BACKFILL_SQL,
     "event_range_read": EVENT_RANGE_READ_SQL,

@@ -12,7 +12,7 @@ from test_migration_rules import event, frame
 from tally.operators.partitioning import backfill, read_target
 from tally.streaming.copies import distinct_events, distinct_events_stream
 from tally.streaming.events import append_once, arrival_counts_stream, catch_up_stream, latest_arrival_counts
-from tally.streaming.sessions import sessions_stream, vehicle_sessions
+from tally.streaming.sessions import sessions_stream, silence_stream, silent_vehicles, vehicle_sessions
 
 
 def _arrive(spark, source, rows):
@@ -124,3 +124,26 @@ def test_stretches_grow_together_in_any_order_of_files(spark, scratch):
     joined = {(r.idvehiculo, r.eventos) for r in vehicle_sessions(spark, scratch).where("idvehiculo = 'V1'").collect()}
     assert joined == {("V1", 8), ("V1", 1)}
     assert spark.read.parquet(f"{scratch}/tardios").count() == 1
+
+
+def test_each_silence_is_told_once_in_any_order_of_files(spark, scratch):
+    source, ckpt, out = f"{scratch}/eventos", f"{scratch}/ckpt", f"{scratch}/out"
+    start = dt.datetime(2025, 9, 1)
+
+    def at(day, vehicle="V1"):
+        return event(idvehiculo=vehicle, fecha_insercion=start + dt.timedelta(days=day))
+
+    def told():
+        silence_stream(spark, source, ckpt, out).awaitTermination()
+        return sorted((r.idvehiculo, (r.ultima_llegada - start).days, (r.aviso - start).days) for r in silent_vehicles(spark, out).collect())
+
+    _arrive(spark, source, [at(0), at(0), at(7), at(14, "V2"), at(30, None)])
+    assert told() == []
+    _arrive(spark, source, [at(15, "V2")])
+    assert told() == [("V1", 7, 14)]
+    assert told() == [("V1", 7, 14)]
+    _arrive(spark, source, [at(20), at(40)])
+    assert told() == [("V1", 7, 14), ("V1", 20, 27), ("V2", 15, 22)]
+    # A file that was held up shows that V1 was never silent before day 20.
+    _arrive(spark, source, [at(13)])
+    assert told() == [("V1", 20, 27), ("V2", 15, 22)]
