@@ -1,8 +1,8 @@
 """Checks over the raw event table and the migrated copy.
 
 The event table has no unique key, so copies and id repeats are found by
-grouping on the full row; identical rows are combined map-side before the
-shuffle, which keeps a heavily copied row from skewing one task.
+grouping on a short identity of the full row; identical rows are combined map-side
+before the shuffle, which keeps a heavily copied row from skewing one task.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions.rows import row_identity
 from tally.functions.timecols import month_label, whole_hours_between
 from tally.sources.tables import EVENT_COLUMNS, RAW_EVENTS
 
@@ -17,7 +18,7 @@ from tally.sources.tables import EVENT_COLUMNS, RAW_EVENTS
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """One row per full row stored two or more times, NULLs equal to NULLs."""
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        events.groupBy("idevento", "idvehiculo", "fecha_insercion", *row_identity(EVENT_COLUMNS))
         .agg(F.count(F.lit(1)).alias("copias"))
         .where(F.col("copias") >= 2)
         .select("idevento", "idvehiculo", "fecha_insercion", "copias")
@@ -28,7 +29,7 @@ def event_id_repeats(events: DataFrame) -> DataFrame:
     """Non-NULL ids carried by two or more rows, with how many distinct rows share them."""
     variants = (
         events.where(F.col("idevento").isNotNull())
-        .groupBy(*EVENT_COLUMNS)
+        .groupBy("idevento", *row_identity(EVENT_COLUMNS))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
