@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tally.operators import constraints as cons
 from tally.operators import event_checks as checks
 from tally.operators import partitioning as part
 from tally.operators.delays import daily_delays, delay_percentiles
+from tally.operators.map_layout import read_region, write_map_target
+from tally.operators.stop_places import stop_places
 from tally.operators.target_care import archive_months
 from tally.operators.trips import assign_trips, with_trip_ids
 from tally.sources.tables import (
@@ -38,6 +41,8 @@ SINGLE_MONTH = dt.date(2025, 9, 1)
 SAMPLE_RANGE = (dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1))
 # Months before this one leave the live target.
 ARCHIVE_BEFORE = dt.date(2025, 1, 1)
+# A stretch of the map: west, east, south and north limit.
+SAMPLE_REGION = tuple(Decimal(v) for v in ("-76.2", "-76.1", "2.85", "2.95"))
 
 ID_COLUMNS = ("idevento", "idvehiculo", "fecha_insercion")
 
@@ -200,6 +205,18 @@ def event_range_read(spark: SparkSession, root: str, desde=SAMPLE_RANGE[0], hast
     return part.read_range(spark, calendar_target(spark, root), desde, hasta)
 
 
+def map_region_target(spark: SparkSession, root: str, region: tuple[Decimal, ...] = SAMPLE_REGION) -> DataFrame:
+    """All valid events written in map order, and one region read back from the few files that can hold it."""
+    path = new_work_dir(spark, "map_region_target")
+    write_map_target(cons.valid_conformed(_events(spark, root)), path)
+    return read_region(spark, path, *region)
+
+
+def vehicle_stop_places(spark: SparkSession, root: str) -> DataFrame:
+    """Places where vehicles stop often, from the positions of their stop events."""
+    return stop_places(_events(spark, root))
+
+
 def event_month_archive(spark: SparkSession, root: str, limite: dt.date = ARCHIVE_BEFORE) -> DataFrame:
     """Load the calendar, then move the months before ``limite`` into an archive; rows per month and side."""
     work = new_work_dir(spark, "event_month_archive")

@@ -203,6 +203,19 @@ FROM e LEFT JOIN progvehiculos p
 QUALIFY row_number() OVER (PARTITION BY e.n ORDER BY p.fecha_salida DESC, p.idprogramacion DESC) = 1
 """
 
+MAP_REGION_TARGET_SQL = f"""
+SELECT {TARGET_COLUMNS} FROM eventos
+WHERE {VALID} AND xpos >= -76.2 AND xpos < -76.1 AND ypos >= 2.85 AND ypos < 2.95"""
+
+LATE_SCHEDULE_SQL = """
+SELECT e.idevento, e.idvehiculo, e.fecha_insercion, e.idprogramacion, min(p.fecha_salida) AS fecha_salida,
+       min(p.fecha_salida) IS NULL AS huerfano
+FROM (SELECT *, row_number() OVER () AS fila FROM eventos) e
+LEFT JOIN progvehiculos p
+  ON p.idprogramacion = e.idprogramacion AND p.fecha_salida <= e.fecha_insercion + INTERVAL 30 DAY
+WHERE e.idprogramacion IS NOT NULL AND e.fecha_insercion IS NOT NULL
+GROUP BY e.fila, e.idevento, e.idvehiculo, e.fecha_insercion, e.idprogramacion"""
+
 VEHICLE_EVENT_MIGRATION_SQL = f"""
 WITH rules AS ({_rule_rows()}),
 per_rule AS (SELECT clave, count(*) AS origen FROM rules GROUP BY clave),
@@ -302,6 +315,8 @@ MIGRATION_SQL: dict[str, str] = {
     "event_month_archive": EVENT_MONTH_ARCHIVE_SQL,
     "vehicle_last_position_stream": VEHICLE_LAST_POSITION_SQL,
     "event_copies_stream": EVENT_COPIES_SQL,
+    "late_schedule_stream": LATE_SCHEDULE_SQL,
+    "map_region_target": MAP_REGION_TARGET_SQL,
     "silent_vehicle_stream": SILENT_VEHICLE_SQL,
     "vehicle_sessions_stream": VEHICLE_SESSIONS_SQL,
     "event_catch_up_stream": EVENT_BACKFILL_SQL,

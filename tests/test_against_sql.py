@@ -77,6 +77,8 @@ QUERIES = {
     "event_migration_with_quarantine": migration.event_migration_with_quarantine,
     "event_arrival_counts_stream": streams.event_arrival_counts_stream,
     "event_copies_stream": streams.event_copies_stream,
+    "late_schedule_stream": streams.late_schedule_stream,
+    "map_region_target": migration.map_region_target,
     "silent_vehicle_stream": streams.silent_vehicle_stream,
     "vehicle_sessions_stream": streams.vehicle_sessions_stream,
     "event_catch_up_stream": streams.event_catch_up_stream,
