@@ -1,4 +1,4 @@
-"""Upkeep of a loaded target: archiving old months and repairing days that differ from the source.
+"""Upkeep of a loaded target: archiving old months, repairing days that differ from the source, merging small files.
 
 Both work on whole month and day partitions and send at most one row per day of the
 calendar to the driver. A stopped run is finished by running it again.
@@ -7,6 +7,7 @@ calendar to the driver. A stopped run is finished by running it again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,15 @@ from tally.sources.tables import EVENT_COLUMNS, PARTITIONED_EVENTS
 from tally.streaming.events import BATCH, append_once
 
 ARCHIVE_REPORT = "mes string, filas bigint, en_vivo bigint, en_archivo bigint"
+COMPACTION_REPORT = "dia date, filas_antes bigint, filas_despues bigint, archivos_antes bigint, archivos_despues bigint"
 REPAIR_REPORT = "dia date, filas_antes bigint, filas_despues bigint, faltaban bigint, sobraban bigint"
 
 # Steps of a month's move, in the order they are logged.
 COPIED, REMOVED = "copiado", "retirado"
+#: A day's files are merged into files of about this many bytes.
+FILE_BYTES = 128 * 1024 * 1024
+CONFIRMED, REPLACED = "confirmado", "sustituido"
+_MERGES = "copia string, paso string, hecho timestamp"
 _MOVES = "mes date, paso string, hecho timestamp, copia string"
 
 
@@ -153,3 +159,76 @@ def repair_target(source: DataFrame, target_path: str, calendar: Calendar = Cale
     after = {r["dia"]: r["count"] for r in counts.collect()}
     report = [(day, n_target, after.get(day, 0), *changes[day]) for day, (_, n_target) in sorted(days.items())]
     return spark.createDataFrame(report, REPAIR_REPORT)
+
+
+def _day_files(target: DataFrame) -> dict[dt.date, tuple[int, int, int]]:
+    """Rows, files that hold them and their bytes, per day."""
+    files = target.groupBy("dia", "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
+    days = files.groupBy("dia").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+    return {r["dia"]: (r["n"], r["files"], r["bytes"]) for r in days.collect()}
+
+
+def _write_merged(rows: DataFrame, parts: dict[dt.date, int], path: str) -> None:
+    """Replace the days of ``rows``, each written by as many tasks as ``parts`` says and so into as many files."""
+    spark = rows.sparkSession
+    sizes = F.broadcast(spark.createDataFrame(list(parts.items()), "dia date, _parts int"))
+    part, files = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.col("_parts")), sum(parts.values())
+    tasks = min(files, max(int(spark.conf.get("spark.sql.shuffle.partitions")), files // 8))
+    spread = rows.join(sizes, "dia").withColumn("_part", part).repartition(tasks, "dia", "_part").drop("_parts", "_part")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes", "dia").parquet(path)
+
+
+def _add_missing(merged: DataFrame, target: DataFrame, target_path: str) -> None:
+    """Append the rows of a confirmed copy that the target lost when their days were being replaced."""
+    held = target.where(F.col("dia").isin([r["dia"] for r in merged.select("dia").distinct().collect()]))
+    among = F.col("dia").isin(list(differing_days(merged, held)))
+    lost = merged.where(among).exceptAll(held.where(among))
+    lost.hint("rebalance", "mes", "dia").write.mode("append").partitionBy("mes", "dia").parquet(target_path)
+
+
+def compact_days(spark: SparkSession, target_path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the files of each day into as few as ``file_bytes`` allows; rows, columns and days stay.
+
+    Stop the target's writers first. Merged rows are written beside the target and compared with the
+    days they come from. Only then are they logged as confirmed and put in place of the old files.
+    If a run stops while days are being replaced, the next one first adds what the target lacks of the
+    confirmed copy, so rows that arrived in between stay. Days that have few enough files are not
+    touched. Copies and log stay beside the target. Returns rows and files of every day before and after.
+    """
+    log_path = f"{target_path}_compactaciones"
+    named = T.StructType([*PARTITIONED_EVENTS.fields, T.StructField(BATCH, T.StringType())])
+
+    def log(copy: str, step: str) -> None:
+        row = (copy, step, dt.datetime.now(dt.timezone.utc))
+        spark.createDataFrame([row], _MERGES).coalesce(1).write.mode("append").parquet(log_path)
+
+    def stored(path: str) -> DataFrame:
+        """Rows with the names of the micro-batches that wrote them, if any did."""
+        rows = spark.read.schema(named).parquet(path)
+        return rows.drop(BATCH) if rows.where(F.col(BATCH).isNotNull()).isEmpty() else rows
+
+    def parts(days: dict[dt.date, tuple[int, int, int]]) -> dict[dt.date, int]:
+        return {day: min(files, -(-size // file_bytes)) for day, (_, files, size) in days.items()}
+
+    steps = _read_or_empty(spark, log_path, _MERGES)
+    last = steps.groupBy("copia").agg(F.max_by("paso", "hecho").alias("paso"))
+    for stopped in last.where(F.col("paso") == CONFIRMED).collect():
+        merged = stored(stopped["copia"])
+        _add_missing(merged, spark.read.schema(named).parquet(target_path).select(*merged.columns), target_path)
+        log(stopped["copia"], REPLACED)
+
+    before = _day_files(read_target(spark, target_path))
+    fewer = {day: n for day, n in parts(before).items() if n < before[day][1]}
+    if fewer:
+        copy = f"{target_path}_fusion/{uuid.uuid4().hex}"
+        rows = stored(target_path).where(F.col("dia").isin(list(fewer)))
+        _write_merged(rows, fewer, copy)
+        merged = stored(copy)
+        if differing_days(rows, merged):
+            raise RuntimeError("merged days do not match the target; nothing was replaced")
+        log(copy, CONFIRMED)
+        _write_merged(merged, parts(_day_files(read_target(spark, copy))), target_path)
+        log(copy, REPLACED)
+    after = _day_files(read_target(spark, target_path))
+    report = [(day, n, after.get(day, (0, 0))[0], files, after.get(day, (0, 0))[1]) for day, (n, files, _) in sorted(before.items())]
+    return spark.createDataFrame(report, COMPACTION_REPORT)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tally.operators import billing as ops
 from tally.operators import billing_checks as checks
+from tally.operators.published_values import reversible_cells, value_history, without_run
 from tally.operators.settlement import settle
 from tally.operators.updates import fits_broadcast, small_side
 from tally.sources.tables import BillingTables, read_table
@@ -329,6 +330,14 @@ def _manifest(out_root: str) -> str:
     return f"{out_root}/_published"
 
 
+def _publish(spark: SparkSession, out_root: str, attempt: str) -> None:
+    """Make a complete attempt the published one by appending its manifest row."""
+    row = (attempt.rsplit("/", 1)[-1], attempt, dt.datetime.now(dt.timezone.utc))
+    spark.createDataFrame([row], "intento string, ruta string, publicado timestamp").coalesce(1).write.mode("append").parquet(
+        _manifest(out_root)
+    )
+
+
 def published_attempt(spark: SparkSession, out_root: str) -> str | None:
     """Folder of the last published attempt under ``out_root``, or None.
 
@@ -371,8 +380,7 @@ def run_billing_adjustment(
     ops.require_actionable(bp.detail, on_no_action)
     detail = bp.detail.where(F.col("accion_realizar").isNotNull()) if on_no_action == "skip" else bp.detail
 
-    attempt_id = uuid.uuid4().hex
-    attempt = f"{out_root}/attempts/{attempt_id}"
+    attempt = f"{out_root}/attempts/{uuid.uuid4().hex}"
     plan = _write_read(spark, detail, f"{attempt}/_plan")
     state = _write_read(
         spark, ops.active_invoice_state(tables.headers, tables.lines, plan, period), f"{attempt}/_state"
@@ -391,10 +399,7 @@ def run_billing_adjustment(
         f"{attempt}/celdas"
     )
 
-    spark.createDataFrame(
-        [(attempt_id, attempt, dt.datetime.now(dt.timezone.utc))],
-        "intento string, ruta string, publicado timestamp",
-    ).coalesce(1).write.mode("append").parquet(_manifest(out_root))
+    _publish(spark, out_root, attempt)
     return attempt
 
 
@@ -457,3 +462,47 @@ def run_periods(
 def billing_multi_period_run(spark: SparkSession, root: str) -> DataFrame:
     """The billing job for the last three periods of the year in turn; returns the cells written."""
     return run_periods(spark, BillingTables.load(spark, root), new_work_dir(spark, "billing_multi_period_run"))
+
+
+def published_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """For how long each credit value and invoice total held while several periods were billed, written as a table."""
+    tables, out = BillingTables.load(spark, root), new_work_dir(spark, "published_value_history")
+    cells = run_periods(spark, tables, out)
+    first = {"saldo_favor_cab": tables.credits, "factura_cab": tables.headers}
+    return _write_read(spark, value_history(first, cells, BILLING_PERIODS), f"{out}/historia")
+
+
+def reverse_run(
+    spark: SparkSession, tables: BillingTables, out_root: str, run: int, periods: Sequence[int] = BILLING_PERIODS
+) -> str:
+    """Take back one of the runs that :func:`run_periods` published under ``out_root``.
+
+    Every value the run wrote becomes what it was before, unless a later run has written it
+    again. The three restored tables are published together as a new version under
+    ``out_root/sin_<run>``; the versions of the runs stay as they are. ``tables`` are the inputs of the first
+    run. Returns the folder of the new version, which also holds the cells.
+    """
+    attempts = [published_attempt(spark, f"{out_root}/{period}") for period in periods]
+    at = list(periods).index(run)
+    logs = [spark.read.parquet(f"{a}/celdas").withColumn("periodo", F.lit(p)) for a, p in zip(attempts, periods, strict=True)]
+    cells = logs[at]
+    for log in logs[at + 1 :]:
+        cells = cells.unionByName(log)
+
+    out = f"{out_root}/sin_{run}"
+    attempt = f"{out}/attempts/{uuid.uuid4().hex}"
+    reversible = _write_read(spark, reversible_cells(cells, run, periods[at + 1 :]), f"{attempt}/celdas")
+    first = {"saldo_favor_cab": tables.credits, "factura_det": tables.lines, "factura_cab": tables.headers}
+    for table in PUBLISHED_TABLES:
+        now = spark.read.parquet(f"{attempts[-1]}/{table}")
+        before = spark.read.parquet(f"{attempts[at - 1]}/{table}") if at else first[table]
+        without_run(table, now, before, reversible).write.parquet(f"{attempt}/{table}")
+    _publish(spark, out, attempt)
+    return attempt
+
+
+def billing_run_reversal(spark: SparkSession, root: str, run: int = BILLING_PERIOD) -> DataFrame:
+    """Bill several periods in turn, then take one run back; returns its cells and which were restored."""
+    tables, out = BillingTables.load(spark, root), new_work_dir(spark, "billing_run_reversal")
+    run_periods(spark, tables, out)
+    return spark.read.parquet(f"{reverse_run(spark, tables, out, run)}/celdas")

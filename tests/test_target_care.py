@@ -13,7 +13,7 @@ from test_migration_rules import event, frame
 
 from tally.operators import catalog as cat
 from tally.operators import target_care as care
-from tally.operators.partitioning import backfill_rows, read_target
+from tally.operators.partitioning import backfill_rows, empty_days, read_target
 from tally.plans.live_migration import finish, take_arrived
 from tally.sources.tables import RAW_EVENTS, SCHEDULES
 from tally.streaming.events import append_once
@@ -68,6 +68,57 @@ def test_a_stopped_archive_run_is_finished_by_the_next(spark, scratch, monkeypat
     assert _ids(spark, live) == []
 
 
+def test_small_files_are_merged_once(spark, scratch):
+    target = f"{scratch}/target"
+    for load in range(3):
+        _land(spark, target, f"load{load}", [load, 7])
+    _land(spark, target, "other day", [50], dt.datetime(2025, 2, 1))
+    days = [(DECEMBER.date(), 6, 6, 3, 1), (dt.date(2025, 2, 1), 1, 1, 1, 1)]
+    assert [tuple(r) for r in care.compact_days(spark, target).collect()] == days
+    files = sorted(spark.read.parquet(target).inputFiles())
+    days[0] = (DECEMBER.date(), 6, 6, 1, 1)
+    assert [tuple(r) for r in care.compact_days(spark, target).collect()] == days
+    assert sorted(spark.read.parquet(target).inputFiles()) == files
+    # A micro-batch that runs again still finds its rows.
+    rows = backfill_rows(frame(spark, [event(idevento=i, fecha_insercion=DECEMBER) for i in (1, 7)]), dt.date(2024, 1, 1), LIMIT)
+    append_once(rows, target, "load1", may_be_replay=True)
+    assert _ids(spark, target) == [0, 1, 2, 7, 7, 7, 50]
+
+
+def test_large_days_keep_several_files(spark, scratch):
+    target = f"{scratch}/target"
+    for load in range(4):
+        _land(spark, target, f"load{load}", range(100 * load, 100 * load + 100))
+    size = care._day_files(read_target(spark, target))[DECEMBER.date()][2]
+    day = care.compact_days(spark, target, file_bytes=size // 2 + 1).first()
+    assert (day.filas_antes, day.filas_despues, day.archivos_antes) == (400, 400, 4) and day.archivos_despues <= 2
+    assert _ids(spark, target) == list(range(400))
+
+
+@pytest.mark.parametrize("lost", [False, True])
+def test_a_stopped_merge_loses_and_doubles_nothing(spark, scratch, monkeypatch, lost):
+    target = f"{scratch}/target"
+    for load in range(3):
+        _land(spark, target, f"load{load}", [load, 7])
+    write = care._write_merged
+
+    def stop(rows, parts, path):
+        if path != target:
+            return write(rows, parts, path)
+        if lost:  # the old files are gone, the new ones not yet in place
+            empty_days(spark, target, [DECEMBER.date()])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(care, "_write_merged", stop)
+    with pytest.raises(KeyboardInterrupt):
+        care.compact_days(spark, target)
+    monkeypatch.undo()
+    _land(spark, target, "later", [60])
+    day = care.compact_days(spark, target).first()
+    assert (day.filas_antes, day.filas_despues, day.archivos_despues) == (7, 7, 1)
+    assert _ids(spark, target) == [0, 1, 2, 7, 7, 7, 60]
+
+
 @pytest.fixture()
 def moving(spark, scratch):
     """A source folder with one event, its copy under way, and the names of both tables."""
