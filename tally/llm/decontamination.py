@@ -22,19 +22,19 @@ class Passages:
 
     def __init__(self, items: pa.Table, window: int, least_words: int = 1):
         texts = w.plain(items.column("text"))
-        found = w.words_of(texts, w.ALPHANUMERIC_FOLDED)
-        names = items.column("item").to_pylist()
-        by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:], strict=True)):
-            if b - a >= max(1, least_words):
-                length = min(window, int(b - a))
-                rows = np.lib.stride_tricks.sliding_window_view(found.hashes[a:b], length)
-                by_length.setdefault(length, []).append((rows, np.full(len(rows), i)))
-        self.names = names
-        self.searches = [
-            (SequenceSearch(np.concatenate([r for r, _ in parts])), np.concatenate([i for _, i in parts]))
-            for parts in by_length.values()
-        ]
+        parts = [w.words_of(texts.slice(i, j - i), w.ALPHANUMERIC_FOLDED) for i, j in w.text_slices(texts)]
+        known = np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in parts)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.first) for p in parts)])
+        first = np.cumsum(counts) - counts
+        lengths = np.where(counts >= max(1, least_words), np.minimum(counts, window), 0)
+        self.names = items.column("item").to_pylist()
+        self.searches = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            item = np.flatnonzero(lengths == length)
+            windows = counts[item] - length + 1
+            before = np.cumsum(windows) - windows
+            starts = np.arange(windows.sum()) + np.repeat(first[item] - before, windows)
+            self.searches.append((SequenceSearch(known, starts, length), np.repeat(item, windows)))
 
     def hits(self, words: w.Words) -> tuple[np.ndarray, list[set[str]]]:
         """Which words lie in an occurrence, and per text the items that occur."""

@@ -29,21 +29,24 @@ def _tail(hashes: np.ndarray, last: np.ndarray, words: int) -> np.ndarray:
 
 
 class SequenceSearch:
-    """Finds sequences of ``length`` words. ``sequences`` has one row of hashes each."""
+    """Finds sequences of ``length`` words: those that begin at ``starts`` in the array ``known`` of word hashes.
 
-    def __init__(self, sequences: np.ndarray):
-        n, self.length = sequences.shape
-        self.block, self.suffix = min(2, self.length), min(_SUFFIX, self.length)
-        flat = sequences.ravel()
-        ends = np.arange(n) * self.length + self.length - 1
-        self.mask = np.uint64((1 << max(12, int(n * self.length).bit_length() + 2)) - 1)
-        farthest = self.length - self.block + 1
-        self.shift = np.full(int(self.mask) + 1, farthest, np.int16)
+    Sequences may overlap, so each word is stored once however many sequences hold it.
+    """
+
+    def __init__(self, known: np.ndarray, starts: np.ndarray, length: int):
+        self.known, self.length = known, length
+        self.block, self.suffix = min(2, length), min(_SUFFIX, length)
+        ends = starts + length - 1
+        # There are at most as many different blocks as known words.
+        self.mask = np.uint64((1 << max(12, len(known).bit_length() + 3)) - 1)
+        farthest = length - self.block + 1
+        self.shift = np.full(int(self.mask) + 1, farthest, np.int8 if farthest < 128 else np.int64)
         for back in range(farthest):
-            np.minimum.at(self.shift, self._slot(_tail(flat, ends - back, self.block)), back)
-        keys = _tail(flat, ends, self.suffix)
+            np.minimum.at(self.shift, self._slot(_tail(known, ends - back, self.block)), back)
+        keys = _tail(known, ends, self.suffix)
         self.order = np.argsort(keys, kind="stable")
-        self.keys, self.sequences = keys[self.order], sequences[self.order]
+        self.keys, self.starts = keys[self.order], starts[self.order]
 
     def _slot(self, key: np.ndarray) -> np.ndarray:
         return (mix(key) & self.mask).astype(np.int64)
@@ -73,6 +76,6 @@ class SequenceSearch:
         at = np.repeat(at, many)
         tested = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(len(at))
         for word in range(self.length):
-            same = hashes[at + word] == self.sequences[tested, word]
+            same = hashes[at + word] == self.known[self.starts[tested] + word]
             at, tested = at[same], tested[same]
         return at, self.order[tested]

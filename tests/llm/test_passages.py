@@ -25,7 +25,7 @@ def test_search_finds_every_occurrence(length):
     hashes = rng.integers(0, 3, 5000).astype(np.uint64)
     first = np.array([0, 0, 7, 1000, 1003, 5000])
     wanted = rng.integers(0, 3, (12, length)).astype(np.uint64)
-    at, number = SequenceSearch(wanted).find(hashes, first)
+    at, number = SequenceSearch(wanted.ravel(), length * np.arange(len(wanted)), length).find(hashes, first)
     want = {
         (i, k)
         for a, b in zip(first[:-1], first[1:], strict=True)
