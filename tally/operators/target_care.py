@@ -161,11 +161,12 @@ def repair_target(source: DataFrame, target_path: str, calendar: Calendar = Cale
     return spark.createDataFrame(report, REPAIR_REPORT)
 
 
-def _day_files(target: DataFrame) -> dict[dt.date, tuple[int, int, int]]:
-    """Rows, files that hold them and their bytes, per day."""
-    files = target.groupBy("dia", "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
-    days = files.groupBy("dia").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
-    return {r["dia"]: (r["n"], r["files"], r["bytes"]) for r in days.collect()}
+def _day_files(target: DataFrame) -> dict[dt.date, tuple[int, int, int, int]]:
+    """Rows, files that hold them, their bytes, and rows that name the micro-batch that wrote them, per day."""
+    named = F.count(BATCH) if BATCH in target.columns else F.lit(0)
+    files = target.groupBy("dia", "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"), named.alias("named"))
+    days = files.groupBy("dia").agg(F.sum("n"), F.count(F.lit(1)), F.sum("file_size"), F.sum("named"))
+    return {day: tuple(sums) for day, *sums in days.collect()}
 
 
 def _write_merged(rows: DataFrame, parts: dict[dt.date, int], path: str) -> None:
@@ -203,32 +204,37 @@ def compact_days(spark: SparkSession, target_path: str, file_bytes: int = FILE_B
         spark.createDataFrame([row], _MERGES).coalesce(1).write.mode("append").parquet(log_path)
 
     def stored(path: str) -> DataFrame:
-        """Rows with the names of the micro-batches that wrote them, if any did."""
-        rows = spark.read.schema(named).parquet(path)
-        return rows.drop(BATCH) if rows.where(F.col(BATCH).isNotNull()).isEmpty() else rows
+        """All rows of a table, with the names of the micro-batches that wrote them."""
+        return spark.read.schema(named).parquet(path)
 
-    def parts(days: dict[dt.date, tuple[int, int, int]]) -> dict[dt.date, int]:
-        return {day: min(files, -(-size // file_bytes)) for day, (_, files, size) in days.items()}
+    def parts(days: dict[dt.date, tuple[int, int, int, int]]) -> dict[dt.date, int]:
+        return {day: min(files, -(-size // file_bytes)) for day, (_, files, size, _) in days.items()}
 
     steps = _read_or_empty(spark, log_path, _MERGES)
     last = steps.groupBy("copia").agg(F.max_by("paso", "hecho").alias("paso"))
     for stopped in last.where(F.col("paso") == CONFIRMED).collect():
         merged = stored(stopped["copia"])
-        _add_missing(merged, spark.read.schema(named).parquet(target_path).select(*merged.columns), target_path)
+        if merged.where(F.col(BATCH).isNotNull()).isEmpty():
+            merged = merged.drop(BATCH)
+        _add_missing(merged, stored(target_path).select(*merged.columns), target_path)
         log(stopped["copia"], REPLACED)
 
-    before = _day_files(read_target(spark, target_path))
+    target = stored(target_path)
+    before = _day_files(target)
     fewer = {day: n for day, n in parts(before).items() if n < before[day][1]}
     if fewer:
         copy = f"{target_path}_fusion/{uuid.uuid4().hex}"
-        rows = stored(target_path).where(F.col("dia").isin(list(fewer)))
+        rows = target.where(F.col("dia").isin(list(fewer)))
+        if not any(before[day][3] for day in fewer):  # no column that would hold only NULL
+            rows = rows.drop(BATCH)
         _write_merged(rows, fewer, copy)
-        merged = stored(copy)
+        copied = stored(copy)
+        merged = copied.select(*rows.columns)
         if differing_days(rows, merged):
             raise RuntimeError("merged days do not match the target; nothing was replaced")
         log(copy, CONFIRMED)
-        _write_merged(merged, parts(_day_files(read_target(spark, copy))), target_path)
+        _write_merged(merged, parts(_day_files(copied)), target_path)
         log(copy, REPLACED)
     after = _day_files(read_target(spark, target_path))
-    report = [(day, n, after.get(day, (0, 0))[0], files, after.get(day, (0, 0))[1]) for day, (n, files, _) in sorted(before.items())]
+    report = [(day, n, after.get(day, (0, 0))[0], files, after.get(day, (0, 0))[1]) for day, (n, files, *_) in sorted(before.items())]
     return spark.createDataFrame(report, COMPACTION_REPORT)

@@ -9,6 +9,8 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.classic.dataframe import DataFrame
 from test_migration_rules import event, frame
 
 from tally.operators import catalog as cat
@@ -16,7 +18,7 @@ from tally.operators import target_care as care
 from tally.operators.partitioning import backfill_rows, empty_days, read_target
 from tally.plans.live_migration import finish, take_arrived
 from tally.sources.tables import RAW_EVENTS, SCHEDULES
-from tally.streaming.events import append_once
+from tally.streaming.events import BATCH, append_once
 
 DECEMBER, LIMIT = dt.datetime(2024, 12, 15, 8), dt.date(2025, 1, 1)
 
@@ -85,6 +87,28 @@ def test_small_files_are_merged_once(spark, scratch):
     assert _ids(spark, target) == [0, 1, 2, 7, 7, 7, 50]
 
 
+def test_merging_opens_each_state_of_the_target_once(spark, scratch, monkeypatch):
+    target = f"{scratch}/target"
+    rows = backfill_rows(frame(spark, [event(fecha_insercion=DECEMBER, municipio=None)] * 2), dt.date(2024, 1, 1), LIMIT)
+    for _ in range(2):  # loads that name no micro-batch
+        rows.coalesce(1).write.mode("append").partitionBy("mes", "dia").parquet(target)
+    _land(spark, target, "named", [50], dt.datetime(2025, 2, 1))
+    opened, parquet, jobs = [], DataFrameReader.parquet, []
+
+    def count(reader, path, **options):
+        opened.append(path.removeprefix(target).split("/")[0])
+        return parquet(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", count)
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: jobs.append(df) or df.count() == 0)
+    day = care.compact_days(spark, target).orderBy("dia").first()
+    monkeypatch.undo()
+    assert tuple(day) == (DECEMBER.date(), 4, 4, 2, 1)
+    assert sorted(opened) == ["", "", "_compactaciones", "_fusion"] and not jobs
+    merged = spark.read.parquet(f"{target}/mes=2024-12-01")
+    assert BATCH not in merged.columns and merged.where("municipio IS NULL").count() == 4
+
+
 def test_large_days_keep_several_files(spark, scratch):
     target = f"{scratch}/target"
     for load in range(4):
