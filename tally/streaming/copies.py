event_copies_stream: drop copies in one grouping of each micro-batch

Symptom: each micro-batch removed its copies twice over and shuffled whole rows five times before it wrote them.
Evidence: with 1.35 million events, finding the range of days for the check of a repeated batch ran the whole removal of copies once before the write did (43 of 147 CPU seconds, 362 MB shuffled); the write itself grouped all columns twice (549 MB).
Fix: arrived and stored rows are grouped together once, and only rows that are not stored yet are appended. This also covers a batch that runs again after a stop, as the table holds what its first attempt stored.
Effect: at 1 GB of input CPU 1219 -> 871 s, shuffle 9.40 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.71 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 5062 -> 3053 s, shuffle 57.06 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 16.24 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1330 -> 868 s, shuffle 9.43 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.partitioning import with_partition_columns
 from tally.sources.tables import EVENT_COLUMNS, RAW_EVENTS
-from tally.streaming.events import BATCH, append_once, land_batches, read_event_stream, stored_rows, within_days
+from tally.streaming.events import append_once, land_batches, read_event_stream, stored_rows, within_days
 
 
 def distinct_events_stream(
@@ -23,13 +23,17 @@ def distinct_events_stream(
     Copies are equal in all columns, NULL equal to NULL, whether they come in one file or years
     apart. Equal rows have equal arrival times, so a micro-batch is compared only with the
     days it brings rows for. The table itself is the memory of what was passed on: no
-    stream state grows, and no row is forgotten. Returns the started query.
+    stream state grows, and no row is forgotten. That holds for a micro-batch that runs again
+    after a stop too: what its first attempt stored is in the table. Returns the started query.
     """
 
     def land(batch: DataFrame, name: str, may_be_replay: bool) -> None:
-        rows = with_partition_columns(batch.distinct())
-        before = within_days(stored_rows(rows.withColumn(BATCH, F.lit(name)), out_path), rows).where(F.col(BATCH) != name)
-        append_once(rows.exceptAll(before.drop(BATCH)), out_path, name, may_be_replay)
+        arrived = with_partition_columns(batch)
+        passed_on = within_days(stored_rows(arrived, out_path), arrived).select(*batch.columns)
+        # One grouping drops the copies within the batch and those of stored rows.
+        both = batch.withColumn("_stored", F.lit(False)).unionByName(passed_on.withColumn("_stored", F.lit(True)))
+        new = both.groupBy(*batch.columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+        append_once(with_partition_columns(new), out_path, name, may_be_replay=False)
 
     return land_batches(read_event_stream(spark, source, max_files_per_trigger), checkpoint, land, available_now)
 

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from test_migration_rules import event, frame
 
 from tally.operators.partitioning import backfill, read_target
+from tally.streaming import copies
 from tally.streaming.copies import distinct_events, distinct_events_stream
 from tally.streaming.events import append_once, arrival_counts_stream, catch_up_stream, latest_arrival_counts
 from tally.streaming.sessions import sessions_stream, silence_stream, silent_vehicles, vehicle_sessions
@@ -101,6 +104,28 @@ def test_copies_are_dropped_across_files_and_restarts(spark, scratch):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_distinct_events_are_gathered_once_and_a_stopped_batch_is_finished(spark, scratch, monkeypatch):
+    source, out, ckpt = f"{scratch}/eventos", f"{scratch}/out", f"{scratch}/ckpt"
+    day = dt.datetime(2025, 9, 3, 8)
+    once = [event(idevento=i, fecha_insercion=at, municipio=None) for i, at in ((1, day), (2, day), (None, None))]
+    exchanges = []
+
+    def stop(rows, path, name, may_be_replay):
+        exchanges.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        append_once(rows.where("idevento = 1"), path, name, may_be_replay)
+        raise RuntimeError("stopped")
+
+    _arrive(spark, source, once * 2)
+    monkeypatch.setattr(copies, "append_once", stop)
+    with pytest.raises(StreamingQueryException):
+        distinct_events_stream(spark, source, ckpt, out).awaitTermination()
+    monkeypatch.undo()
+    assert exchanges == [1]
+    for _ in range(2):
+        distinct_events_stream(spark, source, ckpt, out).awaitTermination()
+        assert sorted(str(r.idevento) for r in distinct_events(spark, out).collect()) == ["1", "2", "None"]
+
+
 def test_stretches_grow_together_in_any_order_of_files(spark, scratch):
     source, ckpt = f"{scratch}/eventos", f"{scratch}/ckpt"
     day = dt.datetime(2025, 9, 3)
